@@ -98,7 +98,7 @@ def unit_cycle_lists(recent: DataFrame) -> DataFrame:
     ).agg(F.collect_list(F.struct("last_cycles", "rank_id")).alias("cycles"))
 
 
-def _attach_profile_start_cycles(b: DataFrame, profiles: DataFrame, first_cycles: DataFrame,
+def attach_profile_and_cycles(b: DataFrame, profiles: DataFrame, first_cycles: DataFrame,
                                  recent: DataFrame) -> DataFrame:
     prof = profile_struct(profiles.join(b.select("person_id").distinct(), "person_id", "left_semi"))
     out = b.join(prof, b["person_id"] == prof["_p_person_id"], "inner").drop("_p_person_id")
@@ -129,7 +129,7 @@ def index_history_bundle(base: DataFrame, profiles: DataFrame, index: DataFrame,
         .agg(F.collect_list(F.struct("index_code", "index_value", "operational_cycle"))
              .alias("consultant_index"))
     )
-    out = _attach_profile_start_cycles(b, profiles, first_cycles, recent)
+    out = attach_profile_and_cycles(b, profiles, first_cycles, recent)
     cond = [out[c] == hist[f"_h_{c}"] for c in TENANT] + [out["person_code"] == hist["_h_code"]]
     out = out.join(hist, cond, "inner")
     return out.select(
@@ -170,7 +170,7 @@ def order_bundle(base: DataFrame, profiles: DataFrame, orders: DataFrame,
     per_person = candidate_orders(base, orders).groupBy(
         *[F.col(c).alias(f"_o_{c}") for c in key]
     ).agg(F.collect_list(F.struct(*ORDER_COLUMNS)).alias("orders"))
-    out = _attach_profile_start_cycles(base, profiles, first_cycles, recent)
+    out = attach_profile_and_cycles(base, profiles, first_cycles, recent)
     cond = [
         out["company"] == per_person["_o_company_id"],
         out["country_code"] == per_person["_o_country_code"],
