@@ -29,16 +29,19 @@ PERSON_FIELDS = ("person_id", "country", "business_model", "birthday", "gender_i
                  "registration_status_id", "registration_substatus_id")
 
 
-def index_bundle(base: DataFrame, index: DataFrame) -> DataFrame:
+def index_bundle(base: DataFrame, index: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
     """Base rows with a target index code, joined to this cycle's index rows of that code.
 
     Rows without a matching index row drop out; several matches (late
     corrections, repeats) give several rows.  The index table is first
-    narrowed to the (tenant, cycle) pairs present in the base, a set bounded
-    by the calendar, so only the open cycles are shuffled.
+    narrowed to the open (tenant, cycle) pairs, a set bounded by the
+    calendar, so only the open cycles are shuffled.  ``cycles`` supplies that
+    set (e.g. from the open units); by default it is taken from the base.
     """
     b = base.where(F.col("index_code").isNotNull())
-    cycles = broadcast_if_small(b.select(*TENANT, "operational_cycle").distinct())
+    if cycles is None:
+        cycles = b.select(*TENANT, "operational_cycle")
+    cycles = broadcast_if_small(cycles.select(*TENANT, "operational_cycle").distinct())
     idx = index.join(cycles, TENANT + ["operational_cycle"], "left_semi").select(
         *[F.col(c).alias(f"_i_{c}") for c in TENANT],
         F.col("consultant_code").alias("_i_code"),

@@ -85,6 +85,13 @@ def open_units(structure: DataFrame, country: int, level: int, as_of) -> DataFra
     )
 
 
+def open_cycles(structure: DataFrame, country: int, level: int, as_of) -> DataFrame:
+    """Distinct (tenant, operational_cycle) pairs open at ``as_of``: a calendar-sized set."""
+    return open_units(structure, country, level, as_of).select(
+        "country", "company", "business_model", "operational_cycle"
+    ).distinct()
+
+
 def recent_unit_cycles(structure: DataFrame, country: int, level: int, n: int, as_of,
                        tenant_scoped: bool = False) -> DataFrame:
     """Latest ``n`` started cycles of each unit of ``country`` at ``level``.

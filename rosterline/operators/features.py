@@ -122,10 +122,14 @@ def title_features(base: DataFrame, orders: DataFrame, titles: DataFrame, as_of)
     )
 
 
-def index_activity(base: DataFrame, index: DataFrame) -> DataFrame:
-    """Flag ``has_cycle_index``: the person has any index row for the open cycle."""
+def index_activity(base: DataFrame, index: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
+    """Flag ``has_cycle_index``: the person has any index row for the open cycle.
+
+    ``cycles`` (tenant, operational_cycle) narrows the index table before the
+    shuffle; by default it is taken from the base.
+    """
     key = TENANT + ["operational_cycle"]
-    cycles = broadcast_if_small(base.select(*key).distinct())
+    cycles = broadcast_if_small((base if cycles is None else cycles).select(*key).distinct())
     delivered = (
         index.join(cycles, key, "left_semi")
         .select(*key, F.col("consultant_code").alias("person_code"))

@@ -46,6 +46,15 @@ def newest_versions(relations: DataFrame) -> DataFrame:
     return relations.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def eligible_newest(relations: DataFrame, country: int) -> DataFrame:
+    """Rank-1 consultant versions that are still eligible (status not 2, 4 or null), repeats kept."""
+    newest = newest_versions(_consultant_relations(relations, country))
+    return newest.where(
+        F.col("business_status_code").isNotNull()
+        & ~F.col("business_status_code").isin(*EXCLUDED_STATUSES)
+    )
+
+
 def latest_relations(relations: DataFrame, country: int) -> DataFrame:
     """Each person's newest role-1 function-1 version per tenant, if still eligible.
 
@@ -53,11 +62,7 @@ def latest_relations(relations: DataFrame, country: int) -> DataFrame:
     newest version has status 2, 4 or null the person has no row, even if an
     older version was eligible.  Exact repeated rows appear once.
     """
-    newest = newest_versions(_consultant_relations(relations, country))
-    return newest.where(
-        F.col("business_status_code").isNotNull()
-        & ~F.col("business_status_code").isin(*EXCLUDED_STATUSES)
-    ).distinct()
+    return eligible_newest(relations, country).distinct()
 
 
 def person_mapping(brm_person: DataFrame) -> DataFrame:
@@ -74,7 +79,12 @@ def current_roster(relations: DataFrame, brm_person: DataFrame, structure: DataF
     as ranking after it, because the mapping depends only on the ranking key.
     """
     level = C.roster_level(country, countries)
-    latest = latest_relations(relations, country).where(F.col("structure_level") == level)
+    latest = eligible_newest(
+        relations.select("country", "company", "business_model", "brm_person_uid",
+                         "structure_level", "structure_code", "person_code",
+                         "business_status_code", "role", "function", "created_at"),
+        country,
+    ).where(F.col("structure_level") == level)
     mapped = latest.join(person_mapping(brm_person), "brm_person_uid", "inner")
     units = broadcast_if_small(
         calendar.open_units(structure, country, level, as_of).select(

@@ -194,7 +194,9 @@ def index_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                  history=None):
     base = base_with_state(spark, folder, country, as_of, category, multiple, period, rules, source,
                            history)
-    return bundles.index_bundle(base, _t(spark, folder, "consultant_index", source))
+    cycles = calendar.open_cycles(_t(spark, folder, "commercial_structure", source), country,
+                                  C.roster_level(country), as_of)
+    return bundles.index_bundle(base, _t(spark, folder, "consultant_index", source), cycles)
 
 
 def index_history_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,

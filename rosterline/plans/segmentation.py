@@ -20,7 +20,7 @@ emits only the events still missing, never a duplicate or opposite one.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,6 @@ class MembershipStore:
 
     read_paths: tuple[str, ...]
     append_path: str
-    extra: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         parts = []
@@ -98,17 +97,20 @@ def rule_methods(rules: DataFrame) -> set[str]:
 def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
                  country: int, as_of, n: int) -> DataFrame:
     """Attach to the base what rules of ``bundle`` read."""
-    if bundle == R.INDEX:
-        return bundles.index_bundle(base, source.load(spark, "consultant_index"))
-    if bundle == R.BASE:
-        return features.index_activity(base, source.load(spark, "consultant_index"))
+    structure = source.load(spark, "commercial_structure")
+    level = C.roster_level(country)
+    if bundle in (R.INDEX, R.BASE):
+        cycles = calendar.open_cycles(structure, country, level, as_of)
+        index = source.load(spark, "consultant_index")
+        if bundle == R.INDEX:
+            return bundles.index_bundle(base, index, cycles)
+        return features.index_activity(base, index, cycles)
     orders = source.load(spark, "sales_consultant_order")
     if bundle == R.TITLES:
         return features.title_features(base, orders, source.load(spark, "debit_titles"), as_of)
-    structure = source.load(spark, "commercial_structure")
     profiles = source.load(spark, "person_profile")
     first = roster.first_cycle_by_person(source.load(spark, "business_relation"), country)
-    recent = calendar.recent_unit_cycles(structure, country, C.roster_level(country), n, as_of)
+    recent = calendar.recent_unit_cycles(structure, country, level, n, as_of)
     if bundle == R.PROFILE:
         return features.profile_features(base, profiles, first, recent, structure)
     if bundle == R.ORDERS:
