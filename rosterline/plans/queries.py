@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rosterline.functions import countries as C
 from rosterline.functions import rules as R
 from rosterline.functions.clock import DEFAULT_AS_OF, new_uuid, ts_lit
-from rosterline.operators import bundles, calendar, catalog, measures, membership, roster
+from rosterline.operators import bundles, calendar, catalog, measures, membership, propensity, roster
 from rosterline.sources.schemas import TABLES as _KNOWN_TABLES
 from rosterline.sources.tables import TableSource
 
@@ -308,6 +308,24 @@ def engine_run_log(spark, folder, category=DEFAULT_CATEGORY, project="segmentati
     )
 
 
+def order_activity_panel(spark, folder, country=DEFAULT_COUNTRY, source=None):
+    """Person x cycle activity panel behind the order-propensity model."""
+    t = _loader(spark, folder, source)
+    cycles = propensity.cycle_sequence(t("commercial_structure"), country)
+    persons = propensity.people(t("business_relation"), t("brm_person"), country)
+    return propensity.activity_panel(t("sales_consultant_order"), t("consultant_index"), persons,
+                                     cycles, country, C.country_code(country))
+
+
+def next_cycle_order_propensity(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
+                                source=None):
+    """Chance that each current roster person orders in the cycle after the open one."""
+    cycles = propensity.cycle_sequence(_t(spark, folder, "commercial_structure", source), country)
+    panel = order_activity_panel(spark, folder, country, source)
+    return propensity.next_cycle_order_propensity(
+        current_roster(spark, folder, country, as_of, source), panel, cycles, as_of)
+
+
 # --- measures -------------------------------------------------------------------------------
 
 
