@@ -333,6 +333,130 @@ SELECT table_name, count(*) AS control_rows,
        CASE WHEN count(*) = 1 THEN max(load_sql) END AS load_sql
 FROM datamart_parameters GROUP BY table_name"""
 
+MEMBERSHIP_SPELLS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM person_subsegmentation),
+o AS (
+  SELECT *, lag(status) OVER (PARTITION BY company, country, person_id, subsegmentation_id
+                              ORDER BY created_at, row_uid) AS prev
+  FROM h),
+opens AS (SELECT * FROM o WHERE status AND (prev IS NULL OR NOT prev)),
+closes AS (SELECT * FROM o WHERE NOT status AND prev)
+SELECT s.country, s.company, s.person_id, s.subsegmentation_id, s.created_at AS entered_at,
+       (SELECT min(c.created_at) FROM closes c
+        WHERE c.company = s.company AND c.country = s.country AND c.person_id = s.person_id
+          AND c.subsegmentation_id = s.subsegmentation_id
+          AND (c.created_at > s.created_at OR (c.created_at = s.created_at AND c.row_uid > s.row_uid)))
+         AS exited_at
+FROM opens s"""
+
+FIRST_CYCLES_CTE = """
+first_cycles AS (
+  SELECT person_code, min(cycle) AS first_cycle
+  FROM business_relation r
+  WHERE business_status_code = 3 AND country = 4 AND person_code IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM business_relation t
+                    WHERE t.business_status_code = 4 AND t.brm_person_uid = r.brm_person_uid)
+  GROUP BY person_code)"""
+
+RECENT_CYCLES_CTE = f"""
+recent_l AS (SELECT DISTINCT country, company, business_model, structure_level, structure_code,
+                    operational_cycle FROM linked
+             WHERE country = 4 AND structure_level = 3 AND start_date < {AS_OF}),
+recent AS (
+  SELECT * FROM (SELECT country, company, business_model, structure_level, structure_code,
+                        operational_cycle AS last_cycles,
+                        CAST(rank() OVER (PARTITION BY structure_code
+                                          ORDER BY operational_cycle DESC) AS INTEGER) AS rank_id
+                 FROM recent_l) WHERE rank_id <= 3),
+unit_cycles AS (
+  SELECT country, company, business_model, structure_level, structure_code,
+         list(struct_pack(last_cycles := last_cycles, rank_id := rank_id)) AS cycles
+  FROM recent GROUP BY ALL)"""
+
+PROFILE_CTE = """
+prof AS (
+  SELECT DISTINCT person_id AS p_person_id, struct_pack(
+           person_id := person_id, country := country_id, business_model := business_model_id,
+           birthday := birthday, gender_id := gender_id,
+           registration_status_id := registration_status_id,
+           registration_substatus_id := registration_substatus_id) AS person
+  FROM (SELECT DISTINCT * FROM person_profile))"""
+
+_BUNDLE_BASE = (LINKED_UNITS_CTE, roster_cte("roster", AS_OF), RULES_CTE, CANDIDATES_CTE,
+                CURRENT_CTE, BASE_CTE, FIRST_CYCLES_CTE, RECENT_CYCLES_CTE, PROFILE_CTE)
+
+INDEX_HISTORY_BUNDLE_SQL = _with(*_BUNDLE_BASE) + """
+, hist AS (
+  SELECT country, company, business_model, consultant_code,
+         list(struct_pack(index_code := index_code, index_value := index_value,
+                          operational_cycle := operational_cycle)) AS consultant_index
+  FROM consultant_index GROUP BY ALL)
+SELECT b.person_id, b.subsegmentation_uid, b.subsegmentation_id, b.operational_cycle, b.person_code,
+       b.structure_code, b.index_code, b.index_value, b.current, p.person, h.consultant_index,
+       CASE WHEN f.person_code IS NOT NULL
+            THEN struct_pack(person_code := f.person_code, first_cycle := f.first_cycle) END
+         AS start_cycle,
+       u.cycles
+FROM base b
+JOIN prof p ON p.p_person_id = b.person_id
+LEFT JOIN first_cycles f ON f.person_code = b.person_code
+JOIN unit_cycles u ON u.country = b.country AND u.company = b.company
+ AND u.business_model = b.business_model AND u.structure_level = b.structure_level
+ AND u.structure_code = b.structure_code
+JOIN hist h ON h.country = b.country AND h.company = b.company AND h.business_model = b.business_model
+ AND h.consultant_code = b.person_code
+WHERE b.index_code IS NOT NULL"""
+
+ORDER_BUNDLE_SQL = _with(*_BUNDLE_BASE) + """
+, per_person AS (
+  SELECT company_id, country_code, business_model_id, person_id,
+         list(struct_pack(country_code := country_code, company_id := company_id,
+                          business_model_id := business_model_id, person_id := person_id,
+                          order_number := order_number, order_uid := order_uid,
+                          order_date := order_date, order_cycle := order_cycle,
+                          status_id := status_id)) AS orders
+  FROM (SELECT DISTINCT * FROM sales_consultant_order) GROUP BY ALL)
+SELECT b.person_id, b.subsegmentation_uid, b.subsegmentation_id, b.operational_cycle, b.person_code,
+       b.structure_code, b.current, p.person, coalesce(o.orders, []) AS orders,
+       CASE WHEN f.person_code IS NOT NULL
+            THEN struct_pack(person_code := f.person_code, first_cycle := f.first_cycle) END
+         AS start_cycle,
+       u.cycles
+FROM base b
+JOIN prof p ON p.p_person_id = b.person_id
+LEFT JOIN first_cycles f ON f.person_code = b.person_code
+JOIN unit_cycles u ON u.country = b.country AND u.company = b.company
+ AND u.business_model = b.business_model AND u.structure_level = b.structure_level
+ AND u.structure_code = b.structure_code
+LEFT JOIN per_person o ON o.company_id = b.company AND o.country_code = b.country_code
+ AND o.business_model_id = b.business_model AND o.person_id = b.person_id"""
+
+TITLE_BUNDLE_SQL = _with(LINKED_UNITS_CTE, roster_cte("roster", AS_OF), RULES_CTE, CANDIDATES_CTE,
+                         CURRENT_CTE, BASE_CTE, CANDIDATE_ORDERS_CTE) + """
+, matched AS (
+  SELECT t.* FROM debit_titles t
+  WHERE EXISTS (SELECT 1 FROM corders o
+                WHERE o.company_id = t.company_id AND o.country_code = t.country_code
+                  AND o.business_model_id = t.business_model_id AND o.person_id = t.person_id
+                  AND o.order_uid = t.order_uid)),
+per_person AS (
+  SELECT person_id,
+         list(struct_pack(company_id := company_id, country_code := country_code,
+                          business_model_id := business_model_id, person_id := person_id,
+                          order_uid := order_uid, due_date := due_date, paid := paid)) AS titles
+  FROM matched GROUP BY person_id)
+SELECT b.person_id, b.subsegmentation_uid, b.subsegmentation_id, b.operational_cycle, b.person_code,
+       b.structure_code, b.country_code, b.current, coalesce(t.titles, []) AS titles
+FROM base b LEFT JOIN per_person t ON t.person_id = b.person_id"""
+
+# Query name -> reference SQL for queries whose arrays have no significant order: compare
+# them with the elements of every array sorted.
+UNORDERED_ARRAY_SQL: dict[str, str] = {
+    "index_history_bundle": INDEX_HISTORY_BUNDLE_SQL,
+    "order_bundle": ORDER_BUNDLE_SQL,
+    "title_bundle": TITLE_BUNDLE_SQL,
+}
+
 # Query name -> reference SQL, for the queries whose result can be stated exactly.
 REFERENCE_SQL: dict[str, str] = {
     "open_units": OPEN_UNITS_SQL,
@@ -361,6 +485,7 @@ REFERENCE_SQL: dict[str, str] = {
     "segment_size_by_rule": SEGMENT_SIZE_BY_RULE_SQL,
     "membership_flow_by_day": MEMBERSHIP_FLOW_BY_DAY_SQL,
     "redundant_history_events": REDUNDANT_HISTORY_EVENTS_SQL,
+    "membership_spells": MEMBERSHIP_SPELLS_SQL,
     "orders_per_person_cycle": ORDERS_PER_PERSON_CYCLE_SQL,
     "open_titles_per_person": OPEN_TITLES_PER_PERSON_SQL,
     "orphan_debit_titles": ORPHAN_DEBIT_TITLES_SQL,

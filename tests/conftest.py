@@ -73,6 +73,17 @@ def normalize(value):
     return value
 
 
+def bag_of_sorted_arrays(rows, array_positions) -> list:
+    out = []
+    for r in rows:
+        n = list(normalize(r))
+        for i in array_positions:
+            if n[i] is not None:
+                n[i] = tuple(sorted(n[i], key=sort_key))
+        out.append(tuple(n))
+    return sorted(out, key=sort_key)
+
+
 def sort_key(row):
     return tuple((v is None, repr(v)) for v in row)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from rosterline.plans import loads, queries
-from rosterline.plans.reference_sql import REFERENCE_SQL
+from rosterline.plans.reference_sql import REFERENCE_SQL, UNORDERED_ARRAY_SQL
 
-from conftest import as_bag, data_dir, duckdb_rows
+from conftest import as_bag, bag_of_sorted_arrays, data_dir, duckdb_rows
 
 QUERIES = {
     **{name: getattr(queries, name) for name in REFERENCE_SQL if hasattr(queries, name)},
@@ -26,3 +26,17 @@ def test_query_matches_reference_sql(spark, name, scale):
     want = as_bag(expected)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(UNORDERED_ARRAY_SQL))
+def test_bundle_matches_reference_sql_up_to_array_order(spark, name, scale):
+    folder = data_dir(scale)
+    df = getattr(queries, name)(spark, folder)
+    cols, expected = duckdb_rows(folder, UNORDERED_ARRAY_SQL[name])
+    assert df.columns == cols
+    arrays = [i for i, f in enumerate(df.schema.fields) if f.dataType.typeName() == "array"]
+    got = bag_of_sorted_arrays(df.collect(), arrays)
+    want = bag_of_sorted_arrays(expected, arrays)
+    assert len(got) == len(want)
+    assert got == want
