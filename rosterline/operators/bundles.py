@@ -84,6 +84,17 @@ def candidate_profiles(base: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def empty_like(df: DataFrame) -> DataFrame:
+    """No rows, same schema: the neutral result for a bundle a run does not need."""
+    return df.where(F.lit(False))
+
+
+def with_default_start_cycle(bundle: DataFrame) -> DataFrame:
+    """Opt-in default for a missing first cycle: ``start_cycle = (0, 0)`` instead of null."""
+    default = F.struct(F.lit(0).cast("bigint").alias("person_code"), F.lit(0).alias("first_cycle"))
+    return bundle.withColumn("start_cycle", F.coalesce(F.col("start_cycle"), default))
+
+
 def start_cycles(first_cycles: DataFrame) -> DataFrame:
     """``start_cycle`` struct keyed by person_code."""
     return first_cycles.select(

@@ -18,11 +18,11 @@ has fully ended; scoring uses the roster's open cycle.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions.clock import ts_lit
@@ -109,17 +109,30 @@ def activity_panel(orders: DataFrame, index: DataFrame, persons: DataFrame, cycl
     return filled.withColumn("label", (F.col("next_orders") > 0).cast("double")).drop("next_orders")
 
 
-def fit_model(panel: DataFrame, max_seq: int, max_iter: int = 25, reg_param: float = 0.01):
-    """Fit the model on panel rows up to ``max_seq``."""
+@dataclass(frozen=True)
+class PropensityModel:
+    """Fitted logistic coefficients, in the order of ``FEATURES``."""
+
+    weights: tuple[float, ...]
+    intercept: float
+
+    def score(self) -> Column:
+        """Probability of ordering next cycle as a plain column expression (runs in codegen)."""
+        z = F.lit(self.intercept)
+        for w, name in zip(self.weights, FEATURES):
+            z = z + F.lit(w) * F.col(name)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def fit_model(panel: DataFrame, max_seq: int, max_iter: int = 25,
+              reg_param: float = 0.01) -> PropensityModel:
+    """Fit the logistic model (distributed L-BFGS) on panel rows up to ``max_seq``."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=reg_param)
-    train = panel.where(F.col("seq") <= max_seq)
-    return Pipeline(stages=[assembler, lr]).fit(train)
-
-
-def probability(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    train = assembler.transform(panel.where(F.col("seq") <= max_seq))
+    fitted = lr.fit(train)
+    return PropensityModel(tuple(float(w) for w in fitted.coefficients), float(fitted.intercept))
 
 
 def last_closed_seq(cycles: DataFrame, as_of) -> int:
@@ -140,8 +153,7 @@ def next_cycle_order_propensity(roster: DataFrame, panel: DataFrame, cycles: Dat
     current = roster.join(seqs, "operational_cycle").join(
         panel.drop("label"), PANEL_KEY, "left"
     ).fillna(0.0, subset=FEATURES)
-    scored = probability(model.transform(current))
-    return scored.select(
+    return current.select(
         *TENANT, "person_id", "person_code", "structure_level", "structure_code", "operational_cycle",
-        *FEATURES, "probability",
+        *FEATURES, model.score().alias("probability"),
     )

@@ -56,6 +56,6 @@ def test_model_ranks_held_out_cycle(spark):
     cycles = P.cycle_sequence(structure, 4)
     panel = P.activity_panel(orders, index, P.people(relations, mapping, 4), cycles, 4, "PE").cache()
     model = P.fit_model(panel, max_seq=9)
-    held = model.transform(panel.where(F.col("seq") == 10))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held)
+    held = panel.where(F.col("seq") == 10).withColumn("probability", model.score())
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability").evaluate(held)
     assert auc > 0.9
