@@ -33,6 +33,7 @@ from rosterline.operators import bundles, calendar, catalog, features, membershi
 from rosterline.plans import queries as Q
 from rosterline.sources import schemas
 from rosterline.sources.tables import TableSource, conform_columns
+from rosterline.streaming import membership_state
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,19 @@ class MembershipStore:
     ``read_paths`` are Parquet locations that together hold the history;
     new events are appended to ``append_path``, which is read as part of
     the history from then on.
+
+    With a ``state_dir`` the store also keeps a versioned current-state
+    table, so a run does not reduce the whole history: it reads the state
+    plus only the history rows newer than the state's watermark (a filter
+    on ``created_at`` that Parquet statistics prune to the recent files).
+    Appended events are merged into the state after they are appended; if a
+    stop falls between the two, the next run still sees them through the
+    watermark.  Appends must carry increasing ``created_at`` (the run time).
     """
 
     read_paths: tuple[str, ...]
     append_path: str
+    state_dir: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         parts = []
@@ -62,8 +72,26 @@ class MembershipStore:
             out = out.unionByName(p)
         return conform_columns(out, schemas.PERSON_SUBSEGMENTATION)
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Newest state per (company, country, person_id, subsegmentation_id)."""
+        history = self.read(spark)
+        if self.state_dir is None:
+            return membership.current_membership(history)
+        watermark = membership_state.state_watermark(spark, self.state_dir)
+        if watermark is None:
+            return membership.current_membership(history)
+        recent = history.where(F.col("created_at") > F.lit(watermark))
+        state = membership_state.read_versioned_state(spark, self.state_dir)
+        return membership.newest_per_key(state.unionByName(recent))
+
     def append(self, events: DataFrame) -> None:
+        spark = events.sparkSession
         events.select(*membership.HISTORY_COLUMNS).write.mode("append").parquet(self.append_path)
+        if self.state_dir is not None:
+            if membership_state.current_version(spark, self.state_dir) == 0:
+                membership_state.merge_batch(spark, self.state_dir, self.read(spark))
+            else:
+                membership_state.merge_batch(spark, self.state_dir, events)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -118,15 +146,18 @@ def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bund
     raise ValueError(f"unknown bundle {bundle!r}")
 
 
-def evaluate_changes(spark: SparkSession, source: TableSource, history: DataFrame, rules: DataFrame,
+def evaluate_changes(spark: SparkSession, source: TableSource, current: DataFrame, rules: DataFrame,
                      *, country: int, as_of, run_ts, engine: str, collapse: bool,
                      n: int) -> DataFrame:
-    """The lazy plan of steps 2-6: membership events of one run."""
+    """The lazy plan of steps 2-6: membership events of one run.
+
+    ``current`` is the stored state: the newest history row per key.
+    """
     R.check_rules(rules)
     bundle = R.bundle_of(rule_methods(rules))
     roster_df = Q.current_roster(spark, "", country, as_of, source)
     cand = catalog.candidates(roster_df, rules)
-    base = membership.base_with_state(cand, membership.current_membership(history))
+    base = membership.base_with_state(cand, current)
     bundled = build_bundle(spark, source, base, bundle, country, as_of, n)
     results = bundled.select(
         "country", "company", "business_model", "person_id", "subsegmentation_uid",
@@ -156,7 +187,7 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     look_back = n if n is not None else Q.LAST_CYCLES.get(category or "", Q.DEFAULT_LAST_CYCLES)
     rules = select_rules(spark, source, country, category, multiple, period, rule_id).cache()
     try:
-        events = evaluate_changes(spark, source, store.read(spark), rules, country=country,
+        events = evaluate_changes(spark, source, store.current(spark), rules, country=country,
                                   as_of=as_of, run_ts=ts, engine=label, collapse=collapse,
                                   n=look_back)
         staged_path = f"{checkpoint_root(spark)}/segmentation-runs/{uuid.uuid4().hex}"

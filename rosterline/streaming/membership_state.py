@@ -77,13 +77,24 @@ def _commits(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/_commits"
 
 
-def current_version(spark: SparkSession, state_dir: str) -> int:
-    """Latest committed version of a versioned state table (0 when empty)."""
+def _latest_commit(spark: SparkSession, state_dir: str):
     try:
-        row = spark.read.parquet(_commits(state_dir)).agg(F.max("version")).first()
+        commits = spark.read.parquet(_commits(state_dir))
     except AnalysisException:
-        return 0
-    return int(row[0] or 0)
+        return None
+    return commits.orderBy(F.col("version").desc()).select("version", "watermark").first()
+
+
+def current_version(spark: SparkSession, state_dir: str) -> int:
+    """Latest committed version of a versioned state table (0 when empty)."""
+    row = _latest_commit(spark, state_dir)
+    return int(row.version) if row else 0
+
+
+def state_watermark(spark: SparkSession, state_dir: str):
+    """Greatest ``created_at`` folded into the committed state (None when empty)."""
+    row = _latest_commit(spark, state_dir)
+    return row.watermark if row else None
 
 
 def read_versioned_state(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -98,9 +109,11 @@ def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame) -> DataFr
     """Merge a batch of history rows into the versioned state table; return the new state.
 
     The new version is written beside the old one and then committed by
-    appending one row to the commit log, so a stop before the commit leaves
-    the previous version current and a rerun simply redoes the merge.
-    Merging is idempotent, so re-applying a committed batch changes nothing.
+    appending one row (version, watermark) to the commit log, so a stop
+    before the commit leaves the previous version current and a rerun simply
+    redoes the merge.  Merging is idempotent, so re-applying a committed
+    batch changes nothing.  The watermark is the greatest ``created_at`` in
+    the new state.
     """
     version = current_version(spark, state_dir)
     merged = newest_per_key(
@@ -109,5 +122,8 @@ def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame) -> DataFr
     )
     target = f"{state_dir.rstrip('/')}/version={version + 1}"
     merged.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(version + 1,)], "version long").write.mode("append").parquet(_commits(state_dir))
-    return spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(target)
+    written = spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(target)
+    watermark = written.agg(F.max("created_at")).first()[0]
+    spark.createDataFrame([(version + 1, watermark)], "version long, watermark timestamp").write.mode(
+        "append").parquet(_commits(state_dir))
+    return written

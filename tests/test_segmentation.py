@@ -13,8 +13,9 @@ from rosterline.operators import membership
 from rosterline.plans import queries as Q
 from rosterline.plans import segmentation as S
 from rosterline.sources.tables import TableSource
+from rosterline.streaming import membership_state
 
-from conftest import data_dir
+from conftest import as_bag, data_dir
 
 RUN_1 = datetime(2026, 5, 23, 0, 0, tzinfo=timezone.utc)
 RUN_2 = datetime(2026, 5, 24, 0, 0, tzinfo=timezone.utc)
@@ -148,3 +149,27 @@ def test_methods_compile_only_into_their_bundle():
     assert R.bundle_of({"validateOrderCount", "validateReseller"}) == R.ORDERS
     with pytest.raises(ValueError):
         R.bundle_of({"validateOrderCount", "validatePerformanceIndex"})
+
+
+def test_state_backed_store_gives_the_same_events(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    src = TableSource(folder)
+    plain = S.run_segmentation(spark, src, _store(folder, os.path.join(scratch_dir, "plain")),
+                               run_ts=RUN_1)
+    state_dir = os.path.join(scratch_dir, "state")
+    store = S.MembershipStore((f"{folder}/person_subsegmentation.parquet",),
+                              os.path.join(scratch_dir, "appended"), state_dir)
+    first = S.run_segmentation(spark, src, store, run_ts=RUN_1)
+    assert _keys(first) == _keys(plain)
+    # The state now holds the newest row of every key of history plus the appended events.
+    everything = store.read(spark)
+    assert as_bag(membership_state.read_versioned_state(spark, state_dir).collect()) == as_bag(
+        membership.current_membership(everything).collect())
+    assert S.run_segmentation(spark, src, store, run_ts=RUN_2).count() == 0
+    # A later append that never reached the state is still seen through the watermark.
+    late = first.limit(1).withColumn("status", ~F.col("status")).withColumn(
+        "created_at", F.lit(datetime(2026, 5, 25, tzinfo=timezone.utc)))
+    late.write.mode("append").parquet(store.append_path)
+    seen = {(r.person_id, r.subsegmentation_id): r.status for r in store.current(spark).collect()}
+    row = late.first()
+    assert seen[(row.person_id, row.subsegmentation_id)] == row.status
