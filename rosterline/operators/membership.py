@@ -123,10 +123,37 @@ def membership_flow_by_day(history: DataFrame) -> DataFrame:
     )
 
 
-def _ordered(history: DataFrame):
-    rows = history.select(*HISTORY_COLUMNS).distinct()
-    w = Window.partitionBy(*STATE_KEY).orderBy("created_at", "row_uid")
-    return rows, w
+def with_previous(rows: DataFrame, values: list[str], key=STATE_KEY) -> DataFrame:
+    """Add ``prev_<v>`` for each of ``values``: the value on the key's previous row.
+
+    Rows are ordered by (created_at, row_uid) within a key.  To keep a key
+    with a very long history from landing in one task, the ordering window
+    runs per (key, UTC day); the first row of a day takes the previous day's
+    last row, found with a partial ``max`` per (key, day) and a window over
+    one row per day.
+    """
+    day = "_day"
+    r = rows.withColumn(day, utc_date(F.col("created_at")))
+    w = Window.partitionBy(*key, day).orderBy("created_at", "row_uid")
+    in_day = r.select(
+        "*", F.row_number().over(w).alias("_pos"),
+        *[F.lag(v).over(w).alias(f"_lag_{v}") for v in values],
+    )
+    tails = r.groupBy(*key, day).agg(
+        F.max(F.struct("created_at", "row_uid", *[v for v in values if v not in ("created_at", "row_uid")]))
+        .alias("_tail")
+    )
+    prev_tail = tails.select(
+        *[F.col(k).alias(f"_t_{k}") for k in key], F.col(day).alias("_t_day"),
+        F.lag("_tail").over(Window.partitionBy(*key).orderBy(day)).alias("_prev_tail"),
+    )
+    cond = [in_day[k].eqNullSafe(prev_tail[f"_t_{k}"]) for k in key] + [in_day[day] == prev_tail["_t_day"]]
+    joined = in_day.join(prev_tail, cond, "left")
+    return joined.select(
+        *rows.columns,
+        *[F.when(F.col("_pos") == 1, F.col(f"_prev_tail.{v}")).otherwise(F.col(f"_lag_{v}")).alias(f"prev_{v}")
+          for v in values],
+    )
 
 
 def membership_spells(history: DataFrame) -> DataFrame:
@@ -135,35 +162,38 @@ def membership_spells(history: DataFrame) -> DataFrame:
     The state after an event is the event's status (an entry while a member
     or an exit while not a member changes nothing), so a spell opens at a
     true event whose predecessor is false or absent and closes at the next
-    false event.  Spells are numbered by a running count of openings.
+    false event.  Openings and closings alternate, so a closing's spell
+    opened at the transition just before it, and a key whose last transition
+    is an opening has one spell still open.
     """
-    rows, w = _ordered(history)
-    prev = F.lag("status").over(w)
-    marked = rows.select(
-        *STATE_KEY, "created_at", "row_uid", "status",
-        (F.col("status") & F.coalesce(~prev, F.lit(True))).alias("_opens"),
-        ((~F.col("status")) & F.coalesce(prev, F.lit(False))).alias("_closes"),
-    ).where(F.col("_opens") | F.col("_closes"))
-    w2 = Window.partitionBy(*STATE_KEY).orderBy("created_at", "row_uid").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    rows = history.select(*HISTORY_COLUMNS).distinct()
+    marked = with_previous(rows, ["status"]).where(
+        (F.col("status") & F.coalesce(~F.col("prev_status"), F.lit(True)))
+        | ((~F.col("status")) & F.coalesce(F.col("prev_status"), F.lit(False)))
+    ).select(*STATE_KEY, "created_at", "row_uid", "status")
+    paired = with_previous(marked, ["created_at"])
+    closed = paired.where(~F.col("status")).select(
+        "country", "company", "person_id", "subsegmentation_id",
+        F.col("prev_created_at").alias("entered_at"), F.col("created_at").alias("exited_at"),
+    )
+    last = marked.groupBy(*STATE_KEY).agg(F.max(F.struct("created_at", "row_uid", "status")).alias("_last"))
+    still_open = last.where(F.col("_last.status")).select(
+        "country", "company", "person_id", "subsegmentation_id",
+        F.col("_last.created_at").alias("entered_at"), F.lit(None).cast("timestamp").alias("exited_at"),
     )
-    numbered = marked.withColumn("_spell", F.sum(F.col("_opens").cast("long")).over(w2))
-    return numbered.groupBy(*STATE_KEY, "_spell").agg(
-        F.min(F.when(F.col("_opens"), F.col("created_at"))).alias("entered_at"),
-        F.min(F.when(F.col("_closes"), F.col("created_at"))).alias("exited_at"),
-    ).select("country", "company", "person_id", "subsegmentation_id", "entered_at", "exited_at")
+    return closed.unionByName(still_open)
 
 
 def redundant_history_events(history: DataFrame) -> DataFrame:
     """Events that change nothing: a repeated status, or an exit as a key's first event."""
-    rows, w = _ordered(history)
-    with_prev = rows.withColumn("_prev_status", F.lag("status").over(w)).withColumn(
-        "previous_row_uid", F.lag("row_uid").over(w)
-    )
+    rows = history.select(*HISTORY_COLUMNS).distinct()
+    with_prev = with_previous(rows, ["status", "row_uid"])
     redundant = F.when(
-        F.col("previous_row_uid").isNull(), ~F.col("status")
-    ).otherwise(F.col("status") == F.col("_prev_status"))
-    return with_prev.where(redundant).select(*HISTORY_COLUMNS, "previous_row_uid")
+        F.col("prev_row_uid").isNull(), ~F.col("status")
+    ).otherwise(F.col("status") == F.col("prev_status"))
+    return with_prev.where(redundant).select(
+        *HISTORY_COLUMNS, F.col("prev_row_uid").alias("previous_row_uid")
+    )
 
 
 def segment_reach_approx(history: DataFrame, rsd: float = 0.01) -> DataFrame:
