@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterline.plans import loads
 from rosterline.sources.tables import read_table, register_views
@@ -127,3 +128,28 @@ def test_load_control_validation_flags_duplicates(spark):
     dup = [name for name, r in out.items() if r.control_rows > 1]
     assert dup and all(not out[n].valid and out[n].load_sql is None for n in dup)
     assert all(r.valid for r in out.values() if r.control_rows == 1 and r.load_sql.strip())
+
+
+def test_every_stored_statement_of_the_control_table(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    register_views(spark, folder)
+    mart = _name("dw")
+    control = read_table(spark, folder, "datamart_parameters")
+    rewritten = control.withColumn("load_sql", F.regexp_replace("load_sql", r"(?i)\bdw_mart\.", f"{mart}."))
+    log = os.path.join(scratch_dir, "log")
+    outcome = {}
+    for row in control.select("table_name").distinct().collect():
+        try:
+            audit = loads.stored_sql_load(spark, rewritten, row.table_name, mart,
+                                          os.path.join(scratch_dir, "marts"), log).first()
+            outcome[row.table_name] = (audit.status, audit.counts_match)
+        except Exception:
+            outcome[row.table_name] = ("NOK", None)
+    logged = {r.table_name: r.status for r in spark.read.parquet(log).collect()}
+    assert logged == {k: v[0] for k, v in outcome.items()}
+    assert outcome["dm_orders_by_cycle"][0] == "NOK"        # two control rows
+    assert outcome["dm_missing_source"][0] == "NOK"
+    assert outcome["dm_titles_self"][0] == "NOK"
+    for ok in ("dm_open_receivables", "dm_index_cycle", "dm_segment_members", "dm_unit_calendar",
+               "dm_profiles", "dm_relations_current"):
+        assert outcome[ok] == ("OK", True), ok
