@@ -60,6 +60,10 @@ def _performance_index() -> Column:
     return F.coalesce(measured == _target(), F.lit(False))
 
 
+def _performance_index_exact() -> Column:
+    return F.coalesce(F.col("consultant_index.index_value") == _target(), F.lit(False))
+
+
 def _birthday_in_cycle() -> Column:
     # The birthday's anniversary falls inside the open cycle [cycle_start, cycle_end].
     b = F.col("person.birthday")
@@ -155,6 +159,17 @@ REGISTRY: dict[str, RuleMethod] = {
 }
 
 
+def registry(truncate_index: bool = True) -> dict[str, RuleMethod]:
+    """The built-in methods; ``truncate_index=False`` compares the index with the target as stored."""
+    if truncate_index:
+        return REGISTRY
+    reg = dict(REGISTRY)
+    base = reg["validatePerformanceIndex"]
+    reg[base.name] = RuleMethod(base.name, base.bundle, base.needs_target, _performance_index_exact,
+                                "this cycle's index equals the target exactly")
+    return reg
+
+
 def bundle_of(methods: set[str], registry: dict[str, RuleMethod] | None = None) -> str:
     """The single bundle that all ``methods`` read; mixing bundles is an error."""
     reg = REGISTRY if registry is None else registry

@@ -123,7 +123,7 @@ def rule_methods(rules: DataFrame) -> set[str]:
 
 
 def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
-                 country: int, as_of, n: int) -> DataFrame:
+                 country: int, as_of, n: int, tenant_scoped: bool = False) -> DataFrame:
     """Attach to the base what rules of ``bundle`` read."""
     structure = source.load(spark, "commercial_structure")
     level = C.roster_level(country)
@@ -138,7 +138,7 @@ def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bund
         return features.title_features(base, orders, source.load(spark, "debit_titles"), as_of)
     profiles = source.load(spark, "person_profile")
     first = roster.first_cycle_by_person(source.load(spark, "business_relation"), country)
-    recent = calendar.recent_unit_cycles(structure, country, level, n, as_of)
+    recent = calendar.recent_unit_cycles(structure, country, level, n, as_of, tenant_scoped)
     if bundle == R.PROFILE:
         return features.profile_features(base, profiles, first, recent, structure)
     if bundle == R.ORDERS:
@@ -148,21 +148,22 @@ def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bund
 
 def evaluate_changes(spark: SparkSession, source: TableSource, current: DataFrame, rules: DataFrame,
                      *, country: int, as_of, run_ts, engine: str, collapse: bool,
-                     n: int) -> DataFrame:
+                     n: int, truncate_index: bool = True, tenant_scoped: bool = False) -> DataFrame:
     """The lazy plan of steps 2-6: membership events of one run.
 
     ``current`` is the stored state: the newest history row per key.
     """
-    R.check_rules(rules)
-    bundle = R.bundle_of(rule_methods(rules))
+    reg = R.registry(truncate_index)
+    R.check_rules(rules, reg)
+    bundle = R.bundle_of(rule_methods(rules), reg)
     roster_df = Q.current_roster(spark, "", country, as_of, source)
     cand = catalog.candidates(roster_df, rules)
     base = membership.base_with_state(cand, current)
-    bundled = build_bundle(spark, source, base, bundle, country, as_of, n)
+    bundled = build_bundle(spark, source, base, bundle, country, as_of, n, tenant_scoped)
     results = bundled.select(
         "country", "company", "business_model", "person_id", "subsegmentation_uid",
         "subsegmentation_id", F.col("current.status").alias("previous_status"),
-        R.evaluate(bundled, bundle).alias("result"),
+        R.evaluate(bundled, bundle, reg).alias("result"),
     )
     return membership.changes(results, run_ts, engine, collapse=collapse)
 
@@ -172,7 +173,8 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
                      multiple: bool = False, period: int = 0, as_of=DEFAULT_AS_OF, run_ts=None,
                      engine: str | None = None, rule_id: int | None = None, collapse: bool = True,
                      n: int | None = None, run_log: str | None = None,
-                     project: str = "segmentation-engine") -> DataFrame:
+                     project: str = "segmentation-engine", truncate_index: bool = True,
+                     tenant_scoped: bool = False) -> DataFrame:
     """Run one segmentation job and return exactly the events it appended.
 
     ``rule_id`` runs a single rule regardless of category and schedule.
@@ -180,7 +182,10 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     without it every evaluated row whose result differs from the stored
     state emits its own event.  ``n`` is the cycle look-back (category
     preset by default).  ``run_ts`` must be later than every stored event;
-    it defaults to the current time.
+    it defaults to the current time.  ``truncate_index=False`` compares
+    performance indexes with their targets as stored instead of truncated;
+    ``tenant_scoped`` ranks recent unit cycles within each tenant instead of
+    across tenants sharing a unit code.
     """
     ts = to_utc(run_ts)
     label = engine if engine is not None else default_engine_label(category or "RULE")
@@ -189,7 +194,8 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     try:
         events = evaluate_changes(spark, source, store.current(spark), rules, country=country,
                                   as_of=as_of, run_ts=ts, engine=label, collapse=collapse,
-                                  n=look_back)
+                                  n=look_back, truncate_index=truncate_index,
+                                  tenant_scoped=tenant_scoped)
         staged_path = f"{checkpoint_root(spark)}/segmentation-runs/{uuid.uuid4().hex}"
         events.write.mode("overwrite").parquet(staged_path)
     finally:

@@ -217,3 +217,15 @@ def test_bundles_keep_order_arrays_per_person(spark, scratch_dir):
     rows = Q.order_bundle(spark, "", source=src, as_of=AS_OF).collect()
     assert [[o.order_uid for o in r.orders] for r in rows] == [["o1"]]
 
+
+
+def test_exact_index_comparison_is_an_option(spark, scratch_dir):
+    index = [(4, 1, 1, 21, 202609, 1, 2.75)]
+    src = write_tables(spark, scratch_dir, consultant_index=index, **_roster_world(),
+                       **_catalog(target=2.75))
+    truncating = S.run_segmentation(spark, src, S.MembershipStore((), os.path.join(scratch_dir, "a")),
+                                    as_of=AS_OF, run_ts=ts(2026, 5, 23))
+    exact = S.run_segmentation(spark, src, S.MembershipStore((), os.path.join(scratch_dir, "b")),
+                               as_of=AS_OF, run_ts=ts(2026, 5, 23), truncate_index=False)
+    assert truncating.count() == 0
+    assert [r.status for r in exact.collect()] == [True]
