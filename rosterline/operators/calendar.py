@@ -65,35 +65,41 @@ def unit_parent_link(structure: DataFrame, units: DataFrame | None = None) -> Da
     )
 
 
-def open_units(structure: DataFrame, country: int, level: int, as_of) -> DataFrame:
+def open_units(structure: DataFrame, country: int, level: int, as_of,
+               linked: DataFrame | None = None) -> DataFrame:
     """Units of ``country`` at ``level`` whose cycle is open at ``as_of``.
 
     Open means ``start_date <= as_of <= end_date``; a null end date is never
     open.  A unit whose two cycles overlap at ``as_of`` gives two rows.
+    ``linked`` is the whole calendar already joined to parents
+    (:func:`unit_parent_link`), for callers that reuse it across queries.
     """
     t = ts_lit(as_of)
-    child = distinct_units(structure).where(
+    cond = (
         (F.col("country") == country)
         & (F.col("structure_level") == level)
         & (F.col("start_date") <= t)
         & (F.col("end_date") >= t)
     )
-    return unit_parent_link(structure, child).select(
+    rows = linked.where(cond) if linked is not None else unit_parent_link(
+        structure, distinct_units(structure).where(cond))
+    return rows.select(
         "country", "company", "business_model", "structure_level", "structure_code",
         "structure_name", "parent_structure_level", "parent_structure_code",
         "parent_structure_name", "operational_cycle",
     )
 
 
-def open_cycles(structure: DataFrame, country: int, level: int, as_of) -> DataFrame:
+def open_cycles(structure: DataFrame, country: int, level: int, as_of,
+                linked: DataFrame | None = None) -> DataFrame:
     """Distinct (tenant, operational_cycle) pairs open at ``as_of``: a calendar-sized set."""
-    return open_units(structure, country, level, as_of).select(
+    return open_units(structure, country, level, as_of, linked).select(
         "country", "company", "business_model", "operational_cycle"
     ).distinct()
 
 
 def recent_unit_cycles(structure: DataFrame, country: int, level: int, n: int, as_of,
-                       tenant_scoped: bool = False) -> DataFrame:
+                       tenant_scoped: bool = False, linked: DataFrame | None = None) -> DataFrame:
     """Latest ``n`` started cycles of each unit of ``country`` at ``level``.
 
     A cycle has started when ``start_date < as_of`` (strictly).  By default
@@ -104,12 +110,14 @@ def recent_unit_cycles(structure: DataFrame, country: int, level: int, n: int, a
     per-group limit before the shuffle.
     """
     t = ts_lit(as_of)
-    child = distinct_units(structure).where(
+    cond = (
         (F.col("country") == country)
         & (F.col("structure_level") == level)
         & (F.col("start_date") < t)
     )
-    linked = unit_parent_link(structure, child).select(
+    rows = linked.where(cond) if linked is not None else unit_parent_link(
+        structure, distinct_units(structure).where(cond))
+    started = rows.select(
         "country", "company", "business_model", "structure_level", "structure_code",
         "operational_cycle",
     ).distinct()
@@ -117,7 +125,7 @@ def recent_unit_cycles(structure: DataFrame, country: int, level: int, n: int, a
             if tenant_scoped else ["structure_code"])
     w = Window.partitionBy(*part).orderBy(F.col("operational_cycle").desc())
     return (
-        linked.withColumn("rank_id", F.rank().over(w))
+        started.withColumn("rank_id", F.rank().over(w))
         .where(F.col("rank_id") <= n)
         .select(
             "country", "company", "business_model", "structure_level", "structure_code",

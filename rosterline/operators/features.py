@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.clock import ts_lit
 from rosterline.functions.sizing import broadcast_if_small
-from rosterline.operators import bundles, calendar
+from rosterline.operators import bundles
 
 TENANT = ["country", "company", "business_model"]
 UNIT = TENANT + ["structure_level", "structure_code"]
@@ -23,10 +23,13 @@ ORDER_KEY = ["company_id", "country_code", "business_model_id", "person_id"]
 
 
 def with_cycle_window(base: DataFrame, structure: DataFrame) -> DataFrame:
-    """Attach ``cycle_start`` and ``cycle_end`` of each candidate's open unit cycle."""
+    """Attach ``cycle_start`` and ``cycle_end`` of each candidate's open unit cycle.
+
+    ``structure`` may be the raw calendar or the calendar already linked to parents.
+    """
     key = UNIT + ["operational_cycle"]
     windows = broadcast_if_small(
-        calendar.distinct_units(structure)
+        structure.select(*key, "start_date", "end_date").distinct()
         .groupBy(*key)
         .agg(F.min("start_date").alias("cycle_start"), F.max("end_date").alias("cycle_end"))
         .join(base.select(*key).distinct(), key, "left_semi")

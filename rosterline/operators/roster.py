@@ -71,12 +71,13 @@ def person_mapping(brm_person: DataFrame) -> DataFrame:
 
 
 def current_roster(relations: DataFrame, brm_person: DataFrame, structure: DataFrame,
-                   country: int, as_of, countries=None) -> DataFrame:
+                   country: int, as_of, countries=None, linked: DataFrame | None = None) -> DataFrame:
     """People whose newest eligible relation is in a unit with an open cycle.
 
     The cycle comes from the open unit, so a unit with two open cycles gives
     two rows per person.  Ranking before the mapping join gives the same rows
     as ranking after it, because the mapping depends only on the ranking key.
+    ``linked`` optionally supplies the calendar already joined to parents.
     """
     level = C.roster_level(country, countries)
     latest = eligible_newest(
@@ -87,7 +88,7 @@ def current_roster(relations: DataFrame, brm_person: DataFrame, structure: DataF
     ).where(F.col("structure_level") == level)
     mapped = latest.join(person_mapping(brm_person), "brm_person_uid", "inner")
     units = broadcast_if_small(
-        calendar.open_units(structure, country, level, as_of).select(
+        calendar.open_units(structure, country, level, as_of, linked).select(
             "country", "company", "business_model", "structure_level", "structure_code",
             "operational_cycle",
         )

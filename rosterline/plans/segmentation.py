@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -123,12 +124,18 @@ def rule_methods(rules: DataFrame) -> set[str]:
 
 
 def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
-                 country: int, as_of, n: int, tenant_scoped: bool = False) -> DataFrame:
-    """Attach to the base what rules of ``bundle`` read."""
+                 country: int, as_of, n: int, tenant_scoped: bool = False,
+                 linked: DataFrame | None = None) -> DataFrame:
+    """Attach to the base what rules of ``bundle`` read.
+
+    ``linked`` is the calendar joined to parents, shared by the run's branches.
+    """
     structure = source.load(spark, "commercial_structure")
+    if linked is None:
+        linked = calendar.unit_parent_link(structure)
     level = C.roster_level(country)
     if bundle in (R.INDEX, R.BASE):
-        cycles = calendar.open_cycles(structure, country, level, as_of)
+        cycles = calendar.open_cycles(structure, country, level, as_of, linked)
         index = source.load(spark, "consultant_index")
         if bundle == R.INDEX:
             return bundles.index_bundle(base, index, cycles)
@@ -138,14 +145,37 @@ def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bund
         return features.title_features(base, orders, source.load(spark, "debit_titles"), as_of)
     profiles = source.load(spark, "person_profile")
     first = roster.first_cycle_by_person(source.load(spark, "business_relation"), country)
-    recent = calendar.recent_unit_cycles(structure, country, level, n, as_of, tenant_scoped)
+    recent = calendar.recent_unit_cycles(structure, country, level, n, as_of, tenant_scoped, linked)
     if bundle == R.PROFILE:
-        return features.profile_features(base, profiles, first, recent, structure)
+        return features.profile_features(base, profiles, first, recent, linked)
     if bundle == R.ORDERS:
         return features.order_features(base, profiles, orders, first, recent)
     raise ValueError(f"unknown bundle {bundle!r}")
 
 
+def build_base(spark: SparkSession, source: TableSource, current: DataFrame, rules: DataFrame,
+               *, country: int, as_of, linked: DataFrame | None = None) -> DataFrame:
+    """Distinct candidates (open-cycle roster x rules of the tenant) with their stored state."""
+    roster_df = roster.current_roster(
+        source.load(spark, "business_relation"), source.load(spark, "brm_person"),
+        source.load(spark, "commercial_structure"), country, as_of, linked=linked)
+    return membership.base_with_state(catalog.candidates(roster_df, rules), current)
+
+
+def changes_from_base(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
+                      registry: dict, *, country: int, as_of, run_ts, engine: str, collapse: bool,
+                      n: int, tenant_scoped: bool = False,
+                      linked: DataFrame | None = None) -> DataFrame:
+    """Attach the bundle, evaluate the rules and keep the results that change membership."""
+    bundled = build_bundle(spark, source, base, bundle, country, as_of, n, tenant_scoped, linked)
+    results = bundled.select(
+        "country", "company", "business_model", "person_id", "subsegmentation_uid",
+        "subsegmentation_id", F.col("current.status").alias("previous_status"),
+        R.evaluate(bundled, bundle, registry).alias("result"),
+    )
+    return membership.changes(results, run_ts, engine, collapse=collapse)
+
+
 def evaluate_changes(spark: SparkSession, source: TableSource, current: DataFrame, rules: DataFrame,
                      *, country: int, as_of, run_ts, engine: str, collapse: bool,
                      n: int, truncate_index: bool = True, tenant_scoped: bool = False) -> DataFrame:
@@ -156,16 +186,10 @@ def evaluate_changes(spark: SparkSession, source: TableSource, current: DataFram
     reg = R.registry(truncate_index)
     R.check_rules(rules, reg)
     bundle = R.bundle_of(rule_methods(rules), reg)
-    roster_df = Q.current_roster(spark, "", country, as_of, source)
-    cand = catalog.candidates(roster_df, rules)
-    base = membership.base_with_state(cand, current)
-    bundled = build_bundle(spark, source, base, bundle, country, as_of, n, tenant_scoped)
-    results = bundled.select(
-        "country", "company", "business_model", "person_id", "subsegmentation_uid",
-        "subsegmentation_id", F.col("current.status").alias("previous_status"),
-        R.evaluate(bundled, bundle, reg).alias("result"),
-    )
-    return membership.changes(results, run_ts, engine, collapse=collapse)
+    base = build_base(spark, source, current, rules, country=country, as_of=as_of)
+    return changes_from_base(spark, source, base, bundle, reg, country=country, as_of=as_of,
+                             run_ts=run_ts, engine=engine, collapse=collapse, n=n,
+                             tenant_scoped=tenant_scoped)
 
 
 def run_segmentation(spark: SparkSession, source: TableSource, store: MembershipStore, *,
@@ -191,15 +215,26 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     label = engine if engine is not None else default_engine_label(category or "RULE")
     look_back = n if n is not None else Q.LAST_CYCLES.get(category or "", Q.DEFAULT_LAST_CYCLES)
     rules = select_rules(spark, source, country, category, multiple, period, rule_id).cache()
+    # The calendar joined to parents is a small dimension read by several branches of the run.
+    linked = calendar.unit_parent_link(source.load(spark, "commercial_structure")).cache()
+    base = None
     try:
-        events = evaluate_changes(spark, source, store.current(spark), rules, country=country,
-                                  as_of=as_of, run_ts=ts, engine=label, collapse=collapse,
-                                  n=look_back, truncate_index=truncate_index,
-                                  tenant_scoped=tenant_scoped)
+        reg = R.registry(truncate_index)
+        R.check_rules(rules, reg)
+        bundle = R.bundle_of(rule_methods(rules), reg)
+        # The base feeds the bundle's feature branches and the final join; keep it for the run.
+        base = build_base(spark, source, store.current(spark), rules, country=country,
+                          as_of=as_of, linked=linked).persist(StorageLevel.MEMORY_AND_DISK)
+        events = changes_from_base(spark, source, base, bundle, reg, country=country, as_of=as_of,
+                                   run_ts=ts, engine=label, collapse=collapse, n=look_back,
+                                   tenant_scoped=tenant_scoped, linked=linked)
         staged_path = f"{checkpoint_root(spark)}/segmentation-runs/{uuid.uuid4().hex}"
         events.write.mode("overwrite").parquet(staged_path)
     finally:
         rules.unpersist()
+        linked.unpersist()
+        if base is not None:
+            base.unpersist()
     staged = spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(staged_path)
     store.append(staged)
     if run_log:
