@@ -91,6 +91,32 @@ def changes(results: DataFrame, run_ts, engine: str, collapse: bool = True) -> D
     )
 
 
+def unevaluated_members(base: DataFrame, index: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Current members a performance-index run cannot evaluate, and so never exits.
+
+    A candidate stored as a member whose rule has no index code, or who has
+    no index row of that code for the open cycle, drops out of the index
+    bundle: no result, so no exit event.  ``cycles`` (tenant, cycle) narrows
+    the index table to the open cycles before the anti join.
+    """
+    tenant = ["country", "company", "business_model"]
+    members = base.where(F.col("current.status"))
+    delivered = index.join(cycles.select(*tenant, "operational_cycle").distinct(),
+                           tenant + ["operational_cycle"], "left_semi").select(
+        *tenant, F.col("consultant_code").alias("person_code"), "operational_cycle", "index_code",
+    )
+    missing = members.join(delivered, tenant + ["person_code", "operational_cycle", "index_code"],
+                           "left_anti")
+    return missing.select(
+        "country", "company", "business_model", "person_id", "subsegmentation_uid",
+        "subsegmentation_id", "operational_cycle", "structure_code", "index_code",
+        F.col("current.created_at").alias("member_since"),
+        F.when(F.col("index_code").isNull(), F.lit("rule has no index code"))
+        .when(F.col("person_code").isNull(), F.lit("person has no person code"))
+        .otherwise(F.lit("no index row for the open cycle")).alias("reason"),
+    )
+
+
 def segment_members_current(current: DataFrame) -> DataFrame:
     """Keys whose newest state is membership, with the time they entered."""
     return current.where(F.col("status")).select(

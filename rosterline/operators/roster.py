@@ -152,6 +152,14 @@ def hierarchy_start_cycle(hierarchy: DataFrame, persons: DataFrame, person_count
     )
 
 
+def roster_without_profile(roster: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Roster rows whose person has no profile row; they drop out of profile-based bundles."""
+    return roster.join(profiles.select("person_id").distinct(), "person_id", "left_anti").select(
+        "country", "company", "business_model", "structure_level", "structure_code", "person_id",
+        "operational_cycle",
+    ).distinct()
+
+
 def roster_size_by_unit(roster: DataFrame) -> DataFrame:
     """Distinct people per open unit and cycle."""
     key = ["country", "company", "business_model", "structure_level", "structure_code",

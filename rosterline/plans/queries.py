@@ -162,6 +162,21 @@ def base_with_state(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
     return membership.base_with_state(cand, current_membership(spark, folder, source, history))
 
 
+def unevaluated_members(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
+                        category=DEFAULT_CATEGORY, multiple=False, period=0, source=None):
+    """Current members of the category's rules that a run cannot evaluate (and so never exits)."""
+    base = base_with_state(spark, folder, country, as_of, category, multiple, period, None, source)
+    cycles = calendar.open_cycles(_t(spark, folder, "commercial_structure", source), country,
+                                  C.roster_level(country), as_of)
+    return membership.unevaluated_members(base, _t(spark, folder, "consultant_index", source), cycles)
+
+
+def roster_without_profile(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None):
+    """Roster people with no profile row."""
+    return roster.roster_without_profile(current_roster(spark, folder, country, as_of, source),
+                                         _t(spark, folder, "person_profile", source))
+
+
 def segment_members_current(spark, folder, source=None):
     return membership.segment_members_current(current_membership(spark, folder, source))
 

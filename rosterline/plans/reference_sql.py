@@ -449,6 +449,26 @@ SELECT b.person_id, b.subsegmentation_uid, b.subsegmentation_id, b.operational_c
        b.structure_code, b.country_code, b.current, coalesce(t.titles, []) AS titles
 FROM base b LEFT JOIN per_person t ON t.person_id = b.person_id"""
 
+UNEVALUATED_MEMBERS_SQL = _with(LINKED_UNITS_CTE, roster_cte("roster", AS_OF), RULES_CTE,
+                                CANDIDATES_CTE, CURRENT_CTE, BASE_CTE) + """
+SELECT country, company, business_model, person_id, subsegmentation_uid, subsegmentation_id,
+       operational_cycle, structure_code, index_code, current.created_at AS member_since,
+       CASE WHEN index_code IS NULL THEN 'rule has no index code'
+            WHEN person_code IS NULL THEN 'person has no person code'
+            ELSE 'no index row for the open cycle' END AS reason
+FROM base b
+WHERE current.status
+  AND NOT EXISTS (SELECT 1 FROM consultant_index i
+                  WHERE i.country = b.country AND i.company = b.company
+                    AND i.business_model = b.business_model AND i.consultant_code = b.person_code
+                    AND i.operational_cycle = b.operational_cycle AND i.index_code = b.index_code)"""
+
+ROSTER_WITHOUT_PROFILE_SQL = _with(LINKED_UNITS_CTE, roster_cte("roster", AS_OF)) + """
+SELECT DISTINCT country, company, business_model, structure_level, structure_code, person_id,
+       operational_cycle
+FROM roster r
+WHERE NOT EXISTS (SELECT 1 FROM person_profile p WHERE p.person_id = r.person_id)"""
+
 # Query name -> reference SQL for queries whose arrays have no significant order: compare
 # them with the elements of every array sorted.
 UNORDERED_ARRAY_SQL: dict[str, str] = {
@@ -486,6 +506,8 @@ REFERENCE_SQL: dict[str, str] = {
     "membership_flow_by_day": MEMBERSHIP_FLOW_BY_DAY_SQL,
     "redundant_history_events": REDUNDANT_HISTORY_EVENTS_SQL,
     "membership_spells": MEMBERSHIP_SPELLS_SQL,
+    "unevaluated_members": UNEVALUATED_MEMBERS_SQL,
+    "roster_without_profile": ROSTER_WITHOUT_PROFILE_SQL,
     "orders_per_person_cycle": ORDERS_PER_PERSON_CYCLE_SQL,
     "open_titles_per_person": OPEN_TITLES_PER_PERSON_SQL,
     "orphan_debit_titles": ORPHAN_DEBIT_TITLES_SQL,
