@@ -28,3 +28,23 @@ def build_session(app: str = "rosterline", master: str | None = None,
     for k, v in {**ENGINE_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def scale_conf(total_cores: int, advisory_partition_mb: int = 256) -> dict[str, str]:
+    """Settings for large clusters, derived from the total executor cores.
+
+    Shuffle partitions start at three per core and AQE coalesces small ones
+    and splits skewed ones around the advisory size; file splits match it so
+    scan tasks are about as large as shuffle tasks.  Streaming state lives in
+    RocksDB so it can exceed executor memory.
+    """
+    size = f"{advisory_partition_mb}m"
+    return {
+        **ENGINE_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * advisory_partition_mb}m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
