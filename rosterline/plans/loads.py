@@ -138,9 +138,20 @@ def _write_destination(spark: SparkSession, df: DataFrame, stmt: StoredStatement
         except AnalysisException:
             exists = False
     if exists:
-        if stmt.partition:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        df.write.insertInto(stmt.table, overwrite=True)
+        if not stmt.partition:
+            df.write.insertInto(stmt.table, overwrite=True)
+            return
+        # Replace only the named partition; the session's own setting is restored afterwards.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key, None)
+        spark.conf.set(key, "dynamic")
+        try:
+            df.write.insertInto(stmt.table, overwrite=True)
+        finally:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
         return
     writer = df.write.format("orc").mode("overwrite").option("path", path)
     if stmt.partition:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from rosterline.streaming.membership_state import ROCKSDB_PROVIDER
+
 ENGINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -45,6 +47,5 @@ def scale_conf(total_cores: int, advisory_partition_mb: int = 256) -> dict[str,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
         "spark.sql.files.maxPartitionBytes": size,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * advisory_partition_mb}m",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     }

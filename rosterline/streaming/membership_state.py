@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from rosterline.operators.membership import HISTORY_COLUMNS, STATE_KEY, newest_per_key
 from rosterline.sources import schemas
 
+# State store that holds state beyond executor memory; chosen per session, before a query first starts.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,11 +41,12 @@ def start_membership_state_stream(spark: SparkSession, history_dir: str, state_d
     """Start the streaming query; returns the ``StreamingQuery``.
 
     ``history_dir`` is read as a stream of appended Parquet files
-    (``glob`` narrows the file names).  The state store provider is RocksDB
-    so that state larger than executor memory spills to local disk and is
-    checkpointed incrementally.
+    (``glob`` narrows the file names).  The state store provider is the
+    session's; :data:`ROCKSDB_PROVIDER` (set by
+    :func:`rosterline.session.scale_conf`) keeps state larger than executor
+    memory on local disk with incremental checkpoints.  A query must resume
+    with the provider it was started with.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schemas.PERSON_SUBSEGMENTATION)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

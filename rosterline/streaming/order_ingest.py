@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rosterline.sources import schemas
 from rosterline.sources.conform import first_missing
-from rosterline.streaming.membership_state import ROCKSDB_PROVIDER
 
 ORDER_REQUIRED = schemas.REQUIRED["sales_consultant_order"]
 
@@ -23,7 +22,6 @@ ORDER_REQUIRED = schemas.REQUIRED["sales_consultant_order"]
 def start_order_ingest(spark: SparkSession, orders_dir: str, clean_dir: str, quarantine_dir: str,
                        checkpoint: str, glob: str | None = None, available_now: bool = True):
     """Start both queries; returns ``(clean_query, quarantine_query)``."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schemas.SALES_CONSULTANT_ORDER)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
