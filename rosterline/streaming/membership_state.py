@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rosterline.operators.membership import HISTORY_COLUMNS, STATE_KEY, newest_per_key
@@ -66,13 +67,72 @@ def start_membership_state_stream(spark: SparkSession, history_dir: str, state_d
     return writer.start()
 
 
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current state: newest row per key over every batch the sink wrote."""
+def _batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    root = state_dir.rstrip("/")
+    try:
+        schema = T.StructType(list(schemas.PERSON_SUBSEGMENTATION.fields)
+                              + [T.StructField("batch", T.LongType())])
+        return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch=*")
+    except AnalysisException:
+        return None
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
     try:
-        written = spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(f"{state_dir.rstrip('/')}/batch=*")
+        row = spark.read.parquet(f"{state_dir.rstrip('/')}/_snapshots").agg(F.max("upto_batch")).first()
     except AnalysisException:
+        return None
+    return None if row[0] is None else int(row[0])
+
+
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current state: newest row per key over the latest snapshot and the batches after it.
+
+    Batch folders are partitions of the state folder, so the filter on the
+    batch number prunes everything a snapshot already covers.
+    """
+    parts = []
+    upto = _latest_snapshot(spark, state_dir)
+    if upto is not None:
+        parts.append(spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(
+            f"{state_dir.rstrip('/')}/snapshot={upto}"))
+    batches = _batches(spark, state_dir)
+    if batches is not None:
+        if upto is not None:
+            batches = batches.where(F.col("batch") > upto)
+        parts.append(batches.select(*HISTORY_COLUMNS))
+    if not parts:
         return spark.createDataFrame([], schemas.PERSON_SUBSEGMENTATION)
-    return newest_per_key(written)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return newest_per_key(rows)
+
+
+def compact_state(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold every batch written so far into a snapshot; returns the last batch it covers.
+
+    The snapshot is written first and then recorded in ``_snapshots``, so a
+    stop in between leaves the previous snapshot in use.  Readers after the
+    record skip the batch folders it covers.
+    """
+    batches = _batches(spark, state_dir)
+    if batches is None:
+        return _latest_snapshot(spark, state_dir)
+    upto = batches.agg(F.max("batch")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, state_dir):
+        return _latest_snapshot(spark, state_dir)
+    root = state_dir.rstrip("/")
+    covered = batches.where(F.col("batch") <= upto).select(*HISTORY_COLUMNS)
+    previous = _latest_snapshot(spark, state_dir)
+    if previous is not None:
+        covered = spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(
+            f"{root}/snapshot={previous}").unionByName(
+            batches.where((F.col("batch") > previous) & (F.col("batch") <= upto)).select(*HISTORY_COLUMNS))
+    snapshot = newest_per_key(covered)
+    snapshot.write.mode("overwrite").parquet(f"{root}/snapshot={upto}")
+    spark.createDataFrame([(int(upto),)], "upto_batch long").write.mode("append").parquet(f"{root}/_snapshots")
+    return int(upto)
 
 
 def _commits(state_dir: str) -> str:

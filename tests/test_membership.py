@@ -90,10 +90,16 @@ def test_stream_state_equals_newest_rows_and_resumes(spark, scratch_dir):
     for part in parts[:2]:
         part.coalesce(1).write.mode("append").parquet(src)
     run()
+    upto = membership_state.compact_state(spark, state)
+    assert upto is not None
+    assert as_bag(membership_state.read_state(spark, state).collect()) == as_bag(
+        membership.current_membership(parts[0].unionByName(parts[1])).collect())
     parts[2].coalesce(1).write.mode("append").parquet(src)
     run()
     got = as_bag(membership_state.read_state(spark, state).collect())
     assert got == as_bag(membership.current_membership(hist).collect())
+    membership_state.compact_state(spark, state)
+    assert as_bag(membership_state.read_state(spark, state).collect()) == got
 
 
 def test_redundant_events_flag_repeats_and_leading_exits(spark):
