@@ -1,6 +1,6 @@
 """Bounded per-candidate features that the built-in rules evaluate.
 
-The contract-shaped bundles (:mod:`rosterline.operators.bundles`) list every
+The list-shaped bundles (:mod:`rosterline.operators.bundles`) list every
 order or title of a person in one array.  A house account can hold a large
 share of all orders, so a job that evaluates rules must not build such
 arrays.  These builders attach the same information as a few aggregated
