@@ -179,30 +179,50 @@ def bundle_of(methods: set[str], registry: dict[str, RuleMethod] | None = None)
     return bundles.pop() if bundles else INDEX
 
 
-def rule_problems(rules: DataFrame, registry: dict[str, RuleMethod] | None = None) -> DataFrame:
-    """Rules whose method is unknown or that need a target and have none, with the reason."""
-    reg = REGISTRY if registry is None else registry
+def _problem(reg: dict[str, RuleMethod]) -> Column:
     known = list(reg)
     need_target = [n for n, m in reg.items() if m.needs_target]
     fn = F.col("subsegmentation_function")
-    problem = (
+    return (
         F.when(fn.isNull() | ~fn.isin(*known), F.concat(F.lit("unknown rule method "), F.coalesce(fn, F.lit("null"))))
         .when(fn.isin(*need_target) & F.col("index_value").isNull(), F.lit("rule has no performance target"))
     )
-    return rules.select("subsegmentation_id", "subsegmentation_function", problem.alias("problem")).where(
+
+
+def rule_problems(rules: DataFrame, registry: dict[str, RuleMethod] | None = None) -> DataFrame:
+    """Rules whose method is unknown or that need a target and have none, with the reason."""
+    reg = REGISTRY if registry is None else registry
+    return rules.select("subsegmentation_id", "subsegmentation_function", _problem(reg).alias("problem")).where(
         F.col("problem").isNotNull()
     )
 
 
-def check_rules(rules: DataFrame, registry: dict[str, RuleMethod] | None = None) -> None:
-    """Raise before any work when a selected rule cannot be evaluated.
+@dataclass(frozen=True)
+class RuleCheck:
+    """What a run needs to know about its rule selection, from one aggregate."""
+
+    rules: int
+    methods: frozenset[str]
+
+
+def check_rules(rules: DataFrame, registry: dict[str, RuleMethod] | None = None) -> RuleCheck:
+    """Raise before any work when a selected rule cannot be evaluated; else summarise the rules.
 
-    Only the offending rules (a slice of the catalog) reach the driver.
+    One aggregate job returns the number of rules, their distinct method
+    names and at most five offending rules; nothing else reaches the driver.
     """
-    bad = rule_problems(rules, registry).orderBy("subsegmentation_id").limit(5).collect()
-    if bad:
-        detail = "; ".join(f"rule {r.subsegmentation_id}: {r.problem}" for r in bad)
+    reg = REGISTRY if registry is None else registry
+    problem = _problem(reg)
+    offending = F.when(problem.isNotNull(), F.struct(F.col("subsegmentation_id").alias("id"), problem.alias("problem")))
+    row = rules.agg(
+        F.count(F.lit(1)).alias("rules"),
+        F.collect_set("subsegmentation_function").alias("methods"),
+        F.slice(F.array_sort(F.collect_list(offending)), 1, 5).alias("problems"),
+    ).first()
+    if row.problems:
+        detail = "; ".join(f"rule {p.id}: {p.problem}" for p in row.problems)
         raise ValueError(f"cannot evaluate rules: {detail}")
+    return RuleCheck(int(row.rules), frozenset(row.methods))
 
 
 def evaluate(bundle_df: DataFrame, bundle: str, registry: dict[str, RuleMethod] | None = None) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import countries as C
-from rosterline.functions.sizing import broadcast_if_small
+from rosterline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # Segmentations of this type are the ones the engine evaluates.
 ENGINE_SEGMENTATION_TYPE = 1
@@ -93,19 +93,23 @@ def rule_by_id(segmentations: DataFrame, rules: DataFrame, country: int,
     return _rule_select(picked, with_schedule=False)
 
 
-def candidates(roster: DataFrame, rules: DataFrame, countries=None) -> DataFrame:
+def candidates(roster: DataFrame, rules: DataFrame, countries=None,
+               rule_count: int | None = None) -> DataFrame:
     """Every roster row paired with every rule of the same tenant, plus the country code.
 
     The rule side is a catalog slice of a few rules per tenant; it is
     broadcast after a size check, so the pairing never shuffles the roster.
+    ``rule_count`` passes a count already taken (e.g. by the rule check).
     """
-    r = broadcast_if_small(
-        rules.select(
-            "country", "company", "business_model", "subsegmentation_uid", "subsegmentation_id",
-            "subsegmentation_function", "segmentation_uid", "segmentation_id", "index_code",
-            "index_value",
-        )
+    r = rules.select(
+        "country", "company", "business_model", "subsegmentation_uid", "subsegmentation_id",
+        "subsegmentation_function", "segmentation_uid", "segmentation_id", "index_code",
+        "index_value",
     )
+    if rule_count is None:
+        r = broadcast_if_small(r)
+    elif rule_count <= DEFAULT_BROADCAST_ROWS:
+        r = F.broadcast(r)
     joined = roster.join(r, ["country", "company", "business_model"], "inner")
     return joined.select(
         *[c for c in CANDIDATE_COLUMNS if c != "country_code"],

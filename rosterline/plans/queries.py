@@ -141,10 +141,11 @@ def rule_by_id(spark, folder, subsegmentation_id, country=DEFAULT_COUNTRY, sourc
 
 def candidates(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                category=DEFAULT_CATEGORY, multiple=False, period=0, rules=None, source=None,
-               countries=None):
+               countries=None, rule_count=None):
     r = rules if rules is not None else rules_by_category(spark, folder, country, category,
                                                           multiple, period, source)
-    return catalog.candidates(current_roster(spark, folder, country, as_of, source), r, countries)
+    return catalog.candidates(current_roster(spark, folder, country, as_of, source), r, countries,
+                              rule_count)
 
 
 # --- membership -----------------------------------------------------------------------------
@@ -157,8 +158,9 @@ def current_membership(spark, folder, source=None, history=None):
 
 def base_with_state(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                     category=DEFAULT_CATEGORY, multiple=False, period=0, rules=None, source=None,
-                    history=None):
-    cand = candidates(spark, folder, country, as_of, category, multiple, period, rules, source)
+                    history=None, rule_count=None):
+    cand = candidates(spark, folder, country, as_of, category, multiple, period, rules, source,
+                      rule_count=rule_count)
     return membership.base_with_state(cand, current_membership(spark, folder, source, history))
 
 
@@ -206,9 +208,9 @@ def segment_reach_approx(spark, folder, source=None):
 
 def index_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                  category=DEFAULT_CATEGORY, multiple=False, period=0, rules=None, source=None,
-                 history=None):
+                 history=None, rule_count=None):
     base = base_with_state(spark, folder, country, as_of, category, multiple, period, rules, source,
-                           history)
+                           history, rule_count)
     cycles = calendar.open_cycles(_t(spark, folder, "commercial_structure", source), country,
                                   C.roster_level(country), as_of)
     return bundles.index_bundle(base, _t(spark, folder, "consultant_index", source), cycles)
@@ -283,8 +285,9 @@ def performance_index_results(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFA
                               source=None, history=None):
     r = rules if rules is not None else rules_by_category(spark, folder, country, category,
                                                           multiple, period, source)
-    R.check_rules(r.where(F.col("subsegmentation_function").isNotNull()))
-    b = index_bundle(spark, folder, country, as_of, category, multiple, period, r, source, history)
+    checked = R.check_rules(r)
+    b = index_bundle(spark, folder, country, as_of, category, multiple, period, r, source, history,
+                     checked.rules)
     return performance_results(b)
 
 

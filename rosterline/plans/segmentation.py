@@ -118,11 +118,6 @@ def select_rules(spark: SparkSession, source: TableSource, country: int, categor
                                      country, category, multiple, period)
 
 
-def rule_methods(rules: DataFrame) -> set[str]:
-    """Distinct method names of a rule selection (a handful of catalog values)."""
-    return {r[0] for r in rules.select("subsegmentation_function").distinct().limit(1000).collect()}
-
-
 def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
                  country: int, as_of, n: int, tenant_scoped: bool = False,
                  linked: DataFrame | None = None) -> DataFrame:
@@ -154,12 +149,14 @@ def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bund
 
 
 def build_base(spark: SparkSession, source: TableSource, current: DataFrame, rules: DataFrame,
-               *, country: int, as_of, linked: DataFrame | None = None) -> DataFrame:
+               *, country: int, as_of, linked: DataFrame | None = None,
+               rule_count: int | None = None) -> DataFrame:
     """Distinct candidates (open-cycle roster x rules of the tenant) with their stored state."""
     roster_df = roster.current_roster(
         source.load(spark, "business_relation"), source.load(spark, "brm_person"),
         source.load(spark, "commercial_structure"), country, as_of, linked=linked)
-    return membership.base_with_state(catalog.candidates(roster_df, rules), current)
+    cand = catalog.candidates(roster_df, rules, rule_count=rule_count)
+    return membership.base_with_state(cand, current)
 
 
 def changes_from_base(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
@@ -184,9 +181,10 @@ def evaluate_changes(spark: SparkSession, source: TableSource, current: DataFram
     ``current`` is the stored state: the newest history row per key.
     """
     reg = R.registry(truncate_index)
-    R.check_rules(rules, reg)
-    bundle = R.bundle_of(rule_methods(rules), reg)
-    base = build_base(spark, source, current, rules, country=country, as_of=as_of)
+    checked = R.check_rules(rules, reg)
+    bundle = R.bundle_of(set(checked.methods), reg)
+    base = build_base(spark, source, current, rules, country=country, as_of=as_of,
+                      rule_count=checked.rules)
     return changes_from_base(spark, source, base, bundle, reg, country=country, as_of=as_of,
                              run_ts=run_ts, engine=engine, collapse=collapse, n=n,
                              tenant_scoped=tenant_scoped)
@@ -220,11 +218,11 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     base = None
     try:
         reg = R.registry(truncate_index)
-        R.check_rules(rules, reg)
-        bundle = R.bundle_of(rule_methods(rules), reg)
+        checked = R.check_rules(rules, reg)
+        bundle = R.bundle_of(set(checked.methods), reg)
         # The base feeds the bundle's feature branches and the final join; keep it for the run.
-        base = build_base(spark, source, store.current(spark), rules, country=country,
-                          as_of=as_of, linked=linked).persist(StorageLevel.MEMORY_AND_DISK)
+        base = build_base(spark, source, store.current(spark), rules, country=country, as_of=as_of,
+                          linked=linked, rule_count=checked.rules).persist(StorageLevel.MEMORY_AND_DISK)
         events = changes_from_base(spark, source, base, bundle, reg, country=country, as_of=as_of,
                                    run_ts=ts, engine=label, collapse=collapse, n=look_back,
                                    tenant_scoped=tenant_scoped, linked=linked)
