@@ -173,3 +173,16 @@ def test_state_backed_store_gives_the_same_events(spark, scratch_dir):
     seen = {(r.person_id, r.subsegmentation_id): r.status for r in store.current(spark).collect()}
     row = late.first()
     assert seen[(row.person_id, row.subsegmentation_id)] == row.status
+
+
+@pytest.mark.parametrize("category", ["BIRTHDAY", "FIRSTORDER", "ORDERS", "REGISTERED", "RESELLER",
+                                      "TITLE", "STARTERKIT", "BASEAPPLICATION", "MANUAL"])
+def test_every_engine_reruns_to_nothing(spark, scratch_dir, category):
+    folder = data_dir("sf0.01")
+    src = TableSource(folder)
+    store = _store(folder, scratch_dir)
+    first = S.run_segmentation(spark, src, store, category=category, run_ts=RUN_1)
+    rows = first.collect()
+    assert len({(r.person_id, r.subsegmentation_id) for r in rows}) == len(rows)
+    assert all(r.created_by == f"SEGMENT-ENGINE-{category}" for r in rows)
+    assert S.run_segmentation(spark, src, store, category=category, run_ts=RUN_2).count() == 0
