@@ -229,3 +229,24 @@ def test_exact_index_comparison_is_an_option(spark, scratch_dir):
                                as_of=AS_OF, run_ts=ts(2026, 5, 23), truncate_index=False)
     assert truncating.count() == 0
     assert [r.status for r in exact.collect()] == [True]
+
+
+def test_adding_a_rule_leaves_other_rules_rows_alone(spark, scratch_dir):
+    order = ("PE", 1, 1, "p-a", 1, "o1", ts(2026, 5, 2), 202609, 1)
+    title = (1, "PE", 1, "p-a", "o1", ts(2026, 6, 1), False)
+    profile = [("p-a", 18, 1, date(1990, 5, 20), 1, 1, None)]
+    facts = dict(sales_consultant_order=[order], debit_titles=[title], person_profile=profile,
+                 consultant_index=[(4, 1, 1, 21, 202609, 1, 2.0)], **_roster_world())
+
+    def rows(folder, functions):
+        src = write_tables(spark, folder, **facts, **_catalog(functions=functions))
+        out = {}
+        for name in ("order_bundle", "title_bundle", "index_history_bundle"):
+            for r in getattr(Q, name)(spark, "", source=src, as_of=AS_OF).collect():
+                if r.subsegmentation_id == 100:
+                    out.setdefault(name, []).append(r)
+        return out
+
+    one = rows(os.path.join(scratch_dir, "one"), ("validatePerformanceIndex",))
+    two = rows(os.path.join(scratch_dir, "two"), ("validatePerformanceIndex", "validatePerformanceIndex"))
+    assert one == two and set(one) == {"order_bundle", "title_bundle", "index_history_bundle"}
