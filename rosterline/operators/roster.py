@@ -66,8 +66,12 @@ def latest_relations(relations: DataFrame, country: int) -> DataFrame:
 
 
 def person_mapping(brm_person: DataFrame) -> DataFrame:
-    """Relation id to person id; exact repeats collapse."""
-    return brm_person.select("brm_person_uid", "person_uid").distinct()
+    """Relation id to person id; exact repeats collapse.
+
+    Hash-partitioned by the relation id first, so the de-duplication and the
+    join on the relation id share one shuffle.
+    """
+    return brm_person.select("brm_person_uid", "person_uid").repartition("brm_person_uid").distinct()
 
 
 def current_roster(relations: DataFrame, brm_person: DataFrame, structure: DataFrame,
