@@ -36,9 +36,22 @@ def split_valid(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
 
 
 def conform_table(spark: SparkSession, source: TableSource, name: str, output: str,
-                  quarantine: str) -> DataFrame:
-    """Write the conformed and quarantined rows of ``name`` as Parquet; return the conformed rows."""
+                  quarantine: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write the conformed and quarantined rows of ``name`` as Parquet; return the conformed rows.
+
+    ``partition_by`` (e.g. ``["operational_cycle"]``) lays the conformed table
+    out in one folder per value, so later filters on those columns prune
+    whole folders.  The rows are rebalanced on those columns first: AQE
+    splits a large value into several advisory-sized files instead of
+    funnelling it into one task.
+    """
     valid, bad = split_valid(source.load(spark, name), name)
-    valid.write.mode("overwrite").parquet(output)
+    writer = valid
+    if partition_by:
+        writer = valid.hint("rebalance", *partition_by)
+    out = writer.write.mode("overwrite")
+    if partition_by:
+        out = out.partitionBy(*partition_by)
+    out.parquet(output)
     bad.write.mode("overwrite").parquet(quarantine)
-    return spark.read.schema(schemas.TABLES[name]).parquet(output)
+    return spark.read.schema(schemas.TABLES[name]).parquet(output).select(*schemas.TABLES[name].names)

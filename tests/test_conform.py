@@ -46,3 +46,15 @@ def test_rule_catalog_quarantines_missing_parents(spark):
     assert [r.subsegmentation_uid for r in valid.collect()] == ["r1"]
     assert {(r.subsegmentation_uid, r.failed_check) for r in bad.collect()} == {
         ("r2", "missing_category"), ("r3", "missing_segmentation")}
+
+
+def test_partitioned_conformed_table_keeps_rows_and_column_order(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    flat = conform.conform_table(spark, TableSource(folder), "consultant_index",
+                                 os.path.join(scratch_dir, "flat"), os.path.join(scratch_dir, "q1"))
+    parted = conform.conform_table(spark, TableSource(folder), "consultant_index",
+                                   os.path.join(scratch_dir, "parted"), os.path.join(scratch_dir, "q2"),
+                                   partition_by=["operational_cycle"])
+    assert parted.columns == flat.columns
+    assert as_bag(parted.collect()) == as_bag(flat.collect())
+    assert any(n.startswith("operational_cycle=") for n in os.listdir(os.path.join(scratch_dir, "parted")))
