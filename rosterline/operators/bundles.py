@@ -25,8 +25,6 @@ ORDER_COLUMNS = ("country_code", "company_id", "business_model_id", "person_id",
                  "order_uid", "order_date", "order_cycle", "status_id")
 TITLE_COLUMNS = ("company_id", "country_code", "business_model_id", "person_id", "order_uid",
                  "due_date", "paid")
-PERSON_FIELDS = ("person_id", "country", "business_model", "birthday", "gender_id",
-                 "registration_status_id", "registration_substatus_id")
 
 
 def index_bundle(base: DataFrame, index: DataFrame, cycles: DataFrame | None = None) -> DataFrame:

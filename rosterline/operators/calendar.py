@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.clock import ts_lit
 
-UNIT_CYCLE_KEY = ("country", "company", "business_model", "structure_level",
-                  "structure_code", "operational_cycle")
-
-
 def distinct_units(structure: DataFrame) -> DataFrame:
     """Exact repeated unit-cycle rows collapse to one."""
     return structure.distinct()

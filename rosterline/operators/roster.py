@@ -26,10 +26,6 @@ EXCLUDED_STATUSES = (2, 4)
 ACTIVE_STATUS = 3
 TERMINATED_STATUS = 4
 
-ROSTER_COLUMNS = ("country", "company", "business_model", "structure_level", "structure_code",
-                  "person_code", "person_id", "operational_cycle")
-
-
 def _consultant_relations(relations: DataFrame, country: int) -> DataFrame:
     return relations.where(
         (F.col("country") == country)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rosterline.operators.membership import HISTORY_COLUMNS, STATE_KEY, newest_per_key
+from rosterline.operators.membership import HISTORY_COLUMNS, STATE_KEY, merge_state, newest_per_key
 from rosterline.sources import schemas
 
 # State store that holds state beyond executor memory; chosen per session, before a query first starts.
@@ -178,10 +178,7 @@ def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame) -> DataFr
     the new state.
     """
     version = current_version(spark, state_dir)
-    merged = newest_per_key(
-        read_versioned_state(spark, state_dir).select(*HISTORY_COLUMNS)
-        .unionByName(batch.select(*HISTORY_COLUMNS))
-    )
+    merged = merge_state(read_versioned_state(spark, state_dir), batch)
     target = f"{state_dir.rstrip('/')}/version={version + 1}"
     merged.write.mode("overwrite").parquet(target)
     written = spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(target)

@@ -250,3 +250,21 @@ def test_adding_a_rule_leaves_other_rules_rows_alone(spark, scratch_dir):
     one = rows(os.path.join(scratch_dir, "one"), ("validatePerformanceIndex",))
     two = rows(os.path.join(scratch_dir, "two"), ("validatePerformanceIndex", "validatePerformanceIndex"))
     assert one == two and set(one) == {"order_bundle", "title_bundle", "index_history_bundle"}
+
+
+def test_empty_frame_and_default_start_cycle(spark, scratch_dir):
+    from rosterline.operators import bundles
+
+    index = [(4, 1, 1, 21, 202609, 1, 2.0)]
+    profile = [("p-a", 18, 1, date(1990, 5, 20), 1, 1, None)]
+    world = _roster_world()
+    # An old termination under another role: ignored by the roster, but no first cycle.
+    world["business_relation"].append(rel("b-a", 1, 4, ts(2025, 1, 1), role=2, person_code=21))
+    src = write_tables(spark, scratch_dir, consultant_index=index, person_profile=profile,
+                       **world, **_catalog())
+    bundle = Q.index_history_bundle(spark, "", source=src, as_of=AS_OF)
+    assert [r.start_cycle for r in bundle.collect()] == [None]
+    defaulted = bundles.with_default_start_cycle(bundle).collect()
+    assert [(r.start_cycle.person_code, r.start_cycle.first_cycle) for r in defaulted] == [(0, 0)]
+    empty = bundles.empty_like(bundle)
+    assert empty.count() == 0 and empty.schema == bundle.schema
