@@ -56,9 +56,11 @@ def latest_relations(relations: DataFrame, country: int) -> DataFrame:
 
     Versions under other roles or functions are ignored entirely.  When the
     newest version has status 2, 4 or null the person has no row, even if an
-    older version was eligible.  Exact repeated rows appear once.
+    older version was eligible.  Exact repeated rows appear once: they are
+    collapsed before ranking (a partially aggregated de-duplication), because
+    copies tie at rank 1 and would otherwise all reach one ranking task.
     """
-    return eligible_newest(relations, country).distinct()
+    return eligible_newest(_consultant_relations(relations, country).distinct(), country)
 
 
 def person_mapping(brm_person: DataFrame) -> DataFrame:
@@ -80,12 +82,13 @@ def current_roster(relations: DataFrame, brm_person: DataFrame, structure: DataF
     ``linked`` optionally supplies the calendar already joined to parents.
     """
     level = C.roster_level(country, countries)
-    latest = eligible_newest(
-        relations.select("country", "company", "business_model", "brm_person_uid",
-                         "structure_level", "structure_code", "person_code",
-                         "business_status_code", "role", "function", "created_at"),
-        country,
-    ).where(F.col("structure_level") == level)
+    needed = relations.select(
+        "country", "company", "business_model", "brm_person_uid", "structure_level",
+        "structure_code", "person_code", "business_status_code", "role", "function", "created_at",
+    )
+    latest = eligible_newest(_consultant_relations(needed, country).distinct(), country).where(
+        F.col("structure_level") == level
+    )
     mapped = latest.join(person_mapping(brm_person), "brm_person_uid", "inner")
     units = broadcast_if_small(
         calendar.open_units(structure, country, level, as_of, linked).select(
