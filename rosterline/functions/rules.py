@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.functions.clock import utc_date
+
 # Bundles a method can read.
 INDEX = "index"          # consultant_index struct of this cycle's row for the rule's code
 PROFILE = "profile"      # person, start_cycle, cycles, cycle_start, cycle_end
@@ -67,8 +69,8 @@ def _performance_index_exact() -> Column:
 def _birthday_in_cycle() -> Column:
     # The birthday's anniversary falls inside the open cycle [cycle_start, cycle_end].
     b = F.col("person.birthday")
-    start = F.to_date(F.col("cycle_start"))
-    end = F.to_date(F.col("cycle_end"))
+    start = utc_date(F.col("cycle_start"))
+    end = utc_date(F.col("cycle_end"))
 
     def anniversary(year: Column) -> Column:
         return F.make_date(year, F.month(b), F.when((F.month(b) == 2) & (F.dayofmonth(b) == 29)

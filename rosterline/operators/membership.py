@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.functions.clock import new_uuid, ts_lit
+from rosterline.functions.clock import new_uuid, ts_lit, utc_date
 
 STATE_KEY = ("company", "country", "person_id", "subsegmentation_id")
 HISTORY_COLUMNS = ("country", "company", "business_model", "person_id", "subsegmentation_id",
@@ -132,11 +132,6 @@ def segment_size_by_rule(members: DataFrame) -> DataFrame:
     )
 
 
-def utc_date(col: Column) -> Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
-
-
 def membership_flow_by_day(history: DataFrame) -> DataFrame:
     """Entries and exits recorded per rule and UTC day; exact repeats count once."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import countries as C
 from rosterline.functions import rules as R
-from rosterline.functions.clock import DEFAULT_AS_OF, new_uuid, ts_lit
+from rosterline.functions.clock import DEFAULT_AS_OF, new_uuid, ts_lit, utc_date
 from rosterline.operators import bundles, calendar, catalog, measures, membership, propensity, roster
 from rosterline.sources.schemas import TABLES as _KNOWN_TABLES
 from rosterline.sources.tables import TableSource
@@ -317,7 +317,7 @@ def engine_run_log(spark, folder, category=DEFAULT_CATEGORY, project="segmentati
                      F.col("segmentationcategory_id"))).alias("_id")
     ).select(
         F.upper(F.lit(project)).alias("application_id"),
-        membership.utc_date(ts).alias("history_date"),
+        utc_date(ts).alias("history_date"),
         F.lit(1).alias("hour_range"),
         F.coalesce(F.col("_id"), F.lit(0)).cast("long").alias("engine_id"),
         new_uuid().alias("uuid"),

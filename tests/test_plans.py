@@ -3,15 +3,18 @@
 * No Python evaluation, Cartesian product or nested-loop join in any plan.
 * Filters on the relation and calendar tables reach the Parquet scan.
 * Empty tables give empty results with the full schema.
-* Results do not depend on how the input is partitioned.
+* Results do not depend on how the input is partitioned or on the session time zone.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterline.functions import rules as R
 from rosterline.plans import queries as Q
 from rosterline.sources import schemas
 from rosterline.sources.tables import TableSource, TableSpec
@@ -79,3 +82,32 @@ def test_results_ignore_input_partitioning(spark, scratch_dir, name):
     original = getattr(Q, name)(spark, folder).collect()
     shuffled = getattr(Q, name)(spark, "", source=TableSource(None, overrides)).collect()
     assert as_bag(original) == as_bag(shuffled)
+
+
+@pytest.mark.parametrize("name", ["open_units", "recent_unit_cycles", "current_roster",
+                                  "membership_flow_by_day", "open_titles_per_person",
+                                  "membership_spells", "performance_index_results"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    folder = data_dir("sf0.01")
+    utc = as_bag(getattr(Q, name)(spark, folder).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+    try:
+        other = as_bag(getattr(Q, name)(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
+
+
+def test_birthday_rule_uses_utc_dates(spark, scratch_dir):
+    df = spark.createDataFrame(
+        [(date(1990, 5, 22), datetime(2026, 5, 22, 0, 30, tzinfo=timezone.utc),
+          datetime(2026, 6, 10, tzinfo=timezone.utc))],
+        "birthday date, cycle_start timestamp, cycle_end timestamp",
+    ).select(F.struct("birthday").alias("person"), "cycle_start", "cycle_end")
+    expr = R.REGISTRY["validateBirthdayInCycle"].expression()
+    spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+    try:
+        got = df.select(expr).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got is True
