@@ -124,9 +124,10 @@ def parse_stored_statement(load_sql: str, data_mart: str, table_name: str) -> St
 def _write_destination(spark: SparkSession, df: DataFrame, stmt: StoredStatement,
                        mart_location: str) -> None:
     db, _, _ = stmt.table.rpartition(".")
+    root = mart_location.rstrip("/")
     if db:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    path = f"{mart_location.rstrip('/')}/{stmt.table.replace('.', '/')}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}'")
+    path = f"{root}/{stmt.table.replace('.', '/')}"
     for key, value in stmt.partition.items():
         df = df.withColumn(key, F.expr(value))
     exists = spark.catalog.tableExists(stmt.table)
