@@ -209,6 +209,7 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     ``tenant_scoped`` ranks recent unit cycles within each tenant instead of
     across tenants sharing a unit code.
     """
+    staging_root = checkpoint_root(spark)
     ts = to_utc(run_ts)
     label = engine if engine is not None else default_engine_label(category or "RULE")
     look_back = n if n is not None else Q.LAST_CYCLES.get(category or "", Q.DEFAULT_LAST_CYCLES)
@@ -226,7 +227,7 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
         events = changes_from_base(spark, source, base, bundle, reg, country=country, as_of=as_of,
                                    run_ts=ts, engine=label, collapse=collapse, n=look_back,
                                    tenant_scoped=tenant_scoped, linked=linked)
-        staged_path = f"{checkpoint_root(spark)}/segmentation-runs/{uuid.uuid4().hex}"
+        staged_path = f"{staging_root}/segmentation-runs/{uuid.uuid4().hex}"
         events.write.mode("overwrite").parquet(staged_path)
     finally:
         rules.unpersist()
