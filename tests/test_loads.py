@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline.plans import loads
+from rosterline.plans import queries as Q
 from rosterline.sources.tables import read_table, register_views
 
 from conftest import data_dir
@@ -153,3 +154,21 @@ def test_every_stored_statement_of_the_control_table(spark, scratch_dir):
     for ok in ("dm_open_receivables", "dm_index_cycle", "dm_segment_members", "dm_unit_calendar",
                "dm_profiles", "dm_relations_current"):
         assert outcome[ok] == ("OK", True), ok
+
+
+def test_row_count_of_a_table_or_a_query(spark):
+    folder = data_dir("sf0.01")
+    table = Q.table_row_count(spark, folder).first().row_count
+    assert table == spark.read.parquet(f"{folder}/sales_consultant_order.parquet").count()
+    register_views(spark, folder, ["sales_consultant_order"])
+    query = Q.table_row_count(spark, folder, "select * from sales_consultant_order where status_id = 1")
+    assert query.first().row_count == spark.sql(
+        "select count(*) from sales_consultant_order where status_id = 1").first()[0]
+
+
+def test_blank_stored_statements_are_invalid(spark):
+    control = _control(spark, [(1, "blank", "   \t ", "m", None), (1, "ok", "select 1", "m", None),
+                               (2, "twice", "select 1", "m", None), (3, "twice", "select 2", "m", None)])
+    out = {r.table_name: (r.control_rows, r.valid, r.load_sql)
+           for r in loads.validate_load_control(control).collect()}
+    assert out == {"blank": (1, False, "   \t "), "ok": (1, True, "select 1"), "twice": (2, False, None)}
