@@ -26,19 +26,19 @@ linked AS (
    AND p.operational_cycle = u.operational_cycle)"""
 
 
-def roster_cte(name: str, as_of: str) -> str:
-    """Current roster of country 4 at ``as_of`` as a CTE called ``name``."""
+def roster_cte(name: str, as_of: str, country: int = 4, level: int = 3) -> str:
+    """Current roster of ``country`` (roster ``level``) at ``as_of`` as a CTE called ``name``."""
     return f"""
 {name}_ranked AS (
   SELECT *, rank() OVER (PARTITION BY country, company, business_model, brm_person_uid
                          ORDER BY created_at DESC NULLS FIRST) AS rk
-  FROM business_relation WHERE country = 4 AND role = 1 AND "function" = 1),
+  FROM business_relation WHERE country = {country} AND role = 1 AND "function" = 1),
 {name}_latest AS (
   SELECT * FROM {name}_ranked
   WHERE rk = 1 AND business_status_code IS NOT NULL AND business_status_code NOT IN (2, 4)
-    AND structure_level = 3),
+    AND structure_level = {level}),
 {name}_open AS (
-  SELECT * FROM linked WHERE country = 4 AND structure_level = 3
+  SELECT * FROM linked WHERE country = {country} AND structure_level = {level}
     AND start_date <= {as_of} AND end_date >= {as_of}),
 {name} AS (
   SELECT DISTINCT l.country, l.company, l.business_model, l.structure_level, l.structure_code,
@@ -51,18 +51,25 @@ def roster_cte(name: str, as_of: str) -> str:
    AND o.structure_level = l.structure_level AND o.structure_code = l.structure_code)"""
 
 
-# Type-1 ACTIVES rules of country 4 with multiple = false and no period filter.
-RULES_CTE = """
+def rules_cte(country: int = 4, category: str = "ACTIVES", multiple: bool = False,
+              period: int = 0) -> str:
+    """Type-1 rules of a country and category with the schedule filter, as a CTE ``rules``."""
+    period_filter = f"AND ss.execution_period = {period}" if period > 0 else ""
+    return f"""
 rules AS (
   SELECT s.country, s.company, s.business_model, s.segmentation_uid, s.segmentation_id,
          ss.subsegmentation_uid, ss.subsegmentation_id, ss.index_code, ss.index_value,
          ss.subsegmentation_function, ss.execution_period, ss.execution_multiple
   FROM subsegmentation ss JOIN segmentation s ON s.segmentation_uid = ss.segmentation_uid
-  WHERE s.country = 4 AND s.segmentation_type = 1
+  WHERE s.country = {country} AND s.segmentation_type = 1
     AND s.segmentationcategory_id IN (SELECT segmentationcategory_id FROM segmentation_category
-                                      WHERE segmentationcategory_name = 'ACTIVES')
+                                      WHERE segmentationcategory_name = '{category}')
     AND ss.subsegmentation_function IS NOT NULL AND ss.execution_multiple IS NOT NULL
-    AND ss.execution_multiple = false)"""
+    AND ss.execution_multiple = {str(bool(multiple)).lower()} {period_filter})"""
+
+
+# Type-1 ACTIVES rules of country 4 with multiple = false and no period filter.
+RULES_CTE = rules_cte()
 
 CANDIDATES_CTE = """
 cand AS (
@@ -469,6 +476,12 @@ SELECT DISTINCT country, company, business_model, structure_level, structure_cod
 FROM roster r
 WHERE NOT EXISTS (SELECT 1 FROM person_profile p WHERE p.person_id = r.person_id)"""
 
+def candidates_sql(country: int, level: int, category: str, multiple: bool, period: int) -> str:
+    """Candidates for non-default parameters (roster of ``country`` x its ``category`` rules)."""
+    return _with(LINKED_UNITS_CTE, roster_cte("roster", AS_OF, country, level),
+                 rules_cte(country, category, multiple, period), CANDIDATES_CTE) + "SELECT * FROM cand"
+
+
 # Query name -> reference SQL for queries whose arrays have no significant order: compare
 # them with the elements of every array sorted.
 UNORDERED_ARRAY_SQL: dict[str, str] = {
