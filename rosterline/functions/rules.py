@@ -172,6 +172,11 @@ def registry(truncate_index: bool = True) -> dict[str, RuleMethod]:
     return reg
 
 
+def restrict(registry: dict[str, RuleMethod], names) -> dict[str, RuleMethod]:
+    """Only the methods ``names``: every other method then counts as unknown and fails the check."""
+    return {n: m for n, m in registry.items() if n in set(names)}
+
+
 def bundle_of(methods: set[str], registry: dict[str, RuleMethod] | None = None) -> str:
     """The single bundle that all ``methods`` read; mixing bundles is an error."""
     reg = REGISTRY if registry is None else registry

@@ -29,6 +29,8 @@ LAST_CYCLES = {
     "RESELLER": 3, "TITLE": 3, "STARTERKIT": 3,
 }
 DEFAULT_LAST_CYCLES = 3
+# The rule method the performance-index queries evaluate.
+PERFORMANCE_INDEX_METHOD = "validatePerformanceIndex"
 
 
 def _src(folder: str, source: TableSource | None) -> TableSource:
@@ -285,7 +287,7 @@ def performance_index_results(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFA
                               source=None, history=None):
     r = rules if rules is not None else rules_by_category(spark, folder, country, category,
                                                           multiple, period, source)
-    checked = R.check_rules(r)
+    checked = R.check_rules(r, R.restrict(R.REGISTRY, [PERFORMANCE_INDEX_METHOD]))
     b = index_bundle(spark, folder, country, as_of, category, multiple, period, r, source, history,
                      checked.rules)
     return performance_results(b)

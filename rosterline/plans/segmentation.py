@@ -196,7 +196,7 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
                      engine: str | None = None, rule_id: int | None = None, collapse: bool = True,
                      n: int | None = None, run_log: str | None = None,
                      project: str = "segmentation-engine", truncate_index: bool = True,
-                     tenant_scoped: bool = False) -> DataFrame:
+                     tenant_scoped: bool = False, methods=None) -> DataFrame:
     """Run one segmentation job and return exactly the events it appended.
 
     ``rule_id`` runs a single rule regardless of category and schedule.
@@ -207,7 +207,9 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     it defaults to the current time.  ``truncate_index=False`` compares
     performance indexes with their targets as stored instead of truncated;
     ``tenant_scoped`` ranks recent unit cycles within each tenant instead of
-    across tenants sharing a unit code.
+    across tenants sharing a unit code.  ``methods`` limits the rule methods
+    the run accepts (e.g. only the performance-index method); a selected rule
+    with any other method fails the run before anything is written.
     """
     staging_root = checkpoint_root(spark)
     ts = to_utc(run_ts)
@@ -219,6 +221,8 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     base = None
     try:
         reg = R.registry(truncate_index)
+        if methods is not None:
+            reg = R.restrict(reg, methods)
         checked = R.check_rules(rules, reg)
         bundle = R.bundle_of(set(checked.methods), reg)
         # The base feeds the bundle's feature branches and the final join; keep it for the run.

@@ -268,3 +268,14 @@ def test_empty_frame_and_default_start_cycle(spark, scratch_dir):
     assert [(r.start_cycle.person_code, r.start_cycle.first_cycle) for r in defaulted] == [(0, 0)]
     empty = bundles.empty_like(bundle)
     assert empty.count() == 0 and empty.schema == bundle.schema
+
+
+def test_single_rule_run_limited_to_performance_index_rejects_other_methods(spark, scratch_dir):
+    src = write_tables(spark, scratch_dir, **_roster_world(), **_catalog(functions=("validateOrderCount",)))
+    store = S.MembershipStore((), os.path.join(scratch_dir, "appended"))
+    with pytest.raises(ValueError, match="rule 100"):
+        S.run_segmentation(spark, src, store, as_of=AS_OF, category=None, rule_id=100,
+                           methods={Q.PERFORMANCE_INDEX_METHOD})
+    assert not os.path.exists(store.append_path)
+    with pytest.raises(ValueError, match="rule 100"):
+        Q.performance_index_results(spark, "", source=src, as_of=AS_OF)
