@@ -1,0 +1 @@
+"""DataFrame operators: pure functions from input DataFrames to a result DataFrame."""

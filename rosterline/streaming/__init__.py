@@ -1,0 +1 @@
+"""Structured Streaming jobs: current membership state and order ingest."""
