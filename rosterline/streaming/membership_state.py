@@ -175,7 +175,7 @@ def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame) -> DataFr
     before the commit leaves the previous version current and a rerun simply
     redoes the merge.  Merging is idempotent, so re-applying a committed
     batch changes nothing.  The watermark is the greatest ``created_at`` in
-    the new state.
+    the new state.  One writer merges into a state folder at a time.
     """
     version = current_version(spark, state_dir)
     merged = merge_state(read_versioned_state(spark, state_dir), batch)
