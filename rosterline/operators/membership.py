@@ -117,6 +117,29 @@ def unevaluated_members(base: DataFrame, index: DataFrame, cycles: DataFrame) ->
     )
 
 
+def rule_evaluation_coverage(base: DataFrame, index: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Per rule: candidates, how many a performance-index run can evaluate, and current members.
+
+    A candidate is evaluable when the rule has an index code and the person
+    has an index row of that code for the open cycle.  The index table is
+    narrowed to the open (tenant, cycle) pairs and reduced to distinct keys
+    before the join, and the counts are partial aggregates.
+    """
+    tenant = ["country", "company", "business_model"]
+    key = tenant + ["person_code", "operational_cycle", "index_code"]
+    delivered = index.join(cycles.select(*tenant, "operational_cycle").distinct(),
+                           tenant + ["operational_cycle"], "left_semi").select(
+        *tenant, F.col("consultant_code").alias("person_code"), "operational_cycle", "index_code",
+    ).distinct().withColumn("_delivered", F.lit(True))
+    flagged = base.join(delivered, key, "left")
+    return flagged.groupBy(*tenant, "subsegmentation_uid", "subsegmentation_id").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count(F.when(F.col("_delivered"), 1)).alias("evaluable"),
+        F.count(F.when(F.col("current.status"), 1)).alias("current_members"),
+        F.count(F.when(F.col("current.status") & F.col("_delivered").isNull(), 1)).alias("members_not_evaluable"),
+    )
+
+
 def segment_members_current(current: DataFrame) -> DataFrame:
     """Keys whose newest state is membership, with the time they entered."""
     return current.where(F.col("status")).select(

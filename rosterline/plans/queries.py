@@ -175,6 +175,16 @@ def unevaluated_members(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS
     return membership.unevaluated_members(base, _t(spark, folder, "consultant_index", source), cycles)
 
 
+def rule_evaluation_coverage(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
+                             category=DEFAULT_CATEGORY, multiple=False, period=0, source=None):
+    """Per rule of the category: candidates, evaluable candidates and current members."""
+    base = base_with_state(spark, folder, country, as_of, category, multiple, period, None, source)
+    cycles = calendar.open_cycles(_t(spark, folder, "commercial_structure", source), country,
+                                  C.roster_level(country), as_of)
+    return membership.rule_evaluation_coverage(base, _t(spark, folder, "consultant_index", source),
+                                               cycles)
+
+
 def roster_without_profile(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None):
     """Roster people with no profile row."""
     return roster.roster_without_profile(current_roster(spark, folder, country, as_of, source),

@@ -470,6 +470,22 @@ WHERE current.status
                     AND i.business_model = b.business_model AND i.consultant_code = b.person_code
                     AND i.operational_cycle = b.operational_cycle AND i.index_code = b.index_code)"""
 
+RULE_EVALUATION_COVERAGE_SQL = _with(LINKED_UNITS_CTE, roster_cte("roster", AS_OF), RULES_CTE,
+                                     CANDIDATES_CTE, CURRENT_CTE, BASE_CTE) + """
+, flagged AS (
+  SELECT b.*, EXISTS (SELECT 1 FROM consultant_index i
+                      WHERE i.country = b.country AND i.company = b.company
+                        AND i.business_model = b.business_model AND i.consultant_code = b.person_code
+                        AND i.operational_cycle = b.operational_cycle
+                        AND i.index_code = b.index_code) AS delivered
+  FROM base b)
+SELECT country, company, business_model, subsegmentation_uid, subsegmentation_id,
+       count(*) AS candidates, count(*) FILTER (WHERE delivered) AS evaluable,
+       count(*) FILTER (WHERE current.status) AS current_members,
+       count(*) FILTER (WHERE current.status AND NOT delivered) AS members_not_evaluable
+FROM flagged
+GROUP BY country, company, business_model, subsegmentation_uid, subsegmentation_id"""
+
 ROSTER_WITHOUT_PROFILE_SQL = _with(LINKED_UNITS_CTE, roster_cte("roster", AS_OF)) + """
 SELECT DISTINCT country, company, business_model, structure_level, structure_code, person_id,
        operational_cycle
@@ -521,6 +537,7 @@ REFERENCE_SQL: dict[str, str] = {
     "membership_spells": MEMBERSHIP_SPELLS_SQL,
     "unevaluated_members": UNEVALUATED_MEMBERS_SQL,
     "roster_without_profile": ROSTER_WITHOUT_PROFILE_SQL,
+    "rule_evaluation_coverage": RULE_EVALUATION_COVERAGE_SQL,
     "orders_per_person_cycle": ORDERS_PER_PERSON_CYCLE_SQL,
     "open_titles_per_person": OPEN_TITLES_PER_PERSON_SQL,
     "orphan_debit_titles": ORPHAN_DEBIT_TITLES_SQL,
