@@ -17,6 +17,8 @@ from rosterline.plans import segmentation as S
 from rosterline.sources import schemas
 from rosterline.sources.tables import TableSource
 
+from conftest import data_dir
+
 
 def ts(y, m, d, h=0, mi=0, s=0):
     return datetime(y, m, d, h, mi, s, tzinfo=timezone.utc)
@@ -279,3 +281,13 @@ def test_single_rule_run_limited_to_performance_index_rejects_other_methods(spar
     assert not os.path.exists(store.append_path)
     with pytest.raises(ValueError, match="rule 100"):
         Q.performance_index_results(spark, "", source=src, as_of=AS_OF)
+
+
+def test_period_zero_or_negative_means_no_period_filter(spark):
+    folder = data_dir("sf0.01")
+    ids = {}
+    for period in (0, -1, 1, 3):
+        rules = Q.rules_by_category(spark, folder, category="BIRTHDAY", period=period)
+        ids[period] = {r.subsegmentation_id for r in rules.collect()}
+    assert ids[0] == ids[-1]
+    assert ids[1] | ids[3] <= ids[0] and ids[1].isdisjoint(ids[3])
