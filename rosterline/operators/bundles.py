@@ -111,7 +111,12 @@ def unit_cycle_lists(recent: DataFrame) -> DataFrame:
 
 
 def attach_profile_and_cycles(b: DataFrame, profiles: DataFrame, first_cycles: DataFrame,
-                                 recent: DataFrame) -> DataFrame:
+                              recent: DataFrame) -> DataFrame:
+    """Attach ``person`` (inner, one row per profile), ``start_cycle`` (left) and ``cycles`` (inner).
+
+    Profiles are narrowed to the base's people before the join; the unit
+    cycle lists are a calendar-sized set, broadcast after a size check.
+    """
     prof = profile_struct(profiles.join(b.select("person_id").distinct(), "person_id", "left_semi"))
     out = b.join(prof, b["person_id"] == prof["_p_person_id"], "inner").drop("_p_person_id")
     sc = start_cycles(first_cycles)
