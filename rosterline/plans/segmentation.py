@@ -196,7 +196,8 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
                      engine: str | None = None, rule_id: int | None = None, collapse: bool = True,
                      n: int | None = None, run_log: str | None = None,
                      project: str = "segmentation-engine", truncate_index: bool = True,
-                     tenant_scoped: bool = False, methods=None) -> DataFrame:
+                     tenant_scoped: bool = False, methods=None,
+                     registry: dict | None = None) -> DataFrame:
     """Run one segmentation job and return exactly the events it appended.
 
     ``rule_id`` runs a single rule regardless of category and schedule.
@@ -210,6 +211,8 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     across tenants sharing a unit code.  ``methods`` limits the rule methods
     the run accepts (e.g. only the performance-index method); a selected rule
     with any other method fails the run before anything is written.
+    ``registry`` replaces the built-in rule methods (name -> ``RuleMethod``),
+    which is how a team adds its own rules.
     """
     staging_root = checkpoint_root(spark)
     ts = to_utc(run_ts)
@@ -220,7 +223,7 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     linked = calendar.unit_parent_link(source.load(spark, "commercial_structure")).cache()
     base = None
     try:
-        reg = R.registry(truncate_index)
+        reg = registry if registry is not None else R.registry(truncate_index)
         if methods is not None:
             reg = R.restrict(reg, methods)
         checked = R.check_rules(rules, reg)

@@ -10,7 +10,9 @@ import os
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterline.functions import rules as R
 from rosterline.operators import calendar, membership
 from rosterline.plans import queries as Q
 from rosterline.plans import segmentation as S
@@ -291,3 +293,19 @@ def test_period_zero_or_negative_means_no_period_filter(spark):
         ids[period] = {r.subsegmentation_id for r in rules.collect()}
     assert ids[0] == ids[-1]
     assert ids[1] | ids[3] <= ids[0] and ids[1].isdisjoint(ids[3])
+
+
+def test_a_team_can_register_its_own_rule_method(spark, scratch_dir):
+    # A made-up rule: members are the people whose index code 1 is at least the target.
+    at_least = R.RuleMethod("validateIndexAtLeast", R.INDEX, True,
+                            lambda: F.coalesce(F.col("consultant_index.index_value") >= F.col("index_value"),
+                                               F.lit(False)))
+    registry = {**R.REGISTRY, at_least.name: at_least}
+    index = [(4, 1, 1, 21, 202609, 1, 5.0)]
+    src = write_tables(spark, scratch_dir, consultant_index=index, **_roster_world(),
+                       **_catalog(functions=("validateIndexAtLeast",), target=3.0))
+    store = S.MembershipStore((), os.path.join(scratch_dir, "appended"))
+    with pytest.raises(ValueError, match="unknown rule method validateIndexAtLeast"):
+        S.run_segmentation(spark, src, store, as_of=AS_OF)
+    events = S.run_segmentation(spark, src, store, as_of=AS_OF, registry=registry)
+    assert [(r.person_id, r.status) for r in events.collect()] == [("p-a", True)]
