@@ -41,6 +41,7 @@ def test_order_features_match_the_order_lists(spark):
     got = [(r.person_id, r.subsegmentation_uid, r.operational_cycle, r.first_order_cycle,
             r.last_order_cycle, r.orders_in_window, r.cycles_with_orders, r.window_cycles,
             r.window_floor) for r in feats]
+    assert expected and any(e[5] > 0 for e in expected)
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
@@ -59,4 +60,5 @@ def test_title_features_match_the_title_lists(spark):
         expected.append((r.person_id, r.subsegmentation_uid, r.operational_cycle, len(unpaid), len(overdue)))
     got = [(r.person_id, r.subsegmentation_uid, r.operational_cycle, r.open_titles, r.overdue_titles)
            for r in feats]
+    assert expected and any(e[4] > 0 for e in expected)
     assert sorted(got, key=repr) == sorted(expected, key=repr)
