@@ -309,3 +309,18 @@ def test_a_team_can_register_its_own_rule_method(spark, scratch_dir):
         S.run_segmentation(spark, src, store, as_of=AS_OF)
     events = S.run_segmentation(spark, src, store, as_of=AS_OF, registry=registry)
     assert [(r.person_id, r.status) for r in events.collect()] == [("p-a", True)]
+
+
+def test_unit_moves_between_two_instants(spark, scratch_dir):
+    before, after = ts(2026, 4, 12, 12), AS_OF
+    structure = [
+        unit(1, 202606, ts(2026, 4, 1), ts(2026, 6, 1)), top(900, 202606),   # open at both instants
+        unit(2, 202605, ts(2026, 4, 1), ts(2026, 4, 30)), top(900, 202605),  # open only before
+    ]
+    relations = [rel("b-x", 1, 3, ts(2026, 1, 1), person_code=31),
+                 rel("b-x", 2, 3, ts(2026, 1, 1), person_code=31),   # tied newest version in unit 2
+                 rel("b-y", 1, 3, ts(2026, 1, 1), person_code=32)]
+    src = write_tables(spark, scratch_dir, commercial_structure=structure, business_relation=relations,
+                       brm_person=[("b-x", "p-x"), ("b-y", "p-y")])
+    moves = Q.roster_unit_moves(spark, "", before=before, after=after, source=src).collect()
+    assert [(r.person_id, list(r.units_before), list(r.units_after)) for r in moves] == [("p-x", [1, 2], [1])]
