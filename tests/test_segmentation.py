@@ -176,7 +176,8 @@ def test_state_backed_store_gives_the_same_events(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("category", ["BIRTHDAY", "FIRSTORDER", "ORDERS", "REGISTERED", "RESELLER",
-                                      "TITLE", "STARTERKIT", "BASEAPPLICATION", "MANUAL"])
+                                      "TITLE", "STARTERKIT", "BASEAPPLICATION", "MANUAL", "ADJUSTS",
+                                      "BEGINNINGS", "BEGINNINGSCOMPLETE", "CYCLES", "INACTIVES"])
 def test_every_engine_reruns_to_nothing(spark, scratch_dir, category):
     folder = data_dir("sf0.01")
     src = TableSource(folder)
