@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rosterline.functions.clock import to_utc
-from rosterline.sources import schemas
+from rosterline.sources import schemas, sinks
 
 DEFAULT_ORC_SQL = (
     "select company_id, country_code, order_cycle, count(*) as order_count "
@@ -63,13 +63,10 @@ def _now() -> datetime:
     return to_utc(None)
 
 
-def _append(spark: SparkSession, row: dict, schema, log: str | None) -> DataFrame:
+def _append(spark: SparkSession, row: dict, schema, log) -> DataFrame:
     df = spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
     if log:
-        if "/" in log:
-            df.write.mode("append").parquet(log)
-        else:
-            df.write.mode("append").saveAsTable(log)
+        sinks.write(df, log, "append")
     return df
 
 
@@ -79,7 +76,8 @@ def sql_to_orc_load(spark: SparkSession, sql: str, destination: str, location: s
     """Run ``sql`` once and replace table ``destination`` stored as ORC at ``location``.
 
     The destination afterwards holds exactly the query's rows and schema.
-    Returns the audit row, also appended to ``log`` (a path or table name).
+    Returns the audit row, also appended to ``log`` (a path, a table name or a
+    :class:`~rosterline.sources.tables.TableSpec`).
     """
     started = _now()
     status, error = "OK", None

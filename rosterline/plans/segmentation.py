@@ -32,7 +32,7 @@ from rosterline.functions.clock import DEFAULT_AS_OF, to_utc
 from rosterline.functions import countries as C
 from rosterline.operators import bundles, calendar, catalog, features, membership, roster
 from rosterline.plans import queries as Q
-from rosterline.sources import schemas
+from rosterline.sources import schemas, sinks
 from rosterline.sources.tables import TableSource, conform_columns
 from rosterline.streaming import membership_state
 
@@ -194,7 +194,7 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
                      country: int = Q.DEFAULT_COUNTRY, category: str | None = Q.DEFAULT_CATEGORY,
                      multiple: bool = False, period: int = 0, as_of=DEFAULT_AS_OF, run_ts=None,
                      engine: str | None = None, rule_id: int | None = None, collapse: bool = True,
-                     n: int | None = None, run_log: str | None = None,
+                     n: int | None = None, run_log=None,
                      project: str = "segmentation-engine", truncate_index: bool = True,
                      tenant_scoped: bool = False, methods=None,
                      registry: dict | None = None) -> DataFrame:
@@ -212,7 +212,8 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     the run accepts (e.g. only the performance-index method); a selected rule
     with any other method fails the run before anything is written.
     ``registry`` replaces the built-in rule methods (name -> ``RuleMethod``),
-    which is how a team adds its own rules.
+    which is how a team adds its own rules.  ``run_log`` is a path, a table
+    name or a ``TableSpec`` the run record is appended to.
     """
     staging_root = checkpoint_root(spark)
     ts = to_utc(run_ts)
@@ -244,6 +245,5 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     staged = spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(staged_path)
     store.append(staged)
     if run_log:
-        log_row = Q.engine_run_log(spark, "", category or "", project, ts, source)
-        log_row.write.mode("append").parquet(run_log)
+        sinks.write(Q.engine_run_log(spark, "", category or "", project, ts, source), run_log, "append")
     return staged

@@ -1,4 +1,4 @@
-"""Streaming order ingest and table sources in other formats."""
+"""Streaming order ingest, and table sources and sinks in other formats."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from rosterline.sources import schemas
+from rosterline.sources import schemas, sinks
 from rosterline.sources.tables import TableSource, TableSpec, read_table
 from rosterline.streaming import order_ingest
 
@@ -60,3 +60,15 @@ def test_table_source_reads_other_formats(spark, scratch_dir):
     spark.read.parquet(os.path.join(scratch_dir, "narrow")).createOrReplaceTempView("narrow_view")
     row = loaded.load(spark, "brm_person").first()
     assert (row.brm_person_uid, row.person_uid) == ("7", None)
+
+
+def test_sinks_write_to_paths_tables_and_formats(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    sinks.write(df, os.path.join(scratch_dir, "p"))
+    sinks.write(df, os.path.join(scratch_dir, "p"))
+    assert spark.read.parquet(os.path.join(scratch_dir, "p")).count() == 4
+    sinks.write(df, TableSpec("json", os.path.join(scratch_dir, "j")), "overwrite")
+    assert spark.read.json(os.path.join(scratch_dir, "j")).count() == 2
+    name = "sink_check_" + os.path.basename(scratch_dir).replace("-", "_")
+    sinks.write(df, TableSpec("table", name, {}), "overwrite")
+    assert spark.table(name).count() == 2
