@@ -54,16 +54,19 @@ def _loader(spark: SparkSession, folder: str, source: TableSource | None):
 
 
 def open_units(spark, folder, country=DEFAULT_COUNTRY, level=None, as_of=DEFAULT_AS_OF, source=None):
+    """Units of a country and level whose cycle is open at ``as_of``, with the parent's name."""
     lvl = C.roster_level(country) if level is None else level
     return calendar.open_units(_t(spark, folder, "commercial_structure", source), country, lvl, as_of)
 
 
 def unit_parent_link(spark, folder, source=None):
+    """Every distinct unit-cycle joined to its parent row of the same cycle."""
     return calendar.unit_parent_link(_t(spark, folder, "commercial_structure", source))
 
 
 def recent_unit_cycles(spark, folder, country=DEFAULT_COUNTRY, level=None, n=DEFAULT_LAST_CYCLES,
                        as_of=DEFAULT_AS_OF, tenant_scoped=False, source=None):
+    """Latest ``n`` started cycles per unit, ranked per unit code across tenants by default."""
     lvl = C.roster_level(country) if level is None else level
     return calendar.recent_unit_cycles(_t(spark, folder, "commercial_structure", source), country,
                                        lvl, n, as_of, tenant_scoped)
@@ -71,10 +74,12 @@ def recent_unit_cycles(spark, folder, country=DEFAULT_COUNTRY, level=None, n=DEF
 
 def recent_unit_cycles_by_tenant(spark, folder, country=DEFAULT_COUNTRY, level=None,
                                  n=DEFAULT_LAST_CYCLES, as_of=DEFAULT_AS_OF, source=None):
+    """Latest ``n`` started cycles of each tenant's own unit."""
     return recent_unit_cycles(spark, folder, country, level, n, as_of, True, source)
 
 
 def unit_ancestry(spark, folder, source=None):
+    """Every unit-cycle with each ancestor reached through same-cycle parent links."""
     return calendar.unit_ancestry(_t(spark, folder, "commercial_structure", source))
 
 
@@ -82,10 +87,12 @@ def unit_ancestry(spark, folder, source=None):
 
 
 def latest_relations(spark, folder, country=DEFAULT_COUNTRY, source=None):
+    """Newest eligible consultant relation version per tenant and person (ties kept)."""
     return roster.latest_relations(_t(spark, folder, "business_relation", source), country)
 
 
 def current_roster(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None):
+    """People whose newest eligible relation is in a unit with a cycle open at ``as_of``."""
     t = _loader(spark, folder, source)
     return roster.current_roster(t("business_relation"), t("brm_person"), t("commercial_structure"),
                                  country, as_of)
@@ -93,30 +100,36 @@ def current_roster(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
 
 def relations_of_unit_members(spark, folder, structure_code, country=DEFAULT_COUNTRY, company=1,
                               business_model=1, structure_level=3, source=None):
+    """All consultant versions of the people ever assigned to one unit of a tenant."""
     return roster.relations_of_unit_members(_t(spark, folder, "business_relation", source), country,
                                             company, business_model, structure_level, structure_code)
 
 
 def first_cycle_by_person(spark, folder, country=DEFAULT_COUNTRY, source=None):
+    """First active cycle per person code, excluding anyone ever terminated."""
     return roster.first_cycle_by_person(_t(spark, folder, "business_relation", source), country)
 
 
 def roster_size_by_unit(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None):
+    """Distinct roster people per open unit and cycle."""
     return roster.roster_size_by_unit(current_roster(spark, folder, country, as_of, source))
 
 
 def roster_rollup_by_ancestor(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None):
+    """Distinct roster people in or below every unit, per cycle."""
     r = current_roster(spark, folder, country, as_of, source)
     return roster.roster_rollup_by_ancestor(r, unit_ancestry(spark, folder, source))
 
 
 def roster_unit_moves(spark, folder, country=DEFAULT_COUNTRY, before="2026-04-12 12:00:00",
                       after=DEFAULT_AS_OF, source=None):
+    """People whose roster units differ between the ``before`` and ``after`` instants."""
     return roster.roster_unit_moves(current_roster(spark, folder, country, before, source),
                                     current_roster(spark, folder, country, after, source))
 
 
 def relations_without_person_mapping(spark, folder, source=None):
+    """Relation ids with no person mapping, with their number of versions."""
     return roster.relations_without_person_mapping(_t(spark, folder, "business_relation", source),
                                                    _t(spark, folder, "brm_person", source))
 
@@ -125,17 +138,20 @@ def relations_without_person_mapping(spark, folder, source=None):
 
 
 def category_by_name(spark, folder, name=DEFAULT_CATEGORY, source=None):
+    """Rule categories whose name equals ``name`` exactly."""
     return catalog.category_by_name(_t(spark, folder, "segmentation_category", source), name)
 
 
 def rules_by_category(spark, folder, country=DEFAULT_COUNTRY, category=DEFAULT_CATEGORY,
                       multiple=False, period=0, source=None):
+    """Scheduled type-1 rules of a country and category."""
     t = _loader(spark, folder, source)
     return catalog.rules_by_category(t("segmentation"), t("subsegmentation"),
                                      t("segmentation_category"), country, category, multiple, period)
 
 
 def rule_by_id(spark, folder, subsegmentation_id, country=DEFAULT_COUNTRY, source=None):
+    """One type-1 rule of a country by id, whatever its category and schedule."""
     return catalog.rule_by_id(_t(spark, folder, "segmentation", source),
                               _t(spark, folder, "subsegmentation", source), country,
                               subsegmentation_id)
@@ -144,6 +160,7 @@ def rule_by_id(spark, folder, subsegmentation_id, country=DEFAULT_COUNTRY, sourc
 def candidates(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                category=DEFAULT_CATEGORY, multiple=False, period=0, rules=None, source=None,
                countries=None, rule_count=None):
+    """Roster people paired with every selected rule of their tenant, with the country code."""
     r = rules if rules is not None else rules_by_category(spark, folder, country, category,
                                                           multiple, period, source)
     return catalog.candidates(current_roster(spark, folder, country, as_of, source), r, countries,
@@ -154,6 +171,7 @@ def candidates(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
 
 
 def current_membership(spark, folder, source=None, history=None):
+    """Newest stored membership row per company, country, person and rule."""
     h = history if history is not None else _t(spark, folder, "person_subsegmentation", source)
     return membership.current_membership(h)
 
@@ -161,6 +179,7 @@ def current_membership(spark, folder, source=None, history=None):
 def base_with_state(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                     category=DEFAULT_CATEGORY, multiple=False, period=0, rules=None, source=None,
                     history=None, rule_count=None):
+    """Distinct candidates with their stored membership state attached."""
     cand = candidates(spark, folder, country, as_of, category, multiple, period, rules, source,
                       rule_count=rule_count)
     return membership.base_with_state(cand, current_membership(spark, folder, source, history))
@@ -192,26 +211,32 @@ def roster_without_profile(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT
 
 
 def segment_members_current(spark, folder, source=None):
+    """People whose newest stored state for a rule is membership."""
     return membership.segment_members_current(current_membership(spark, folder, source))
 
 
 def segment_size_by_rule(spark, folder, source=None):
+    """Current members per rule, country and company."""
     return membership.segment_size_by_rule(segment_members_current(spark, folder, source))
 
 
 def membership_flow_by_day(spark, folder, source=None):
+    """Entries and exits recorded per rule and UTC day."""
     return membership.membership_flow_by_day(_t(spark, folder, "person_subsegmentation", source))
 
 
 def membership_spells(spark, folder, source=None):
+    """Entry-to-exit membership spells per person and rule."""
     return membership.membership_spells(_t(spark, folder, "person_subsegmentation", source))
 
 
 def redundant_history_events(spark, folder, source=None):
+    """History events that change nothing, with the previous row's id."""
     return membership.redundant_history_events(_t(spark, folder, "person_subsegmentation", source))
 
 
 def segment_reach_approx(spark, folder, source=None):
+    """Approximate distinct people who ever entered each rule's segment."""
     return membership.segment_reach_approx(_t(spark, folder, "person_subsegmentation", source))
 
 
@@ -221,6 +246,7 @@ def segment_reach_approx(spark, folder, source=None):
 def index_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                  category=DEFAULT_CATEGORY, multiple=False, period=0, rules=None, source=None,
                  history=None, rule_count=None):
+    """Candidates with this cycle's index row of their rule's index code."""
     base = base_with_state(spark, folder, country, as_of, category, multiple, period, rules, source,
                            history, rule_count)
     cycles = calendar.open_cycles(_t(spark, folder, "commercial_structure", source), country,
@@ -231,6 +257,7 @@ def index_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
 def index_history_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                          category=DEFAULT_CATEGORY, multiple=False, period=0, n=DEFAULT_LAST_CYCLES,
                          source=None):
+    """Candidates with profile, whole index history, first cycle and recent unit cycles."""
     t = _loader(spark, folder, source)
     base = base_with_state(spark, folder, country, as_of, category, multiple, period, None, source)
     return bundles.index_history_bundle(
@@ -243,6 +270,7 @@ def index_history_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_A
 def order_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                  category=DEFAULT_CATEGORY, multiple=False, period=0, n=DEFAULT_LAST_CYCLES,
                  source=None):
+    """Candidates with profile, all orders, first cycle and recent unit cycles."""
     t = _loader(spark, folder, source)
     base = base_with_state(spark, folder, country, as_of, category, multiple, period, None, source)
     return bundles.order_bundle(
@@ -254,6 +282,7 @@ def order_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
 
 def title_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                  category=DEFAULT_CATEGORY, multiple=False, period=0, source=None):
+    """Candidates with the receivables of their person's candidate orders."""
     base = base_with_state(spark, folder, country, as_of, category, multiple, period, None, source)
     return bundles.title_bundle(base, _t(spark, folder, "sales_consultant_order", source),
                                 _t(spark, folder, "debit_titles", source))
@@ -261,18 +290,21 @@ def title_bundle(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
 
 def candidate_orders(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                      category=DEFAULT_CATEGORY, multiple=False, period=0, source=None):
+    """Distinct orders of the candidates' people, each once."""
     base = base_with_state(spark, folder, country, as_of, category, multiple, period, None, source)
     return bundles.candidate_orders(base, _t(spark, folder, "sales_consultant_order", source))
 
 
 def orders_with_titles(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                        category=DEFAULT_CATEGORY, multiple=False, period=0, source=None):
+    """Each candidate order with each of its receivables, or nulls when it has none."""
     co = candidate_orders(spark, folder, country, as_of, category, multiple, period, source)
     return bundles.orders_with_titles(co, _t(spark, folder, "debit_titles", source))
 
 
 def candidate_profiles(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                        category=DEFAULT_CATEGORY, multiple=False, period=0, source=None):
+    """Profile records of the candidates' people in the rule-input shape."""
     base = base_with_state(spark, folder, country, as_of, category, multiple, period, None, source)
     return bundles.candidate_profiles(base, _t(spark, folder, "person_profile", source))
 
@@ -295,6 +327,7 @@ def performance_results(bundle_df: DataFrame) -> DataFrame:
 def performance_index_results(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                               category=DEFAULT_CATEGORY, multiple=False, period=0, rules=None,
                               source=None, history=None):
+    """Each candidate's performance-index result against its stored state."""
     r = rules if rules is not None else rules_by_category(spark, folder, country, category,
                                                           multiple, period, source)
     checked = R.check_rules(r, R.restrict(R.REGISTRY, [PERFORMANCE_INDEX_METHOD]))
@@ -306,6 +339,7 @@ def performance_index_results(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFA
 def membership_changes(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                        category=DEFAULT_CATEGORY, multiple=False, period=0, run_ts=None,
                        engine=DEFAULT_ENGINE, source=None):
+    """Entry and exit events, one per evaluated row that differs from the stored state."""
     res = performance_index_results(spark, folder, country, as_of, category, multiple, period,
                                     None, source)
     return membership.changes(res, run_ts, engine, collapse=False)
@@ -314,6 +348,7 @@ def membership_changes(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_
 def membership_changes_deduped(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                                category=DEFAULT_CATEGORY, multiple=False, period=0, run_ts=None,
                                engine=DEFAULT_ENGINE, source=None):
+    """At most one entry or exit event per person and rule."""
     res = performance_index_results(spark, folder, country, as_of, category, multiple, period,
                                     None, source)
     return membership.changes(res, run_ts, engine, collapse=True)
@@ -360,27 +395,33 @@ def next_cycle_order_propensity(spark, folder, country=DEFAULT_COUNTRY, as_of=DE
 
 
 def orders_per_person_cycle(spark, folder, source=None):
+    """Distinct orders and first and last order dates per person and order cycle."""
     return measures.orders_per_person_cycle(_t(spark, folder, "sales_consultant_order", source))
 
 
 def open_titles_per_person(spark, folder, as_of=DEFAULT_AS_OF, source=None):
+    """Unpaid and overdue receivables per person key at ``as_of``."""
     return measures.open_titles_per_person(_t(spark, folder, "debit_titles", source), as_of)
 
 
 def orphan_debit_titles(spark, folder, source=None):
+    """Receivables whose order does not exist."""
     return measures.orphan_debit_titles(_t(spark, folder, "debit_titles", source),
                                         _t(spark, folder, "sales_consultant_order", source))
 
 
 def index_corrections(spark, folder, source=None):
+    """Index keys delivered with conflicting values."""
     return measures.index_corrections(_t(spark, folder, "consultant_index", source))
 
 
 def index_value_quantiles_approx(spark, folder, source=None):
+    """Approximate median and 90th percentile of each index per country and cycle."""
     return measures.index_value_quantiles_approx(_t(spark, folder, "consultant_index", source))
 
 
 def buyers_per_cycle_approx(spark, folder, source=None):
+    """Approximate distinct buyers per company, country code and order cycle."""
     return measures.buyers_per_cycle_approx(_t(spark, folder, "sales_consultant_order", source))
 
 
