@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm import decontamination, mixing, near_duplicates, quality, sharding
+from rosterline.llm import decontamination, extraction, mixing, near_duplicates, private_data, quality, sharding, toxicity, url_filter
 
 #: Sources and languages are drawn towards equal shares, topics kept as they are.
 MIX_TARGETS = {"source": 0.5, "lang": 0.7, "topic": 1.0}
 SHARDS = 40
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +38,33 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
 
 
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and digest of what stands plainly, and all spans with the disguised ones."""
+    found = private_data.find_private_data(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(private_data.span_list("plain"), 256).alias("base_sha256"),
+                        private_data.span_list(F.concat("plain", "disguised")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep the address of every page, and the rule that says so."""
+    urls = _table(spark, folder, "pages").select("page_id", "url")
+    model = url_filter.fit_url_model(url_filter.label_by_words(urls))
+    return url_filter.judge_urls(urls, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extraction.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Places in documents where a benchmark item occurs, perhaps slightly edited."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
