@@ -27,6 +27,13 @@ def _towards_smallest(edges: DataFrame, every_neighbour: bool) -> DataFrame:
     return tied.where("a <> b").distinct()
 
 
+def _all_at_root(edges: DataFrame) -> bool:
+    """Whether every node has one tie, to a node that has none itself."""
+    ties = edges.groupBy("a").agg(F.count("*").alias("ties"))
+    tied_root = edges.select(F.col("b").alias("a")).distinct().join(ties, "a", "left_semi").select(F.lit(2).alias("ties"))
+    return ties.select("ties").where("ties > 1").unionByName(tied_root).isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every node that has a link.
 
@@ -38,12 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct())
-    seen = None
-    while True:
+    while not _all_at_root(edges):
         edges = stored(_towards_smallest(_towards_smallest(edges, True), False))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
     nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

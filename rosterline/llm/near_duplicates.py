@@ -31,9 +31,10 @@ from rosterline.llm.textscan import chunks, mix, shingle_sets
 #: Minwise tokens per document, and the independent trees grown from them.
 TOKENS = 64
 TREES = 14
-#: Nodes up to this size are compared exhaustively; larger ones branch on so many tokens.
-SMALL_NODE = 32
-BRANCHES = 3
+#: Nodes up to this size are compared exhaustively; each level down allows three times as many, up to the
+#: second number.  Larger nodes branch on so many tokens.
+SMALL_NODE, SMALL_NODE_BELOW = 32, 288
+BRANCHES = 2
 #: Equal 4-bit token digests (of 64) that make a pair a candidate.  A pair at similarity 0.75
 #: agrees on 49 on average and on fewer than 33 about once in 100,000 pairs.
 MIN_AGREEING = 33
@@ -92,38 +93,48 @@ def _central(node: pd.DataFrame) -> pd.DataFrame:
               >> (np.arange(16, dtype=np.uint64) * np.uint64(4))) & np.uint64(15)
     digits = digits.reshape(len(node), TOKENS)
     best = int((digits[:, None] == digits[None]).sum(axis=(1, 2)).argmax())
-    return node.iloc[[best]].rename(columns={"doc_id": "pivot", **{s: f"p{s}" for s in _SKETCH}})
+    return node.iloc[[best]].rename(columns={"doc_id": "pivot", "n_shingles": "of_pivot", **{s: f"p{s}" for s in _SKETCH}})
 
 
-def _grow_trees(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a, b) of small nodes, and stars (pivot, doc_id) of large ones."""
+def _similar_size(one: str, other: str, percent: int) -> Column:
+    """Sets of too different sizes cannot reach the similarity."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+
+def _grow_trees(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b), and the groups (pivot, doc_id) found around central documents of large nodes."""
+    own = ["doc_id", "n_shingles", *_SKETCH]
     tokens = members.select("doc_id", "tokens")
-    nodes = members.select("doc_id", *_SKETCH, F.explode(F.transform(
+    nodes = members.select(*own, F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda tree: F.xxhash64(tree, F.element_at("tokens", tree + 1)))).alias("node"))
-    pairs, stars = [], []
+    pairs, stars, small_node = [], [], SMALL_NODE
     while True:
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         nodes = stored(nodes.join(sizes, "node"))
-        small, large = nodes.where(F.col("size") <= SMALL_NODE), nodes.where(F.col("size") > SMALL_NODE).drop("size")
+        small, large = nodes.where(F.col("size") <= small_node), nodes.where(F.col("size") > small_node).drop("size")
         left, right = small.alias("l"), small.alias("r")
-        close = _agreeing(lambda s: F.col(f"l.{s}"), lambda s: F.col(f"r.{s}")) >= MIN_AGREEING
-        pairs.append(stored(left.join(right, (F.col("l.node") == F.col("r.node")) & (F.col("l.doc_id") < F.col("r.doc_id")) & close)
-                            .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()))
+        near = (_agreeing(lambda s: F.col(f"l.{s}"), lambda s: F.col(f"r.{s}")) >= MIN_AGREEING) & _similar_size("l.n_shingles", "r.n_shingles", percent)
+        pairs.append(left.join(right, (F.col("l.node") == F.col("r.node")) & (F.col("l.doc_id") < F.col("r.doc_id")) & near)
+                     .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")))
         if large.isEmpty():
             break
         order = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "doc_id"), "doc_id"))
-        pivots = (large.withColumn("place", order).where(F.col("place") <= PIVOT_CHOICE).drop("place")
-                  .groupBy("node").applyInPandas(_central, "node long, pivot long, " + ", ".join(f"p{s} long" for s in _SKETCH)))
+        pivots = (large.withColumn("place", order).where(F.col("place") <= PIVOT_CHOICE).drop("place").groupBy("node")
+                  .applyInPandas(_central, "node long, pivot long, of_pivot long, " + ", ".join(f"p{s} long" for s in _SKETCH)))
         seen = stored(large.join(pivots, "node").withColumn(
             "close", _agreeing(F.col, lambda s: F.col(f"p{s}")) >= MIN_AGREEING))
-        stars.append(seen.where("close and pivot <> doc_id").select("pivot", "doc_id"))
-        nodes = (seen.where("not close").select("node", "doc_id", *_SKETCH).join(tokens, "doc_id")
-                 .select("doc_id", *_SKETCH, F.explode(F.transform(
-                     F.sequence(F.lit(1), F.lit(BRANCHES)),
-                     lambda branch: _child(F.col("node"), branch))).alias("node")))
-    empty = pairs[0].limit(0).select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"))
-    return reduce(DataFrame.unionByName, pairs), stored(reduce(DataFrame.unionByName, stars, empty).distinct())
+        stars.append(seen.where("close and pivot <> doc_id").select("pivot", "doc_id", _similar_size("n_shingles", "of_pivot", percent).alias("possible")))
+        rest = seen.where("not close").select("node", *own)
+        if small_node == SMALL_NODE:
+            tokens = stored(tokens.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"))
+        nodes = (rest.join(tokens, "doc_id").select(*own, F.explode(F.transform(
+            F.sequence(F.lit(1), F.lit(BRANCHES)), lambda branch: _child(F.col("node"), branch))).alias("node")))
+        small_node = min(3 * small_node, SMALL_NODE_BELOW)
+    none = members.limit(0).select(F.col("doc_id").alias("pivot"), "doc_id", F.lit(True).alias("possible"))
+    groups = stored(reduce(DataFrame.unionByName, stars, none).distinct())
+    pairs.append(groups.where("possible").select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")))
+    return stored(reduce(DataFrame.unionByName, pairs).distinct()), groups.select("pivot", "doc_id")
 
 
 def _child(node: Column, branch: Column) -> Column:
@@ -237,8 +248,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75)
                       .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
     distinct = summary.join(of_class.where("doc_id = first and n_shingles > 0").select("doc_id"), "doc_id", "left_semi")
 
-    pairs, stars = _grow_trees(distinct)
-    pairs = stored(pairs.unionByName(stars.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b"))).distinct())
+    pairs, stars = _grow_trees(distinct, percent)
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     sets = stored(_sets_of(docs, wanted, shingle))
     links = stored(pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
