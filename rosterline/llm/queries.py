@@ -41,7 +41,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts and digest of what stands plainly, and all spans with the disguised ones."""
     found = private_data.find_private_data(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    kinds = F.transform("plain", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in private_data.KINDS]
+    counts = [(F.size("plain") - rest).cast("long").alias(f"n_{kind}") for kind, rest in zip(private_data.KINDS, counts, strict=True)]
     return found.select("doc_id", *counts, F.sha2(private_data.span_list("plain"), 256).alias("base_sha256"),
                         private_data.span_list(F.concat("plain", "disguised")).alias("spans"))
 
