@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.llm.samples import labelled_sample
 from rosterline.llm.textscan import ByteHashes, TextChunk, chunks, mix, windows
 
 #: What the labeller sees of a line: a constant, symbols per word, share of capitals, equal to an
@@ -192,13 +193,9 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, rounds: int = 80) -> Line
     chosen by a hash of their id.  Every line takes the mark of its text.  Without
     texts of both classes the result is PRIOR.
     """
-    marked = (docs.select("doc_id", "text").where(F.length("text") <= FIT_CHARS)
-              .join(labels.where("quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = marked.where("good").orderBy(*order).limit(FIT_TEXTS).unionByName(
-        marked.where("not good").orderBy(*order).limit(FIT_TEXTS))
+    chosen = labelled_sample(docs, labels.select("doc_id", F.col("quality").alias("label")), {1: FIT_TEXTS, 0: FIT_TEXTS}, FIT_CHARS)
     rows = [(r.good, np.frombuffer(r.lines).reshape(-1, len(FEATURES)))
-            for r in chosen.select("good", "text").mapInArrow(_line_features, "good boolean, lines binary").collect() if r.lines]
+            for r in chosen.select((F.col("label") == 1).alias("good"), "text").mapInArrow(_line_features, "good boolean, lines binary").collect() if r.lines]
     if len({good for good, _ in rows}) < 2:
         return PRIOR
     return _fit(rows, rounds)

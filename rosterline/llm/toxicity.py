@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.llm.samples import labelled_sample
 from rosterline.llm.textscan import ByteHashes, TextChunk, chunks
 
 #: Texts read for fitting, by label (1, 0 and none), and the longest of them in characters.
@@ -129,13 +130,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     docs needs doc_id and text, labels doc_id and toxic (1, 0 or null).  Without
     labelled texts of both kinds, no pattern counts and every text scores near 0.
     """
-    docs = docs.select("doc_id", "text").where((F.length("text") <= FIT_CHARS) & ~held_out(F.col("doc_id")))
-    marked = docs.join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id", "left")
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    frames = [marked.where(F.col("toxic").eqNullSafe(F.lit(value))).select("toxic", "text", "doc_id").orderBy(*order).limit(count)
-              for value, count in FIT_TEXTS.items()]
-    chosen = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    sample = chosen.select("toxic", "text").mapInArrow(_collect_patterns, "toxic long, patterns binary").collect()
+    docs = docs.where(~held_out(F.col("doc_id")))
+    chosen = labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), FIT_TEXTS, FIT_CHARS)
+    sample = chosen.select(F.col("label").alias("toxic"), "text").mapInArrow(_collect_patterns, "toxic long, patterns binary").collect()
     truth = np.array([np.nan if r.toxic is None else r.toxic for r in sample], dtype=float)
     none = ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), -4.0)
     if not (truth == 1).any() or not (truth == 0).any():
