@@ -28,7 +28,7 @@ FIT_CHARS = 20_000
 #: Texts with a smaller share of content are dropped.
 MIN_CONTENT = 0.5
 #: A line counts as boilerplate only where that is so many times likelier than content.
-BOILERPLATE_ODDS = 5.0
+BOILERPLATE_ODDS = 1.5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
