@@ -80,8 +80,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document; shards are nearly equal in bytes."""
-    placed = sharding.assign_shards(_table(spark, folder, "documents").select("doc_id", "text", "lang"), SHARDS)
     text = F.coalesce("text", F.lit(""))
-    return placed.select("doc_id", (F.octet_length(text) + sharding.ROW_BYTES).cast("long").alias("size"),
-                         F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "text", "lang", (F.octet_length(text) + sharding.ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, SHARDS, columns=["doc_id", "size", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

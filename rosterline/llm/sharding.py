@@ -110,12 +110,14 @@ def _width(rows: DataFrame) -> int:
     return rows.schema["positions"].metadata["width"]
 
 
-def assign_shards(docs: DataFrame, shards: int, dimensions: Mapping[str, Column] | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, dimensions: Mapping[str, Column] | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
     """Add shard (0 to shards - 1) and slot (gapless from 0 in each shard) to every row of docs.
 
     Shards hold nearly equal numbers of bytes, counting the UTF-8 text (null: none)
     and ROW_BYTES for each row.  docs needs doc_id and text; all its columns are
-    returned, except that earlier columns named shard and slot are replaced.
+    returned, or those named in columns, except that earlier columns named shard and
+    slot are replaced.
     dimensions names numeric columns to cut along; by default the language and the
     logarithm of the size.  Null values lie at the low end.  Repeated rows are
     placed each.  With fewer rows than shards some shards stay empty; an empty
@@ -136,7 +138,7 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: Mapping[str, Column]
         rows = _descend(rows, levels[-1])
         nodes = [x for n in nodes for x in (_Node(n.first, n.shards // 2), _Node(n.first + n.shards // 2, n.shards - n.shards // 2))]
 
-    placed = docs.select(F.struct("*").alias("row"), "doc_id", positions, F.lit(0).alias("node"))
+    placed = docs.select(F.struct(*(columns or ["*"])).alias("row"), "doc_id", positions, F.lit(0).alias("node"))
     for cuts in levels:
         placed = _descend(placed, cuts)
     part = F.pmod(F.xxhash64("doc_id", "positions"), F.lit(SLOT_PARTS)).cast("int")
