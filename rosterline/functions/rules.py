@@ -83,19 +83,19 @@ def _birthday_in_cycle() -> Column:
     return F.coalesce(inside, F.lit(False))
 
 
-def _window_floor() -> Column:
-    return F.array_min(F.transform(F.col("cycles"), lambda c: c["last_cycles"]))
+def _in_unit_cycles(cycle: Column) -> Column:
+    recent = F.transform(F.col("cycles"), lambda c: c["last_cycles"])
+    return F.coalesce(cycle.between(F.array_min(recent), F.array_max(recent)), F.lit(False))
 
 
 def _registration() -> Column:
     # First active cycle lies within the unit's recent cycles.
-    first = F.col("start_cycle.first_cycle")
-    return F.coalesce(first >= _window_floor(), F.lit(False))
+    return _in_unit_cycles(F.col("start_cycle.first_cycle"))
 
 
 def _first_order() -> Column:
     # The person's earliest order falls within the unit's recent cycles.
-    return F.coalesce(F.col("first_order_cycle") >= F.col("window_floor"), F.lit(False))
+    return F.coalesce(F.col("first_order_cycle").between(F.col("window_floor"), F.col("window_ceiling")), F.lit(False))
 
 
 def _order_count() -> Column:
@@ -115,7 +115,7 @@ def _starter_kit() -> Column:
     # Started within the recent cycles and has ordered since starting.
     started = F.col("start_cycle.first_cycle")
     return F.coalesce(
-        (started >= F.col("window_floor")) & (F.col("last_order_cycle") >= started), F.lit(False)
+        started.between(F.col("window_floor"), F.col("window_ceiling")) & (F.col("last_order_cycle") >= started), F.lit(False)
     )
 
 

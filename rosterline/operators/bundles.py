@@ -56,9 +56,8 @@ def index_bundle(base: DataFrame, index: DataFrame, cycles: DataFrame | None = N
 
 
 def profile_struct(profiles: DataFrame) -> DataFrame:
-    """Distinct profile rows keyed by person_id with the rule-input ``person`` struct."""
-    p = profiles.distinct()
-    return p.select(
+    """Profile rows keyed by person_id with the rule-input ``person`` struct."""
+    return profiles.select(
         F.col("person_id").alias("_p_person_id"),
         F.struct(
             F.col("person_id"), F.col("country_id").alias("country"),
@@ -114,10 +113,10 @@ def attach_profile_and_cycles(b: DataFrame, profiles: DataFrame, first_cycles: D
                               recent: DataFrame) -> DataFrame:
     """Attach ``person`` (inner, one row per profile), ``start_cycle`` (left) and ``cycles`` (inner).
 
-    Profiles are narrowed to the base's people before the join; the unit
+    A person with several profile rows, equal ones included, has a row for each.  The unit
     cycle lists are a calendar-sized set, broadcast after a size check.
     """
-    prof = profile_struct(profiles.join(b.select("person_id").distinct(), "person_id", "left_semi"))
+    prof = profile_struct(profiles)
     out = b.join(prof, b["person_id"] == prof["_p_person_id"], "inner").drop("_p_person_id")
     sc = start_cycles(first_cycles)
     out = out.join(sc, out["person_code"] == sc["_s_person_code"], "left").drop("_s_person_code")

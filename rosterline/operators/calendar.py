@@ -131,13 +131,13 @@ def recent_unit_cycles(structure: DataFrame, country: int, level: int, n: int, a
     )
 
 
-def unit_ancestry(structure: DataFrame, max_depth: int = 64) -> DataFrame:
+def unit_ancestry(structure: DataFrame) -> DataFrame:
     """Every unit-cycle paired with each ancestor reached through parent links.
 
     The walk is a repeated equi-join of the frontier with the parent-link
     table, one join per hierarchy level, so the number of iterations is the
     depth of the hierarchy, not the number of units.  A cycle in the parent
-    links is reported as an error after ``max_depth`` steps.
+    links is reported as an error when a unit turns up among its own ancestors.
     """
     links = unit_parent_link(structure).select(
         "country", "company", "business_model", "operational_cycle",
@@ -175,8 +175,9 @@ def unit_ancestry(structure: DataFrame, max_depth: int = 64) -> DataFrame:
             step.unpersist()
             break
         depth += 1
-        if depth > max_depth:
-            raise ValueError(f"parent links form a cycle: depth exceeds {max_depth}")
+        own = (F.col("ancestor_level") == F.col("structure_level")) & (F.col("ancestor_code") == F.col("structure_code"))
+        if not step.where(own).isEmpty():
+            raise ValueError(f"parent links form a cycle of {depth} units")
         levels.append(step)
         frontier = step
     out = levels[0]

@@ -59,7 +59,7 @@ def order_features(base: DataFrame, profiles: DataFrame, orders: DataFrame,
     Added columns: ``first_order_cycle`` and ``last_order_cycle`` over all of
     the person's orders, ``orders_in_window`` (distinct orders placed in the
     unit's recent cycles), ``cycles_with_orders``, ``window_cycles`` and
-    ``window_floor`` (the oldest recent cycle).
+    ``window_floor`` and ``window_ceiling`` (the oldest and newest recent cycle).
     """
     out = bundles.attach_profile_and_cycles(base, profiles, first_cycles, recent)
     keys = out.select(
@@ -67,11 +67,12 @@ def order_features(base: DataFrame, profiles: DataFrame, orders: DataFrame,
         F.col("business_model").alias("business_model_id"), "person_id", *UNIT,
     ).distinct()
     person_keys = keys.select(*ORDER_KEY).distinct()
-    mine = orders.join(person_keys, ORDER_KEY, "left_semi")
+    # dealt anew by order, so that one person's many orders are counted in many tasks
+    mine = orders.join(person_keys, ORDER_KEY, "left_semi").repartition("order_uid")
     per_cycle = mine.groupBy(*ORDER_KEY, "order_cycle").agg(
         F.countDistinct("order_uid").alias("cycle_orders")
     )
-    span = mine.groupBy(*ORDER_KEY).agg(
+    span = per_cycle.groupBy(*ORDER_KEY).agg(
         F.min("order_cycle").alias("first_order_cycle"),
         F.max("order_cycle").alias("last_order_cycle"),
     )
@@ -83,7 +84,7 @@ def order_features(base: DataFrame, profiles: DataFrame, orders: DataFrame,
             F.coalesce(F.sum("cycle_orders"), F.lit(0)).alias("orders_in_window"),
             F.count("cycle_orders").alias("cycles_with_orders"),
             F.count("*").alias("window_cycles"),
-            F.min("order_cycle").alias("window_floor"),
+            F.min("order_cycle").alias("window_floor"), F.max("order_cycle").alias("window_ceiling"),
         )
     )
     feats = windowed.join(span, ORDER_KEY, "left")
@@ -101,7 +102,7 @@ def order_features(base: DataFrame, profiles: DataFrame, orders: DataFrame,
         F.coalesce(F.col("_f_orders_in_window"), F.lit(0)).alias("orders_in_window"),
         F.coalesce(F.col("_f_cycles_with_orders"), F.lit(0)).alias("cycles_with_orders"),
         F.coalesce(F.col("_f_window_cycles"), F.lit(0)).alias("window_cycles"),
-        F.col("_f_window_floor").alias("window_floor"),
+        F.col("_f_window_floor").alias("window_floor"), F.col("_f_window_ceiling").alias("window_ceiling"),
     )
 
 

@@ -39,6 +39,9 @@ _INSERT_OVERWRITE = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _BARE_QUERY = re.compile(r"^\s*(select|with|\()", re.IGNORECASE)
+_LEADING_COMMENTS = re.compile(r"^(?:\s+|--[^\n]*(?:\n|$)|/\*.*?\*/)+", re.DOTALL)
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`|--[^\n]*|/\*.*?\*/", re.DOTALL)
+_INSERT = re.compile(r"\binsert\s+(?:overwrite|into)\b", re.IGNORECASE)
 
 
 def validate_load_control(control: DataFrame) -> DataFrame:
@@ -105,7 +108,8 @@ class StoredStatement:
 
 
 def parse_stored_statement(load_sql: str, data_mart: str, table_name: str) -> StoredStatement | None:
-    """Recognise a leading ``insert overwrite`` or a bare query; ``None`` if neither."""
+    """Recognise a leading ``insert overwrite`` or a bare query; ``None`` for any other command."""
+    load_sql = _LEADING_COMMENTS.sub("", load_sql)
     m = _INSERT_OVERWRITE.match(load_sql)
     if m:
         spec = {}
@@ -114,7 +118,7 @@ def parse_stored_statement(load_sql: str, data_mart: str, table_name: str) -> St
                 key, _, value = part.partition("=")
                 spec[key.strip().strip("`")] = value.strip()
         return StoredStatement(m.group("table").replace("`", ""), spec, m.group("query"))
-    if _BARE_QUERY.match(load_sql):
+    if _BARE_QUERY.match(load_sql) and not _INSERT.search(_QUOTED.sub(" ", load_sql)):
         return StoredStatement(f"{data_mart}.{table_name}", {}, load_sql.strip().rstrip(";"))
     return None
 
@@ -127,7 +131,8 @@ def _write_destination(spark: SparkSession, df: DataFrame, stmt: StoredStatement
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}'")
     path = f"{root}/{stmt.table.replace('.', '/')}"
     for key, value in stmt.partition.items():
-        df = df.withColumn(key, F.expr(value))
+        if value:  # a partition without a value takes it from the query's column
+            df = df.withColumn(key, F.expr(value))
     exists = spark.catalog.tableExists(stmt.table)
     if not exists and stmt.partition:
         try:
@@ -140,6 +145,8 @@ def _write_destination(spark: SparkSession, df: DataFrame, stmt: StoredStatement
         if not stmt.partition:
             df.write.insertInto(stmt.table, overwrite=True)
             return
+        if set(df.inputFiles()) & set(spark.table(stmt.table).inputFiles()):
+            raise ValueError(f"{stmt.table} cannot be overwritten from itself")
         # Replace only the named partition; the session's own setting is restored afterwards.
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(key, None)
@@ -165,7 +172,8 @@ def stored_sql_load(spark: SparkSession, control: DataFrame, table_name: str, da
     Exactly one control row must carry that table name.  A leading
     ``insert overwrite [table] <name> [partition (...)]`` replaces that table
     or partition; a bare query replaces ``<data_mart>.<table_name>``.  Tables
-    are stored as ORC under ``mart_location``.
+    are stored as ORC under ``mart_location``.  Any other statement runs as it
+    stands and has no source count.
     """
     started = _now()
     status, error, sql_text = "OK", None, None
@@ -178,12 +186,15 @@ def stored_sql_load(spark: SparkSession, control: DataFrame, table_name: str, da
         sql_text = found[0].load_sql
         stmt = parse_stored_statement(sql_text, data_mart, table_name)
         if stmt is None:
-            raise ValueError(f"stored statement for {table_name!r} is neither an insert overwrite nor a query")
-        obs = Observation(f"load_{table_name}_{id(started)}")
-        src = spark.sql(stmt.query).observe(obs, F.count(F.lit(1)).alias("rows"))
-        _write_destination(spark, src, stmt, mart_location)
-        origin = int(obs.get["rows"])
-        destination = spark.table(stmt.table).count()
+            spark.sql(sql_text)
+            written = f"{data_mart}.{table_name}"
+        else:
+            obs = Observation(f"load_{table_name}_{id(started)}")
+            src = spark.sql(stmt.query).observe(obs, F.count(F.lit(1)).alias("rows"))
+            _write_destination(spark, src, stmt, mart_location)
+            origin, written = int(obs.get["rows"]), stmt.table
+        if stmt is not None or spark.catalog.tableExists(written):
+            destination = spark.table(written).count()
     except Exception as exc:
         status, error = "NOK", exc
         origin = destination = None

@@ -8,6 +8,8 @@ logical name (see :class:`rosterline.sources.tables.TableSource`); pass a
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,11 +93,12 @@ def latest_relations(spark, folder, country=DEFAULT_COUNTRY, source=None):
     return roster.latest_relations(_t(spark, folder, "business_relation", source), country)
 
 
-def current_roster(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None):
+def current_roster(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None,
+                   countries=None):
     """People whose newest eligible relation is in a unit with a cycle open at ``as_of``."""
     t = _loader(spark, folder, source)
     return roster.current_roster(t("business_relation"), t("brm_person"), t("commercial_structure"),
-                                 country, as_of)
+                                 country, as_of, countries)
 
 
 def relations_of_unit_members(spark, folder, structure_code, country=DEFAULT_COUNTRY, company=1,
@@ -163,7 +166,7 @@ def candidates(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
     """Roster people paired with every selected rule of their tenant, with the country code."""
     r = rules if rules is not None else rules_by_category(spark, folder, country, category,
                                                           multiple, period, source)
-    return catalog.candidates(current_roster(spark, folder, country, as_of, source), r, countries,
+    return catalog.candidates(current_roster(spark, folder, country, as_of, source, countries), r, countries,
                               rule_count)
 
 
@@ -178,10 +181,10 @@ def current_membership(spark, folder, source=None, history=None):
 
 def base_with_state(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
                     category=DEFAULT_CATEGORY, multiple=False, period=0, rules=None, source=None,
-                    history=None, rule_count=None):
+                    history=None, rule_count=None, countries=None):
     """Distinct candidates with their stored membership state attached."""
     cand = candidates(spark, folder, country, as_of, category, multiple, period, rules, source,
-                      rule_count=rule_count)
+                      countries, rule_count)
     return membership.base_with_state(cand, current_membership(spark, folder, source, history))
 
 
@@ -230,6 +233,23 @@ def membership_spells(spark, folder, source=None):
     return membership.membership_spells(_t(spark, folder, "person_subsegmentation", source))
 
 
+def departed_members(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None):
+    """People still stored as members of a rule who have left the current roster.
+
+    No run evaluates them, so they never exit; this explains segments that never shrink.
+    """
+    spells = membership_spells(spark, folder, source).where((F.col("country") == country) & F.col("exited_at").isNull())
+    people = current_roster(spark, folder, country, as_of, source).select("company", "person_id").distinct()
+    return spells.join(people, ["company", "person_id"], "left_anti").select(
+        "country", "company", "person_id", "subsegmentation_id", "entered_at")
+
+
+def hierarchy_start_cycle(spark, folder, person_country_id=18, source=None):
+    """Distinct recommended-hierarchy start cycles of the people of a person-country id."""
+    return roster.hierarchy_start_cycle(_t(spark, folder, "recommended_sales_hierarchy", source),
+                                        _t(spark, folder, "person_profile", source), person_country_id)
+
+
 def redundant_history_events(spark, folder, source=None):
     """History events that change nothing, with the previous row's id."""
     return membership.redundant_history_events(_t(spark, folder, "person_subsegmentation", source))
@@ -426,9 +446,11 @@ def buyers_per_cycle_approx(spark, folder, source=None):
 
 
 def table_row_count(spark, folder, table="sales_consultant_order", source=None):
-    """Row count of a table of ``folder`` by name, or of a SQL query over registered views."""
+    """Row count of a table of ``folder``, of a view or catalog table by name, or of a SQL query."""
     if table in _KNOWN_TABLES:
         df = _t(spark, folder, table, source)
+    elif re.fullmatch(r"\s*(?:\w+|`[^`]+`)(?:\.(?:\w+|`[^`]+`))*\s*", table):
+        df = spark.table(table.strip())
     else:
         df = spark.sql(table)
     return measures.row_count(df)

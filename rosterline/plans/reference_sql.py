@@ -356,6 +356,18 @@ SELECT s.country, s.company, s.person_id, s.subsegmentation_id, s.created_at AS
          AS exited_at
 FROM opens s"""
 
+DEPARTED_MEMBERS_SQL = _with(LINKED_UNITS_CTE, roster_cte("roster", AS_OF)) + f"""
+SELECT country, company, person_id, subsegmentation_id, entered_at
+FROM ({MEMBERSHIP_SPELLS_SQL}) s
+WHERE exited_at IS NULL AND country = 4
+  AND NOT EXISTS (SELECT 1 FROM roster r WHERE r.company = s.company AND r.person_id = s.person_id)"""
+
+HIERARCHY_START_CYCLE_SQL = """
+SELECT DISTINCT person_id, sales_hierarchy_cycle
+FROM recommended_sales_hierarchy
+WHERE sales_hierarchy_cycle IS NOT NULL
+  AND person_id IN (SELECT person_id FROM person_profile WHERE country_id = 18)"""
+
 FIRST_CYCLES_CTE = """
 first_cycles AS (
   SELECT person_code, min(cycle) AS first_cycle
@@ -382,12 +394,12 @@ unit_cycles AS (
 
 PROFILE_CTE = """
 prof AS (
-  SELECT DISTINCT person_id AS p_person_id, struct_pack(
+  SELECT person_id AS p_person_id, struct_pack(
            person_id := person_id, country := country_id, business_model := business_model_id,
            birthday := birthday, gender_id := gender_id,
            registration_status_id := registration_status_id,
            registration_substatus_id := registration_substatus_id) AS person
-  FROM (SELECT DISTINCT * FROM person_profile))"""
+  FROM person_profile)"""
 
 _BUNDLE_BASE = (LINKED_UNITS_CTE, roster_cte("roster", AS_OF), RULES_CTE, CANDIDATES_CTE,
                 CURRENT_CTE, BASE_CTE, FIRST_CYCLES_CTE, RECENT_CYCLES_CTE, PROFILE_CTE)
@@ -535,6 +547,8 @@ REFERENCE_SQL: dict[str, str] = {
     "membership_flow_by_day": MEMBERSHIP_FLOW_BY_DAY_SQL,
     "redundant_history_events": REDUNDANT_HISTORY_EVENTS_SQL,
     "membership_spells": MEMBERSHIP_SPELLS_SQL,
+    "departed_members": DEPARTED_MEMBERS_SQL,
+    "hierarchy_start_cycle": HIERARCHY_START_CYCLE_SQL,
     "unevaluated_members": UNEVALUATED_MEMBERS_SQL,
     "roster_without_profile": ROSTER_WITHOUT_PROFILE_SQL,
     "rule_evaluation_coverage": RULE_EVALUATION_COVERAGE_SQL,

@@ -44,19 +44,10 @@ class MembershipStore:
     ``read_paths`` are Parquet locations that together hold the history;
     new events are appended to ``append_path``, which is read as part of
     the history from then on.
-
-    With a ``state_dir`` the store also keeps a versioned current-state
-    table, so a run does not reduce the whole history: it reads the state
-    plus only the history rows newer than the state's watermark (a filter
-    on ``created_at`` that Parquet statistics prune to the recent files).
-    Appended events are merged into the state after they are appended; if a
-    stop falls between the two, the next run still sees them through the
-    watermark.  Appends must carry increasing ``created_at`` (the run time).
     """
 
     read_paths: tuple[str, ...]
     append_path: str
-    state_dir: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         parts = []
@@ -75,24 +66,10 @@ class MembershipStore:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Newest state per (company, country, person_id, subsegmentation_id)."""
-        history = self.read(spark)
-        if self.state_dir is None:
-            return membership.current_membership(history)
-        watermark = membership_state.state_watermark(spark, self.state_dir)
-        if watermark is None:
-            return membership.current_membership(history)
-        recent = history.where(F.col("created_at") > F.lit(watermark))
-        state = membership_state.read_versioned_state(spark, self.state_dir)
-        return membership.newest_per_key(state.unionByName(recent))
+        return membership.current_membership(self.read(spark))
 
     def append(self, events: DataFrame) -> None:
-        spark = events.sparkSession
         events.select(*membership.HISTORY_COLUMNS).write.mode("append").parquet(self.append_path)
-        if self.state_dir is not None:
-            if membership_state.current_version(spark, self.state_dir) == 0:
-                membership_state.merge_batch(spark, self.state_dir, self.read(spark))
-            else:
-                membership_state.merge_batch(spark, self.state_dir, events)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -120,7 +97,7 @@ def select_rules(spark: SparkSession, source: TableSource, country: int, categor
 
 def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
                  country: int, as_of, n: int, tenant_scoped: bool = False,
-                 linked: DataFrame | None = None) -> DataFrame:
+                 linked: DataFrame | None = None, countries: dict | None = None) -> DataFrame:
     """Attach to the base what rules of ``bundle`` read.
 
     ``linked`` is the calendar joined to parents, shared by the run's branches.
@@ -128,7 +105,7 @@ def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bund
     structure = source.load(spark, "commercial_structure")
     if linked is None:
         linked = calendar.unit_parent_link(structure)
-    level = C.roster_level(country)
+    level = C.roster_level(country, countries)
     if bundle in (R.INDEX, R.BASE):
         cycles = calendar.open_cycles(structure, country, level, as_of, linked)
         index = source.load(spark, "consultant_index")
@@ -150,21 +127,21 @@ def build_bundle(spark: SparkSession, source: TableSource, base: DataFrame, bund
 
 def build_base(spark: SparkSession, source: TableSource, current: DataFrame, rules: DataFrame,
                *, country: int, as_of, linked: DataFrame | None = None,
-               rule_count: int | None = None) -> DataFrame:
+               rule_count: int | None = None, countries: dict | None = None) -> DataFrame:
     """Distinct candidates (open-cycle roster x rules of the tenant) with their stored state."""
     roster_df = roster.current_roster(
         source.load(spark, "business_relation"), source.load(spark, "brm_person"),
-        source.load(spark, "commercial_structure"), country, as_of, linked=linked)
-    cand = catalog.candidates(roster_df, rules, rule_count=rule_count)
+        source.load(spark, "commercial_structure"), country, as_of, countries, linked)
+    cand = catalog.candidates(roster_df, rules, countries, rule_count)
     return membership.base_with_state(cand, current)
 
 
 def changes_from_base(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
                       registry: dict, *, country: int, as_of, run_ts, engine: str, collapse: bool,
                       n: int, tenant_scoped: bool = False,
-                      linked: DataFrame | None = None) -> DataFrame:
+                      linked: DataFrame | None = None, countries: dict | None = None) -> DataFrame:
     """Attach the bundle, evaluate the rules and keep the results that change membership."""
-    bundled = build_bundle(spark, source, base, bundle, country, as_of, n, tenant_scoped, linked)
+    bundled = build_bundle(spark, source, base, bundle, country, as_of, n, tenant_scoped, linked, countries)
     results = bundled.select(
         "country", "company", "business_model", "person_id", "subsegmentation_uid",
         "subsegmentation_id", F.col("current.status").alias("previous_status"),
@@ -197,7 +174,7 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
                      n: int | None = None, run_log=None,
                      project: str = "segmentation-engine", truncate_index: bool = True,
                      tenant_scoped: bool = False, methods=None,
-                     registry: dict | None = None) -> DataFrame:
+                     registry: dict | None = None, countries: dict | None = None) -> DataFrame:
     """Run one segmentation job and return exactly the events it appended.
 
     ``rule_id`` runs a single rule regardless of category and schedule.
@@ -212,7 +189,8 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     the run accepts (e.g. only the performance-index method); a selected rule
     with any other method fails the run before anything is written.
     ``registry`` replaces the built-in rule methods (name -> ``RuleMethod``),
-    which is how a team adds its own rules.  ``run_log`` is a path, a table
+    which is how a team adds its own rules.  ``countries`` (number -> ``Country``)
+    replaces the built-in country constants.  ``run_log`` is a path, a table
     name or a ``TableSpec`` the run record is appended to.
     """
     staging_root = checkpoint_root(spark)
@@ -231,10 +209,10 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
         bundle = R.bundle_of(set(checked.methods), reg)
         # The base feeds the bundle's feature branches and the final join; keep it for the run.
         base = build_base(spark, source, store.current(spark), rules, country=country, as_of=as_of,
-                          linked=linked, rule_count=checked.rules).persist(StorageLevel.MEMORY_AND_DISK)
+                          linked=linked, rule_count=checked.rules, countries=countries).persist(StorageLevel.MEMORY_AND_DISK)
         events = changes_from_base(spark, source, base, bundle, reg, country=country, as_of=as_of,
                                    run_ts=ts, engine=label, collapse=collapse, n=look_back,
-                                   tenant_scoped=tenant_scoped, linked=linked)
+                                   tenant_scoped=tenant_scoped, linked=linked, countries=countries)
         staged_path = f"{staging_root}/segmentation-runs/{uuid.uuid4().hex}"
         events.write.mode("overwrite").parquet(staged_path)
     finally:

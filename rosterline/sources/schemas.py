@@ -46,6 +46,8 @@ PERSON_PROFILE = _schema(
     ("registration_substatus_id", _I),
 )
 
+RECOMMENDED_SALES_HIERARCHY = _schema(("person_id", _S), ("sales_hierarchy_cycle", _I))
+
 CONSULTANT_INDEX = _schema(
     ("country", _I), ("company", _I), ("business_model", _I),
     ("consultant_code", _L), ("operational_cycle", _I), ("index_code", _I),
@@ -116,6 +118,7 @@ TABLES: dict[str, T.StructType] = {
     "business_relation": BUSINESS_RELATION,
     "brm_person": BRM_PERSON,
     "person_profile": PERSON_PROFILE,
+    "recommended_sales_hierarchy": RECOMMENDED_SALES_HIERARCHY,
     "consultant_index": CONSULTANT_INDEX,
     "sales_consultant_order": SALES_CONSULTANT_ORDER,
     "debit_titles": DEBIT_TITLES,
@@ -144,6 +147,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
         "person_id", "country_id", "birthday", "gender_id",
         "registration_status_id",
     ),
+    "recommended_sales_hierarchy": ("person_id", "sales_hierarchy_cycle"),
     "consultant_index": (
         "country", "company", "business_model", "consultant_code",
         "operational_cycle", "index_code", "index_value",

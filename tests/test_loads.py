@@ -120,7 +120,31 @@ def test_statement_recognition():
     assert (s.table, s.partition, s.query) == ("a.b", {}, "select 2")
     s = loads.parse_stored_statement("with x as (select 1) select * from x", "m", "t")
     assert s.table == "m.t"
-    assert loads.parse_stored_statement("delete from x", "m", "t") is None
+    s = loads.parse_stored_statement("-- nightly\n/* a */ insert overwrite table a.b partition (c) select 1, 2", "m", "t")
+    assert (s.table, s.partition) == ("a.b", {"c": ""})
+    for command in ("delete from x", "insert into m.t select 1", "with x as (select 1) insert overwrite m.t select * from x"):
+        assert loads.parse_stored_statement(command, "m", "t") is None
+    assert loads.parse_stored_statement("select 'insert into x'", "m", "t") is not None
+
+
+def test_other_statements_run_once_without_a_source_count(spark, scratch_dir):
+    spark.sql(f"create database if not exists other_mart location '{scratch_dir}/other_mart'")
+    spark.sql("create table other_mart.t (a int) using parquet")
+    control = spark.createDataFrame([("t", "with x as (select 1 as a) insert into other_mart.t select a from x")], "table_name string, load_sql string")
+    row = loads.stored_sql_load(spark, control, "t", "other_mart", scratch_dir).first()
+    assert (row.status, row.origin_count, row.destination_count, row.counts_match) == ("OK", None, 1, None)
+
+
+def test_partitions_from_a_column_and_from_the_table_itself(spark, scratch_dir):
+    def load(sql):
+        control = spark.createDataFrame([("p", sql)], "table_name string, load_sql string")
+        return loads.stored_sql_load(spark, control, "p", "part_mart", scratch_dir).first()
+
+    load("insert overwrite table part_mart.p partition (c) select id, id % 2 as c from range(10)")
+    load("insert overwrite table part_mart.p partition (c) select id, 1 as c from range(3)")
+    assert sorted(spark.table("part_mart.p").groupBy("c").count().collect()) == [(0, 5), (1, 3)]
+    with pytest.raises(ValueError):
+        load("insert overwrite table part_mart.p partition (c = 1) select id from part_mart.p")
 
 
 def test_load_control_validation_flags_duplicates(spark):

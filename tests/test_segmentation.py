@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import rules as R
 from rosterline.operators import membership
+from rosterline.functions.countries import Country
 from rosterline.plans import queries as Q
 from rosterline.plans import segmentation as S
 from rosterline.sources.tables import TableSource
@@ -151,28 +152,27 @@ def test_methods_compile_only_into_their_bundle():
         R.bundle_of({"validateOrderCount", "validatePerformanceIndex"})
 
 
-def test_state_backed_store_gives_the_same_events(spark, scratch_dir):
-    folder = data_dir("sf0.01")
-    src = TableSource(folder)
-    plain = S.run_segmentation(spark, src, _store(folder, os.path.join(scratch_dir, "plain")),
-                               run_ts=RUN_1)
-    state_dir = os.path.join(scratch_dir, "state")
-    store = S.MembershipStore((f"{folder}/person_subsegmentation.parquet",),
-                              os.path.join(scratch_dir, "appended"), state_dir)
-    first = S.run_segmentation(spark, src, store, run_ts=RUN_1)
-    assert _keys(first) == _keys(plain)
-    # The state now holds the newest row of every key of history plus the appended events.
-    everything = store.read(spark)
-    assert as_bag(membership_state.read_versioned_state(spark, state_dir).collect()) == as_bag(
-        membership.current_membership(everything).collect())
-    assert S.run_segmentation(spark, src, store, run_ts=RUN_2).count() == 0
-    # A later append that never reached the state is still seen through the watermark.
-    late = first.limit(1).withColumn("status", ~F.col("status")).withColumn(
-        "created_at", F.lit(datetime(2026, 5, 25, tzinfo=timezone.utc)))
-    late.write.mode("append").parquet(store.append_path)
-    seen = {(r.person_id, r.subsegmentation_id): r.status for r in store.current(spark).collect()}
-    row = late.first()
-    assert seen[(row.person_id, row.subsegmentation_id)] == row.status
+def test_store_sees_events_whatever_their_order(spark, scratch_dir):
+    """An event written by a stopped run, and one that arrives after newer ones, both count."""
+    folder = data_dir("sf0.001")
+    store = _store(folder, scratch_dir)
+    old = spark.read.parquet(f"{folder}/person_subsegmentation.parquet").limit(1)
+    for person, when in (("stopped", 20), ("newest", 25), ("late", 10)):
+        store.append(old.withColumn("person_id", F.lit(person)).withColumn("row_uid", F.lit(person)).withColumn(
+            "created_at", F.lit(datetime(2026, 5, when, tzinfo=timezone.utc))))
+    assert {"stopped", "newest", "late"} <= {r.person_id for r in store.current(spark).collect()}
+
+
+def test_a_third_country_runs_from_start_to_end(spark, scratch_dir):
+    """Tenants of country 4 are renumbered 9, which only the caller's table knows."""
+    folder = data_dir("sf0.001")
+    for name in ("business_relation", "commercial_structure", "segmentation", "consultant_index"):
+        spark.read.parquet(f"{folder}/{name}.parquet").replace(4, 9, "country").write.parquet(f"{scratch_dir}/{name}.parquet")
+    for name in ("brm_person", "subsegmentation", "segmentation_category", "person_subsegmentation"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    store = _store(scratch_dir, os.path.join(scratch_dir, "out"))
+    countries = {9: Country(9, "XX", 99, 3)}
+    assert S.run_segmentation(spark, TableSource(scratch_dir), store, country=9, countries=countries, run_ts=RUN_1).count() > 0
 
 
 @pytest.mark.parametrize("category", ["BIRTHDAY", "FIRSTORDER", "ORDERS", "REGISTERED", "RESELLER",
