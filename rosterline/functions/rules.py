@@ -204,6 +204,10 @@ def rule_problems(rules: DataFrame, registry: dict[str, RuleMethod] | None = Non
     )
 
 
+class UnusableRules(ValueError):
+    """A run selects rules that it cannot evaluate; the message names them."""
+
+
 @dataclass(frozen=True)
 class RuleCheck:
     """What a run needs to know about its rule selection, from one aggregate."""
@@ -228,7 +232,7 @@ def check_rules(rules: DataFrame, registry: dict[str, RuleMethod] | None = None)
     ).first()
     if row.problems:
         detail = "; ".join(f"rule {p.id}: {p.problem}" for p in row.problems)
-        raise ValueError(f"cannot evaluate rules: {detail}")
+        raise UnusableRules(f"cannot evaluate rules: {detail}")
     return RuleCheck(int(row.rules), frozenset(row.methods))
 
 

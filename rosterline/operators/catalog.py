@@ -78,6 +78,14 @@ def rules_by_category(segmentations: DataFrame, rules: DataFrame, categories: Da
     return _rule_select(picked, with_schedule=True)
 
 
+def category_segments(segmentations: DataFrame, rules: DataFrame, categories: DataFrame,
+                      country: int, category: str) -> DataFrame:
+    """(country, company, subsegmentation_id) of a category's type-1 rules, whatever their schedule."""
+    cat_ids = category_by_name(categories, category).select("segmentationcategory_id")
+    segs = _engine_segmentations(segmentations, country).join(cat_ids, "segmentationcategory_id", "left_semi")
+    return rules.join(segs, "segmentation_uid").select("country", "company", "subsegmentation_id").distinct()
+
+
 def rule_by_id(segmentations: DataFrame, rules: DataFrame, country: int,
                subsegmentation_id: int) -> DataFrame:
     """One type-1 rule of a country by id, whatever its category and schedule."""

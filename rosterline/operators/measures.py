@@ -7,7 +7,7 @@ of the orders contributes one partial row per map task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions.clock import ts_lit
@@ -89,6 +89,28 @@ def buyers_per_cycle_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def cohort_order_retention(orders: DataFrame, cohorts: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Share of each start-cycle cohort that orders in its first cycle and in every later one.
+
+    ``orders`` are those of one country, ``cohorts`` has one row per
+    ``person_id`` with its ``cohort_cycle``, and ``cycles`` the country's
+    distinct ``operational_cycle`` values, which are few.
+    """
+    steps = cycles.select(
+        F.col("operational_cycle").alias("order_cycle"),
+        F.row_number().over(Window.orderBy("operational_cycle")).alias("step"),
+        F.count("*").over(Window.partitionBy()).cast("int").alias("steps"))
+    sizes = cohorts.groupBy("cohort_cycle").agg(F.count("*").alias("people"))
+    later = sizes.join(steps.withColumnRenamed("order_cycle", "cohort_cycle"), "cohort_cycle").select(
+        "cohort_cycle", "people", F.col("step").alias("start"), F.explode(F.sequence("step", "steps")).alias("step"))
+    bought = orders.select("person_id", "order_cycle").distinct().join(cohorts, "person_id").groupBy(
+        "cohort_cycle", "order_cycle").agg(F.count("*").alias("buyers"))
+    buyers = F.coalesce("buyers", F.lit(0))
+    return later.join(steps, "step").join(bought, ["cohort_cycle", "order_cycle"], "left").select(
+        "cohort_cycle", "order_cycle", (F.col("step") - F.col("start")).alias("cycles_since"), "people",
+        buyers.alias("buyers"), (buyers / F.col("people")).alias("share"))
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row holding the number of rows of ``df``, repeats and nulls included."""
     return df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))

@@ -240,6 +240,46 @@ def redundant_history_events(history: DataFrame) -> DataFrame:
     )
 
 
+def segment_transitions(history: DataFrame, segments: DataFrame) -> DataFrame:
+    """People who stay in, enter, leave or move between segments on each day a run wrote events.
+
+    ``segments`` lists the (country, company, subsegmentation_id) that count.
+    Moves are found on one row per person, rule and day.  Those who stay are
+    never listed person by person: their number follows from the running sum
+    of entries and exits of the rule.
+    """
+    rule, scope = ["country", "company", "subsegmentation_id"], ["country", "company"]
+    newest = F.max(F.struct("created_at", "row_uid", "status"))
+    daily = history.join(segments, rule, "left_semi").groupBy(
+        *rule, "person_id", utc_date(F.col("created_at")).alias("run_date")
+    ).agg(newest["status"].alias("status"))
+    before = F.lag("status").over(Window.partitionBy(*rule, "person_id").orderBy("run_date"))
+    moved = daily.withColumn("was", F.coalesce(before, F.lit(False))).where(
+        (F.col("status") != F.col("was")) & F.col("person_id").isNotNull())
+
+    at = [*scope, "person_id", "run_date"]
+    left = moved.where("was").select(*at, F.col("subsegmentation_id").alias("from_rule"))
+    entered = moved.where("status").select(*at, F.col("subsegmentation_id").alias("to_rule"))
+    moves = left.join(entered, at, "full").groupBy("run_date", *scope, "from_rule", "to_rule").agg(
+        F.count("*").alias("people"))
+
+    # One row per day of the history.
+    runs = daily.select("run_date").distinct().select(
+        "run_date", F.row_number().over(Window.orderBy("run_date")).alias("run"),
+        F.count("*").over(Window.partitionBy()).cast("int").alias("runs"))
+    by_run = Window.partitionBy(*rule).orderBy("run")
+    members = moved.groupBy(*rule, "run_date").agg(
+        F.count_if("status").alias("entries"), F.count_if("was").alias("exits")
+    ).join(runs, "run_date").select(
+        *rule, "entries", F.col("run").alias("since"), F.sum(F.col("entries") - F.col("exits")).over(by_run).alias("members"),
+        F.coalesce(F.lead("run").over(by_run) - 1, F.col("runs")).alias("until"))
+    stayed = members.select("*", F.explode(F.sequence("since", "until")).alias("run")).select(
+        *rule, "run", (F.col("members") - F.when(F.col("run") == F.col("since"), F.col("entries")).otherwise(0)).alias("people")
+    ).where("people > 0").join(runs, "run").select(
+        "run_date", *scope, F.col("subsegmentation_id").alias("from_rule"), F.col("subsegmentation_id").alias("to_rule"), "people")
+    return stayed.unionByName(moves)
+
+
 def segment_reach_approx(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct people who ever entered each rule's segment (HyperLogLog++)."""
     return (

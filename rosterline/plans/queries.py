@@ -244,6 +244,14 @@ def departed_members(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF
         "country", "company", "person_id", "subsegmentation_id", "entered_at")
 
 
+def segment_transition_matrix(spark, folder, country=DEFAULT_COUNTRY, category=DEFAULT_CATEGORY, source=None):
+    """How many people stay in, enter, leave or move between a category's segments at each run."""
+    t = _loader(spark, folder, source)
+    segments = catalog.category_segments(t("segmentation"), t("subsegmentation"), t("segmentation_category"),
+                                         country, category)
+    return membership.segment_transitions(t("person_subsegmentation"), segments)
+
+
 def hierarchy_start_cycle(spark, folder, person_country_id=18, source=None):
     """Distinct recommended-hierarchy start cycles of the people of a person-country id."""
     return roster.hierarchy_start_cycle(_t(spark, folder, "recommended_sales_hierarchy", source),
@@ -445,6 +453,19 @@ def buyers_per_cycle_approx(spark, folder, source=None):
     return measures.buyers_per_cycle_approx(_t(spark, folder, "sales_consultant_order", source))
 
 
+def cohort_order_retention(spark, folder, country=DEFAULT_COUNTRY, source=None, countries=None):
+    """Of the people who became active in a cycle, how many order in it and in each later one."""
+    t = _loader(spark, folder, source)
+    codes = t("business_relation").where(F.col("country") == country).select("brm_person_uid", "person_code").distinct()
+    people = codes.join(t("brm_person").select("brm_person_uid", F.col("person_uid").alias("person_id")).distinct(),
+                        "brm_person_uid").where("person_id is not null")
+    cohorts = people.join(first_cycle_by_person(spark, folder, country, source), "person_code").groupBy(
+        "person_id").agg(F.min("first_cycle").alias("cohort_cycle"))
+    orders = t("sales_consultant_order").where(F.col("country_code") == C.country_code(country, countries))
+    cycles = t("commercial_structure").where(F.col("country") == country).select("operational_cycle").distinct()
+    return measures.cohort_order_retention(orders, cohorts, cycles)
+
+
 def table_row_count(spark, folder, table="sales_consultant_order", source=None):
     """Row count of a table of ``folder``, of a view or catalog table by name, or of a SQL query."""
     if table in _KNOWN_TABLES:

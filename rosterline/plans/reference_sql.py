@@ -362,6 +362,35 @@ FROM ({MEMBERSHIP_SPELLS_SQL}) s
 WHERE exited_at IS NULL AND country = 4
   AND NOT EXISTS (SELECT 1 FROM roster r WHERE r.company = s.company AND r.person_id = s.person_id)"""
 
+SEGMENT_TRANSITION_MATRIX_SQL = """
+WITH segments AS (
+  SELECT DISTINCT s.company, x.subsegmentation_id AS rule
+  FROM subsegmentation x JOIN segmentation s ON s.segmentation_uid = x.segmentation_uid
+  WHERE s.country = 4 AND s.segmentation_type = 1
+    AND s.segmentationcategory_id IN (SELECT segmentationcategory_id FROM segmentation_category
+                                      WHERE segmentationcategory_name = 'ACTIVES')),
+h AS (SELECT p.company, p.person_id, s.rule, p.status, p.created_at, p.row_uid,
+             CAST(p.created_at AT TIME ZONE 'UTC' AS DATE) AS day
+      FROM person_subsegmentation p JOIN segments s ON s.company = p.company AND s.rule = p.subsegmentation_id
+      WHERE p.country = 4),
+runs AS (SELECT day AS run_date, lag(day) OVER (ORDER BY day) AS previous FROM (SELECT DISTINCT day FROM h)),
+newest AS (SELECT r.run_date, h.company, h.person_id, h.rule, h.status,
+                  row_number() OVER (PARTITION BY r.run_date, h.company, h.person_id, h.rule
+                                     ORDER BY h.created_at DESC, h.row_uid DESC) AS rn
+           FROM runs r JOIN h ON h.day <= r.run_date WHERE h.person_id IS NOT NULL),
+held AS (SELECT run_date, company, person_id, rule FROM newest WHERE rn = 1 AND status),
+was AS (SELECT r.run_date, h.company, h.person_id, h.rule FROM runs r JOIN held h ON h.run_date = r.previous),
+gone AS (SELECT * FROM was EXCEPT SELECT * FROM held),
+come AS (SELECT * FROM held EXCEPT SELECT * FROM was),
+steps AS (
+  SELECT run_date, company, person_id, rule AS from_rule, rule AS to_rule
+  FROM (SELECT * FROM was INTERSECT SELECT * FROM held)
+  UNION ALL
+  SELECT run_date, company, person_id, gone.rule, come.rule
+  FROM gone FULL JOIN come USING (run_date, company, person_id))
+SELECT run_date, CAST(4 AS INTEGER) AS country, company, from_rule, to_rule, count(DISTINCT person_id) AS people
+FROM steps GROUP BY run_date, company, from_rule, to_rule"""
+
 HIERARCHY_START_CYCLE_SQL = """
 SELECT DISTINCT person_id, sales_hierarchy_cycle
 FROM recommended_sales_hierarchy
@@ -377,6 +406,21 @@ first_cycles AS (
                     WHERE t.business_status_code = 4 AND t.brm_person_uid = r.brm_person_uid)
   GROUP BY person_code)"""
 
+COHORT_ORDER_RETENTION_SQL = _with(FIRST_CYCLES_CTE) + """
+, cohorts AS (
+  SELECT p.person_uid AS person_id, min(f.first_cycle) AS cohort_cycle
+  FROM business_relation r JOIN brm_person p ON p.brm_person_uid = r.brm_person_uid
+  JOIN first_cycles f ON f.person_code = r.person_code
+  WHERE r.country = 4 AND p.person_uid IS NOT NULL GROUP BY p.person_uid),
+calendar AS (SELECT operational_cycle AS cycle, row_number() OVER (ORDER BY operational_cycle) AS step
+             FROM (SELECT DISTINCT operational_cycle FROM commercial_structure WHERE country = 4)),
+bought AS (SELECT DISTINCT person_id, order_cycle FROM sales_consultant_order WHERE country_code = 'PE')
+SELECT a.cycle AS cohort_cycle, b.cycle AS order_cycle, CAST(b.step - a.step AS INTEGER) AS cycles_since,
+       count(*) AS people, count(o.person_id) AS buyers, count(o.person_id) / count(*) AS share
+FROM cohorts c JOIN calendar a ON a.cycle = c.cohort_cycle JOIN calendar b ON b.step >= a.step
+LEFT JOIN bought o ON o.person_id = c.person_id AND o.order_cycle = b.cycle
+GROUP BY a.cycle, b.cycle, a.step, b.step"""
+
 RECENT_CYCLES_CTE = f"""
 recent_l AS (SELECT DISTINCT country, company, business_model, structure_level, structure_code,
                     operational_cycle FROM linked
@@ -548,6 +592,8 @@ REFERENCE_SQL: dict[str, str] = {
     "redundant_history_events": REDUNDANT_HISTORY_EVENTS_SQL,
     "membership_spells": MEMBERSHIP_SPELLS_SQL,
     "departed_members": DEPARTED_MEMBERS_SQL,
+    "segment_transition_matrix": SEGMENT_TRANSITION_MATRIX_SQL,
+    "cohort_order_retention": COHORT_ORDER_RETENTION_SQL,
     "hierarchy_start_cycle": HIERARCHY_START_CYCLE_SQL,
     "unevaluated_members": UNEVALUATED_MEMBERS_SQL,
     "roster_without_profile": ROSTER_WITHOUT_PROFILE_SQL,

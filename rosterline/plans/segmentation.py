@@ -19,7 +19,9 @@ emits only the events still missing, never a duplicate or opposite one.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,7 +36,11 @@ from rosterline.operators import bundles, calendar, catalog, features, membershi
 from rosterline.plans import queries as Q
 from rosterline.sources import schemas, sinks
 from rosterline.sources.tables import TableSource, conform_columns
-from rosterline.streaming import membership_state
+
+LOG = logging.getLogger(__name__)
+
+# Categories whose rules compare performance indexes.
+INDEX_CATEGORIES = ("ACTIVES", "ADJUSTS", "BEGINNINGS", "BEGINNINGSCOMPLETE", "CYCLES", "INACTIVES")
 
 
 @dataclass(frozen=True)
@@ -225,3 +231,28 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     if run_log:
         sinks.write(Q.engine_run_log(spark, "", category or "", project, ts, source), run_log, "append")
     return staged
+
+
+def run_index_categories(spark: SparkSession, source: TableSource, store: MembershipStore, *,
+                         countries: dict[int, C.Country] | None = None,
+                         categories: Iterable[str] = INDEX_CATEGORIES, as_of=DEFAULT_AS_OF,
+                         run_ts=None, run_log=None) -> DataFrame:
+    """The nightly job: run every index category of every country and return the appended events.
+
+    A category with a rule that cannot be evaluated appends nothing for that
+    country; the rule is logged and the other runs go on.  After a stop, run
+    it again: it appends only what is still missing.
+    """
+    table = C.DEFAULT_COUNTRIES if countries is None else countries
+    ts, categories = to_utc(run_ts), sorted(set(categories))
+    appended = spark.createDataFrame([], schemas.PERSON_SUBSEGMENTATION)
+    for country in sorted(table):
+        for category in categories:
+            try:
+                events = run_segmentation(spark, source, store, country=country, category=category, as_of=as_of,
+                                          run_ts=ts, run_log=run_log, methods={Q.PERFORMANCE_INDEX_METHOD}, countries=table)
+            except R.UnusableRules as exc:
+                LOG.error("country %s, category %s: %s", country, category, exc)
+                continue
+            appended = appended.unionByName(events)
+    return appended

@@ -175,6 +175,25 @@ def test_a_third_country_runs_from_start_to_end(spark, scratch_dir):
     assert S.run_segmentation(spark, TableSource(scratch_dir), store, country=9, countries=countries, run_ts=RUN_1).count() > 0
 
 
+def test_nightly_run_goes_on_after_an_unusable_rule(spark, scratch_dir):
+    """A made-up rule without a known method stops its own category only."""
+    folder = data_dir("sf0.001")
+    for name in ("business_relation", "commercial_structure", "segmentation", "consultant_index", "brm_person",
+                 "segmentation_category", "person_subsegmentation"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    rules = spark.read.parquet(f"{folder}/subsegmentation.parquet")
+    cycles = Q.rules_by_category(spark, folder, category="CYCLES").select("subsegmentation_uid").limit(1).collect()[0][0]
+    method = F.when(F.col("subsegmentation_uid") == cycles, "validateNothing").otherwise(F.col("subsegmentation_function"))
+    rules.withColumn("subsegmentation_function", method).write.parquet(f"{scratch_dir}/subsegmentation.parquet")
+    store = _store(scratch_dir, os.path.join(scratch_dir, "out"))
+    run = lambda ts: S.run_index_categories(spark, TableSource(scratch_dir), store, countries={4: Country(4, "PE", 18, 3)},
+                                            categories=["CYCLES", "ACTIVES", "NONE"], run_ts=ts)
+    first = run(RUN_1)
+    assert {r.created_by for r in first.collect()} == {"SEGMENT-ENGINE-ACTIVES"}
+    assert _keys(first) == _keys(Q.membership_changes_deduped(spark, folder))
+    assert run(RUN_2).count() == 0
+
+
 @pytest.mark.parametrize("category", ["BIRTHDAY", "FIRSTORDER", "ORDERS", "REGISTERED", "RESELLER",
                                       "TITLE", "STARTERKIT", "BASEAPPLICATION", "MANUAL", "ADJUSTS",
                                       "BEGINNINGS", "BEGINNINGSCOMPLETE", "CYCLES", "INACTIVES"])
