@@ -1,7 +1,8 @@
 """Toxicity scores by weak supervision.
 
-Many voters, each a word or the beginning of a word, say "toxic" when a text has
-them.  They are found in a bounded sample of labelled texts.  A generative label
+Many voters, each a word, the beginning of a word or a family of different words
+with one beginning, say "toxic" when a text has them.  They are found in a bounded
+sample of labelled texts.  A generative label
 model then estimates, from labelled and unlabelled texts together, how often each
 voter speaks up in toxic and in clean texts, and how far voters repeat each other.
 Its posterior labels train the linear classifier that scores the corpus.
@@ -25,6 +26,8 @@ FIT_TEXTS = {1: 2_000, 0: 4_000, None: 1_000}
 FIT_CHARS = 20_000
 #: Bytes of the beginnings of words that can vote; 0 stands for the whole word.
 BEGINNINGS = (0, 4, 5, 6)
+#: Added to the hash of a beginning where two or more different words of a text share it.
+FAMILY = np.uint64(0x5DEECE66D)
 #: Voters of the label model, and patterns of the classifier.
 VOTERS = 400
 PATTERNS = 5_000
@@ -45,8 +48,8 @@ class ToxicityModel:
     bias: float
 
 
-def _patterns(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and word beginnings of a chunk, and the text of each."""
+def _beginnings(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words and word beginnings of a chunk, the text of each and the hash of its whole word."""
     chunk = chunk.lowered()
     solid = _WORD_BYTE[chunk.data]
     edge = np.diff(np.concatenate([[0], solid.view(np.int8), [0]]))
@@ -54,25 +57,38 @@ def _patterns(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
     # a word ends with its text
     text = chunk.text_of(start)
     end = np.minimum(end, chunk.bounds[text + 1])
-    hashes, found, texts = ByteHashes(chunk.data), [], []
+    hashes, found, texts, words = ByteHashes(chunk.data), [], [], []
+    whole = hashes.of(start, end)
     for size in BEGINNINGS:
         long = end - start > size
-        stop = start[long] + size if size else end[long]
-        found.append(hashes.of(start[long], stop) + np.uint64(size))
+        found.append(hashes.of(start[long], start[long] + size) + np.uint64(size) if size else whole[long])
         texts.append(text[long])
-    return np.concatenate(found), np.concatenate(texts)
+        words.append(whole[long])
+    return np.concatenate(found), np.concatenate(texts), np.concatenate(words)
+
+
+def _patterns(found: np.ndarray, text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once a text, in order of texts, and once more plus FAMILY where different words of the text share it."""
+    order = np.lexsort((found, text))
+    found, text, word = found[order], text[order], word[order]
+    first = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (text[1:] != text[:-1])])[: len(found)])
+    if not len(first):
+        return found, text
+    several = np.minimum.reduceat(word, first) != np.maximum.reduceat(word, first)
+    found, text = found[first], text[first]
+    found, text = np.concatenate([found, found[several] + FAMILY]), np.concatenate([text, text[several]])
+    order = np.argsort(text, kind="stable")
+    return found[order], text[order]
 
 
 def _collect_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch.column("text")):
-            found, text = _patterns(chunk)
-            order = np.argsort(text, kind="stable")
-            cuts = np.searchsorted(text[order], np.arange(len(chunk) + 1))
-            found = found[order]
+            found, text = _patterns(*_beginnings(chunk))
+            cuts = np.searchsorted(text, np.arange(len(chunk) + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic")[chunk.first: chunk.first + len(chunk)].cast(pa.int64()),
-                 pa.array([np.unique(found[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], type=pa.binary())],
+                 pa.array([found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], type=pa.binary())],
                 names=["toxic", "patterns"])
 
 
@@ -111,14 +127,14 @@ def _label_model(votes: np.ndarray, truth: np.ndarray, rounds: int = 25) -> np.n
     return posterior
 
 
-def _classifier(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width: int, rounds: int = 300) -> tuple[np.ndarray, float]:
+def _classifier(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width: int, rounds: int = 600) -> tuple[np.ndarray, float]:
     """Logistic regression on pattern presence, by accelerated gradient steps; weights stay at or above zero."""
     weights, bias, pace, bias_pace = np.zeros(width), -2.0, np.zeros(width), 0.0
     seen = np.bincount(columns, minlength=width) + 5.0
     for _ in range(rounds):
         logit = np.bincount(rows, weights[columns], len(target)) + bias
         error = target - 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        pace = 0.9 * pace + np.bincount(columns, error[rows], width) / seen - 0.002 * weights
+        pace = 0.9 * pace + np.bincount(columns, error[rows], width) / seen - 0.0005 * weights
         bias_pace = 0.9 * bias_pace + error.mean()
         weights, bias = np.maximum(weights + 0.2 * pace, 0), bias + 0.2 * bias_pace
     return weights, bias
@@ -134,10 +150,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), FIT_TEXTS, FIT_CHARS)
     sample = chosen.select(F.col("label").alias("toxic"), "text").mapInArrow(_collect_patterns, "toxic long, patterns binary").collect()
     truth = np.array([np.nan if r.toxic is None else r.toxic for r in sample], dtype=float)
+    return _fit([np.frombuffer(r.patterns, dtype=np.uint64) for r in sample], truth)
+
+
+def _fit(texts: list[np.ndarray], truth: np.ndarray) -> ToxicityModel:
+    """Fit on the distinct patterns of each sampled text, and its label or NaN."""
     none = ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), -4.0)
     if not (truth == 1).any() or not (truth == 0).any():
         return none
-    texts = [np.frombuffer(r.patterns, dtype=np.uint64) for r in sample]
     rows, found = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
     known, columns = np.unique(found, return_inverse=True)
     toxic = np.bincount(columns, truth[rows] == 1, len(known))
@@ -162,18 +182,18 @@ def _score(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     low = np.uint64((1 << SCREEN_BITS) - 1)
     screen = np.zeros(1 << SCREEN_BITS, dtype=bool)
     screen[model.patterns & low] = True
+    screen[(model.patterns - FAMILY) & low] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column("text")):
-                found, text = _patterns(chunk)
+                found, text, word = _beginnings(chunk)
                 maybe = screen[found & low]
-                found, text = found[maybe], text[maybe]
+                found, text = _patterns(found[maybe], text[maybe], word[maybe])
                 place = np.searchsorted(model.patterns, found)
                 hit = place < len(model.patterns)
                 hit[hit] = model.patterns[place[hit]] == found[hit]
-                pairs = np.unique(np.stack([text[hit], place[hit]], axis=1), axis=0)
-                logit = np.bincount(pairs[:, 0], model.weights[pairs[:, 1]], len(chunk)) + model.bias
+                logit = np.bincount(text[hit], model.weights[place[hit]], len(chunk)) + model.bias
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[chunk.first: chunk.first + len(chunk)].cast(pa.int64()), pa.array(1 / (1 + np.exp(-logit)))],
                     names=["doc_id", "score"])
