@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterline.llm.storage import stored
@@ -59,13 +59,19 @@ def _positions(dimensions: Mapping[str, Column], ranges: dict[str, tuple[float,
     return F.array(*scaled)
 
 
+def _table(spark: SparkSession, columns: str, rows: list[tuple[int, ...]]) -> DataFrame:
+    """A small table of whole numbers that is part of the plan, so that broadcasting it starts no Python task."""
+    values = ", ".join("(" + ", ".join(f"{value}L" for value in row) + ")" for row in rows)
+    return spark.sql(f"select * from values {values} as t({columns})")
+
+
 def _descend(rows: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
     """Move every row from its node to the side of the node's cut where it lies.
 
     cuts has a row for each node, so it never holds more rows than there are shards.
     """
-    table = rows.sparkSession.createDataFrame(cuts, "node int, dimension int, cut long, right int")
-    right = F.element_at("positions", F.col("dimension") + 1) >= F.col("cut")
+    table = _table(rows.sparkSession, "node, dimension, cut, right", cuts)
+    right = F.element_at("positions", F.col("dimension").cast("int") + 1) >= F.col("cut")
     moved = F.when(right, F.col("right")).otherwise(F.col("node"))
     return rows.join(F.broadcast(table), "node", "left").withColumn("node", moved).drop("dimension", "cut", "right")
 
@@ -89,8 +95,8 @@ def _find_cuts(rows: DataFrame, nodes: list[_Node]) -> None:
         opened = {n.first: n for n in nodes if n.cut is None}
         if not opened:
             return
-        table = rows.sparkSession.createDataFrame([(n.first, n.dimension, n.low) for n in opened.values()], "node int, dimension int, low long")
-        place = F.shiftright(F.element_at("positions", F.col("dimension") + 1) - F.col("low"), left)
+        table = _table(rows.sparkSession, "node, dimension, low", [(n.first, n.dimension, n.low) for n in opened.values()])
+        place = F.shiftright(F.element_at("positions", F.col("dimension").cast("int") + 1) - F.col("low"), left)
         sums = (rows.join(F.broadcast(table), "node").withColumn("bin", place).where(F.col("bin").between(0, (1 << bits) - 1))
                 .groupBy("node", "bin").agg(F.sum("size").alias("size")).toPandas())
         for first, part in sums.sort_values("bin").groupby("node"):
@@ -130,7 +136,7 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: Mapping[str, Column]
     ranges = {k: (bounds[f"min_{k}"] or 0.0, bounds[f"max_{k}"] or 0.0) for k in dimensions}
     positions = _positions(dimensions, ranges).alias("positions", metadata={"width": len(dimensions)})
     rows = stored(docs.select(size.alias("size"), positions))
-    rows = rows.select("size", F.col("positions").alias("positions", metadata={"width": len(dimensions)}), F.lit(0).alias("node"))
+    rows = rows.select("size", F.col("positions").alias("positions", metadata={"width": len(dimensions)}), F.lit(0).cast("long").alias("node"))
     nodes, levels = [_Node(0, shards)], []
     while nodes := [n for n in nodes if n.shards > 1]:
         _find_cuts(rows, nodes)
@@ -138,11 +144,11 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: Mapping[str, Column]
         rows = _descend(rows, levels[-1])
         nodes = [x for n in nodes for x in (_Node(n.first, n.shards // 2), _Node(n.first + n.shards // 2, n.shards - n.shards // 2))]
 
-    placed = docs.select(F.struct(*(columns or ["*"])).alias("row"), "doc_id", positions, F.lit(0).alias("node"))
+    placed = docs.select(F.struct(*(columns or ["*"])).alias("row"), "doc_id", positions, F.lit(0).cast("long").alias("node"))
     for cuts in levels:
         placed = _descend(placed, cuts)
     part = F.pmod(F.xxhash64("doc_id", "positions"), F.lit(SLOT_PARTS)).cast("int")
-    placed = placed.select("row", "doc_id", F.col("node").alias("shard"), part.alias("part"))
+    placed = placed.select("row", "doc_id", F.col("node").cast("int").alias("shard"), part.alias("part"))
     counts = placed.groupBy("shard", "part").agg(F.count("*").alias("before"))
     before = F.sum("before").over(Window.partitionBy("shard").orderBy("part")) - F.col("before")
     number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id"))
