@@ -9,8 +9,9 @@ the chance of missing a pair at the threshold is negligible.
 
 Candidates are confirmed on the full shingle sets.  Documents that stay close
 to a central one without being linked to its group are compared with the whole
-group, in blocks.  Equal sets are merged at the start, so copies cost one
-comparison however many they are.
+group, in blocks.  So are documents just too far from the central one to leave
+the node with the group, if they resemble a member of it.  Equal sets are merged
+at the start, so copies cost one comparison however many they are.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ BRANCHES = 2
 #: Equal 4-bit token digests (of 64) that make a pair a candidate.  A pair at similarity 0.75
 #: agrees on 49 on average and on fewer than 33 about once in 100,000 pairs.
 MIN_AGREEING = 33
+#: Documents that agree with a central one on so many digests may be similar to a member of its group.  By the triangle
+#: inequality they agree on MIN_AGREEING less the digests in which the pair differs: 15 on average at similarity 0.75.
+MIN_AROUND = 10
 #: Documents of a node among which its central document is chosen, and documents per block of a group.
 PIVOT_CHOICE = 64
 BLOCK = 512
@@ -102,7 +106,10 @@ def _similar_size(one: str, other: str, percent: int) -> Column:
 
 
 def _grow_trees(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a, b), and the groups (pivot, doc_id) found around central documents of large nodes."""
+    """Candidate pairs (a, b), and the groups (pivot, doc_id, close) found around central documents of large nodes.
+
+    Documents that are not close went on in the node, but may be similar to one that is.
+    """
     own = ["doc_id", "n_shingles", *_SKETCH]
     tokens = members.select("doc_id", "tokens")
     nodes = members.select(*own, F.explode(F.transform(
@@ -122,19 +129,21 @@ def _grow_trees(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
         order = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "doc_id"), "doc_id"))
         pivots = (large.withColumn("place", order).where(F.col("place") <= PIVOT_CHOICE).drop("place").groupBy("node")
                   .applyInPandas(_central, "node long, pivot long, of_pivot long, " + ", ".join(f"p{s} long" for s in _SKETCH)))
-        seen = stored(large.join(pivots, "node").withColumn(
-            "close", _agreeing(F.col, lambda s: F.col(f"p{s}")) >= MIN_AGREEING))
-        stars.append(seen.where("close and pivot <> doc_id").select("pivot", "doc_id", _similar_size("n_shingles", "of_pivot", percent).alias("possible")))
+        agreeing = F.col("agreeing")
+        seen = stored(large.join(pivots, "node").withColumn("agreeing", _agreeing(F.col, lambda s: F.col(f"p{s}")))
+                      .select("node", *own, "pivot", (agreeing >= MIN_AGREEING).alias("close"), (agreeing >= MIN_AROUND).alias("around"),
+                              _similar_size("n_shingles", "of_pivot", percent).alias("possible")))
+        stars.append(seen.where("around and pivot <> doc_id").select("pivot", "doc_id", "close", (F.col("close") & F.col("possible")).alias("possible")))
         rest = seen.where("not close").select("node", *own)
         if small_node == SMALL_NODE:
             tokens = stored(tokens.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"))
         nodes = (rest.join(tokens, "doc_id").select(*own, F.explode(F.transform(
             F.sequence(F.lit(1), F.lit(BRANCHES)), lambda branch: _child(F.col("node"), branch))).alias("node")))
         small_node = min(3 * small_node, SMALL_NODE_BELOW)
-    none = members.limit(0).select(F.col("doc_id").alias("pivot"), "doc_id", F.lit(True).alias("possible"))
+    none = members.limit(0).select(F.col("doc_id").alias("pivot"), "doc_id", F.lit(True).alias("close"), F.lit(True).alias("possible"))
     groups = stored(reduce(DataFrame.unionByName, stars, none).distinct())
     pairs.append(groups.where("possible").select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")))
-    return stored(reduce(DataFrame.unionByName, pairs).distinct()), groups.select("pivot", "doc_id")
+    return stored(reduce(DataFrame.unionByName, pairs).distinct()), groups.select("pivot", "doc_id", "close")
 
 
 def _child(node: Column, branch: Column) -> Column:
@@ -206,26 +215,52 @@ def _links_in_block(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return run
 
 
-def _links_to_groups(docs: DataFrame, stars: DataFrame, found: DataFrame, shingle: int, percent: int) -> DataFrame | None:
-    """Links between central groups and documents near them that no link ties to them yet."""
-    groups = stars.unionByName(stars.select("pivot", F.col("pivot").alias("doc_id")).distinct())
+def _blocks(size: str) -> Column:
+    return F.ceil(F.col(size) / BLOCK).cast("int")
+
+
+def _own_block(size: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), _blocks(size)).cast("int")
+
+
+def _every_block(size: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _blocks(size) - 1))
+
+
+def _like_a_member(groups: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
+    """Documents around a group (pivot, doc_id) whose digests resemble those of a member from another component."""
+    counts = (groups.groupBy("pivot").agg(F.count_if("close").alias("inside"), F.count_if(~F.col("close")).alias("outside"),
+                                          (F.min("component") < F.max("component")).alias("several"))
+              .where("inside > 1 and outside > 0 and several").drop("several"))
+    rows = groups.join(counts, "pivot").join(summary.select("doc_id", "n_shingles", *_SKETCH), "doc_id")
+    inside = rows.where("close").withColumn("row", _own_block("inside")).withColumn("col", _every_block("outside")).alias("l")
+    outside = rows.where("not close").withColumn("col", _own_block("outside")).withColumn("row", _every_block("inside")).alias("r")
+    same = reduce(Column.__and__, [F.col(f"l.{k}") == F.col(f"r.{k}") for k in ("pivot", "row", "col")])
+    near = (_agreeing(lambda s: F.col(f"l.{s}"), lambda s: F.col(f"r.{s}")) >= MIN_AGREEING) & _similar_size("l.n_shingles", "r.n_shingles", percent)
+    return outside.join(inside, same & near & (F.col("l.component") != F.col("r.component")), "left_semi").select("pivot", "doc_id").distinct()
+
+
+def _links_to_groups(docs: DataFrame, summary: DataFrame, stars: DataFrame, found: DataFrame, shingle: int, percent: int) -> DataFrame | None:
+    """Links between central groups and documents in or around them that no link ties to them yet."""
+    groups = stars.unionByName(stars.where("close").select("pivot", F.col("pivot").alias("doc_id"), "close").distinct())
     label = F.coalesce(F.col("component"), F.col("doc_id"))
-    groups = (groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("pivot", "doc_id", label.alias("component")))
+    groups = stored(groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                    .select("pivot", "doc_id", "close", label.alias("component")))
+    groups = groups.where("close").unionByName(
+        groups.where("not close").join(_like_a_member(groups, summary, percent), ["pivot", "doc_id"], "left_semi"))
     centre = groups.where("pivot = doc_id").select("pivot", F.col("component").alias("central"))
     groups = groups.join(centre, "pivot").withColumn("open", F.col("component") != F.col("central"))
-    counts = groups.groupBy("pivot").agg(F.count("*").alias("members"), F.count_if("open").alias("opened")).where("opened > 0")
-    groups = stored(groups.join(counts, "pivot").drop("central"))
+    # documents around a group are compared with its members, not with each other
+    groups = groups.withColumn("member", F.col("close") | ~F.col("open"))
+    counts = groups.groupBy("pivot").agg(F.count_if("member").alias("members"), F.count_if("open").alias("opened")).where("opened > 0")
+    groups = stored(groups.join(counts, "pivot").drop("central", "close"))
     if groups.isEmpty():
         return None
-    blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
-    own = lambda size: F.pmod(F.xxhash64("doc_id"), blocks(size)).cast("int")
-    every = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
     sets = _sets_of(docs, groups.select("doc_id").distinct(), shingle)
     groups = groups.join(sets, "doc_id")
     columns = ["pivot", "doc_id", "component", "shingles"]
-    as_member = groups.withColumn("row", own("members")).select(*columns, F.lit(False).alias("open"), "row", every("opened").alias("col"))
-    as_open = groups.where("open").withColumn("col", own("opened")).select(*columns, "open", every("members").alias("row"), "col")
+    as_member = groups.where("member").withColumn("row", _own_block("members")).select(*columns, F.lit(False).alias("open"), "row", _every_block("opened").alias("col"))
+    as_open = groups.where("open").withColumn("col", _own_block("opened")).select(*columns, "open", _every_block("members").alias("row"), "col")
     return as_member.unionByName(as_open).groupBy("pivot", "row", "col").applyInPandas(_links_in_block(percent), "a long, b long")
 
 
@@ -255,7 +290,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75)
                    .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
                    .select("a", "b", "of_a", "of_b").mapInArrow(_confirm(percent), "a long, b long"))
     found = stored(connected_components(links))
-    more = _links_to_groups(docs, stars, found, shingle, percent)
+    more = _links_to_groups(docs, summary, stars, found, shingle, percent)
     if more is not None:
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     found = found.select(F.col("node").alias("first"), "component")

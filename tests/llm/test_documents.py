@@ -68,6 +68,21 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert [r.kept for r in rows] == [r.doc_id == r.component_id for r in rows]
 
 
+def test_shorter_copies_of_passages_that_many_documents_hold(spark, monkeypatch):
+    # with smaller nodes and fewer trees, hundreds of documents show what happens to many thousands
+    monkeypatch.setattr(near_duplicates, "TREES", 4)
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 6)
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE_BELOW", 6)
+    draw, rows = random.Random(12), []
+    for i in range(24):
+        passage = prose(draw, 104)
+        rows += [(1000 * i, passage), (1000 * i + 1, " ".join(passage.split()[:80]))]
+        rows += [(1000 * i + k, f"{passage} {prose(draw, 130)}") for k in range(2, 90)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    wanted = {i: i - 1 if i % 1000 == 1 else i for i, _ in rows}
+    assert {r.doc_id: r.component_id for r in found.collect()} == wanted
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 199), (200, 199)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
