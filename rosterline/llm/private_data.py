@@ -134,12 +134,12 @@ def rewrite(text: str) -> Rewritten | None:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Personal data that shows only after rewriting, at its place in the source; none overlaps a plain span of its kind."""
+    """Personal data that shows only after rewriting, at its place in the source; none lies within a plain span of its kind."""
     other = rewrite(text)
     if other is None:
         return []
     spans = [(kind, other.starts[a], other.ends[b - 1]) for kind, a, b in plain_spans(other.text)]
-    return [s for s in spans if not any(s[0] == k and s[1] < b and a < s[2] for k, a, b in plain)]
+    return [s for s in spans if not any(s[0] == k and a <= s[1] and s[2] <= b for k, a, b in plain)]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -177,6 +177,14 @@ def test_personal_data_plain_and_disguised():
         assert private_data.plain_spans(harmless) == private_data.disguised_spans(harmless, []) == []
 
 
+def test_disguised_data_that_shows_in_part_is_found_whole():
+    # addresses are made up for the test; the first has a Cyrillic letter
+    for text in ("j\u043ehn.doe@example.com", "ann@mail.example[dot]com"):
+        plain = private_data.plain_spans(text)
+        assert plain and ("email", 0, len(text)) in private_data.disguised_spans(text, plain)
+        assert private_data.redact(text, plain + private_data.disguised_spans(text, plain)) == "[email]"
+
+
 def test_personal_data_of_a_table(docs, texts):
     rows = private_data.find_private_data(docs).collect()
     assert len(rows) == len(texts) and all(r.plain == [] for r in rows if not texts[r.doc_id])
