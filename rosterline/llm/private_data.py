@@ -35,10 +35,10 @@ SPELLED = {
     "zéro": "0", "un": "1", "deux": "2", "trois": "3", "quatre": "4", "cinq": "5", "sept": "7", "huit": "8", "neuf": "9",
     "cero": "0", "uno": "1", "dos": "2", "tres": "3", "cuatro": "4", "cinco": "5", "seis": "6", "siete": "7", "ocho": "8", "nueve": "9",
 }
-#: Endings that tell an address written with plain "at" and "dot" from ordinary words.
-TOP_DOMAINS = frozenset("com org net edu gov int info biz io co ai app dev me tv uk us de fr es it nl be ch at eu ca au br mx pe jp cn in".split())
-#: Fewer spelled digits in a row are ordinary words.
-SPELLED_RUN = 6
+#: Words between plain "at" and "dot" that make them ordinary words, as in "look at the dot".
+DETERMINERS = frozenset("a an the this that these those each every any some no one my your his her its our their".split())
+#: Numbers with fewer digits are no personal data; an IP address has four at least.
+LEAST_DIGITS = 4
 
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -49,15 +49,17 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOKALIKE_TABLE = str.maketrans(LOOKALIKES)
 _ALIKE = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
 _DIGIT_WORD = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + ")"
-_DIGIT_RUN = re.compile(rf"(?<!\w)(?:plus[ ]?)?{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD}){{{SPELLED_RUN - 1},}}(?!\w)", re.IGNORECASE)
-_DIGIT = re.compile(rf"plus[ ]?|{_DIGIT_WORD}", re.IGNORECASE)
 _AT = r"(?: ?[\[({<] ?(?:at|@) ?[\])}>] ?| at )"
 _DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
 _ADDRESS = re.compile(rf"({_AT}|@)[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+", re.IGNORECASE)
 _SIGN = re.compile(rf"({_AT})|({_DOT})", re.IGNORECASE)
 # cheap signs, in lower-case text, that the rules above may apply
 _HINT = re.compile(r"[ \[({<](?:dot[ \])}>]|at ?[\])}>]|[.@] ?[\])}>])")
-_DIGIT_HINT = re.compile(rf"[ -]{_DIGIT_WORD}[ -]{_DIGIT_WORD}[ -]{_DIGIT_WORD}[ -]")
+# figures and spelled digits in one run, with what may stand between them
+_NUMBER = rf"(?:{_DIGIT_WORD}|[0-9]++)"
+_DIGIT_RUN = re.compile(rf"(?<!\w)(?:plus[ ]?)?{_NUMBER}(?:(?:{_DOT}|[ ().-]{{1,3}}){_NUMBER})+(?!\w)", re.IGNORECASE)
+_DIGIT = re.compile(rf"(plus[ ]?)|({_DIGIT_WORD})|({_DOT})|[0-9]+", re.IGNORECASE)
+_DOT_SIGN = re.compile(_DOT, re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -114,23 +116,56 @@ class Rewritten:
         return out
 
 
+def _number_changes(run: re.Match) -> list[tuple[int, int, str]]:
+    """Figures for the spelled digits of a run, without gaps between them, and dots for disguised ones."""
+    changes, digits, spelled_to = [], 0, -1
+    for m in _DIGIT.finditer(run.group()):
+        start, end = run.start() + m.start(), run.start() + m.end()
+        if m.group(2):
+            if spelled_to >= 0:
+                changes.append((spelled_to, start, ""))
+            changes.append((start, end, SPELLED.get(m.group().lower(), m.group())))
+        elif m.group(1) or m.group(3):
+            changes.append((start, end, "+" if m.group(1) else "."))
+        digits += 1 if m.group(2) else 0 if m.group(1) or m.group(3) else end - start
+        spelled_to = end if m.group(2) else -1
+    return changes if digits >= LEAST_DIGITS else []
+
+
+def _address_changes(text: str) -> Iterator[tuple[int, int, str]]:
+    """Signs for the disguised ones of e-mail addresses, on both sides of the at-sign."""
+    dots = {m.end(): m.start() for m in _DOT_SIGN.finditer(text)}
+    for address in _ADDRESS.finditer(text):
+        signs = [(address.start() + m.start(), address.start() + m.end(), "@" if m.group(1) else ".") for m in _SIGN.finditer(address.group())]
+        if address.group(1).lower() == " at ":
+            names = re.split(r"[^A-Za-z0-9-]+", address.group()[4:])
+            if len(signs) < 2 or names[0].lower() in DETERMINERS or len(names[-1]) < 2 or not names[-1].isalpha():
+                continue
+        yield from signs
+        at = address.start()
+        while at > 0:
+            while at > 0 and text[at - 1] in _LOCAL:
+                at -= 1
+            if at not in dots or dots[at] == 0 or text[dots[at] - 1] not in _LOCAL:
+                break
+            yield dots[at], at, "."
+            at = dots[at]
+
+
 def rewrite(text: str) -> Rewritten | None:
     """Undo disguises; None if the text has none."""
     alike = _ALIKE.search(text)
     plain = text.translate(_LOOKALIKE_TABLE) if alike else text
-    lower, changes = plain.lower(), []
-    for run in _DIGIT_RUN.finditer(plain) if _DIGIT_HINT.search(lower) else ():
-        changes += [(run.start() + m.start(), run.start() + m.end(), SPELLED.get(m.group().lower(), "+")) for m in _DIGIT.finditer(run.group())]
-    if _HINT.search(lower):
-        for address in _ADDRESS.finditer(plain):
-            signs = [(address.start() + m.start(), address.start() + m.end(), "@" if m.group(1) else ".") for m in _SIGN.finditer(address.group())]
-            worded = plain[signs[0][0]: signs[0][1]].lower() == " at " if signs else True
-            ending = re.split(r"[^A-Za-z0-9-]+", address.group())[-1].lower()
-            if not worded or len(signs) > 1 and ending in TOP_DOMAINS:
-                changes += signs
+    wanted = [change for run in _DIGIT_RUN.finditer(plain) for change in _number_changes(run)]
+    if _HINT.search(plain.lower()):
+        wanted += _address_changes(plain)
+    changes: list[tuple[int, int, str]] = []
+    for change in sorted(wanted):
+        if not changes or change[0] >= changes[-1][1]:
+            changes.append(change)
     if not alike and not changes:
         return None
-    return Rewritten(plain).replace(sorted(changes))
+    return Rewritten(plain).replace(changes)
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:

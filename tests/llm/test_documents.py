@@ -185,6 +185,16 @@ def test_disguised_data_that_shows_in_part_is_found_whole():
         assert private_data.redact(text, plain + private_data.disguised_spans(text, plain)) == "[email]"
 
 
+@pytest.mark.parametrize(("kind", "text"), [
+    # addresses and numbers are made up for the test
+    ("ip", "192[.]168[.]1[.]10"), ("ip", "10 dot 0 dot 0 dot 1"), ("ip", "one nine two dot 168 dot one dot 7"),
+    ("phone", "+1 four one five 555 0199"), ("card", "4111 one one one one 1111 1111"),
+    ("email", "ivan at mail dot ru"), ("email", "ola at poczta dot pl"), ("email", "ana dot paz at correo dot com dot ar"), ("email", "jo[.]li@mail.com")])
+def test_disguises_of_every_kind(kind, text):
+    around = f"Write: {text}, or not."
+    assert (kind, 7, 7 + len(text)) in private_data.disguised_spans(around, private_data.plain_spans(around))
+
+
 def test_personal_data_of_a_table(docs, texts):
     rows = private_data.find_private_data(docs).collect()
     assert len(rows) == len(texts) and all(r.plain == [] for r in rows if not texts[r.doc_id])
