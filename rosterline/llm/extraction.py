@@ -32,10 +32,11 @@ PAGES_AT_ONCE = 256
 
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never text of the page.
-_SILENT = "script|style|title|template|noscript|svg|iframe|object|select|textarea|button"
+#: Elements whose content is never text of the page.  Those of the first kind hold no tags and run to the end of the page if unclosed.
+_RAW = "script|style|title|textarea"
+_SILENT = frozenset("template noscript svg iframe object select button".split())
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|<[a-z][^>]*+\Z",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|<[a-z][^>]*+\Z",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
@@ -60,6 +61,21 @@ def _element(tag: str, attributes: str) -> str:
     return f"{tag} {names}".lower()
 
 
+def _silent_ends(marks: list[re.Match]) -> dict[int, int]:
+    """Places of the start tags of silent elements, and of their end tags; an unclosed element ends where it starts."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in _SILENT}
+    for i, mark in enumerate(marks):
+        tag = (mark.group(3) or "").lower()
+        if tag in _SILENT and not mark.group(2):
+            ends[i] = i
+            if tag != "svg" or not mark.group(4).endswith("/"):
+                opened[tag].append(i)
+        elif tag in _SILENT and opened[tag]:
+            ends[opened[tag].pop()] = i
+    return ends
+
+
 def blocks(page: str | None) -> list[Block]:
     """Cut a page into blocks; broken and missing tags are tolerated."""
     page, found = page or "", []
@@ -83,11 +99,15 @@ def blocks(page: str | None) -> list[Block]:
             if any(tag == "a" for tag, _ in stack):
                 linked += len(piece)
 
-    for mark in _MARKUP.finditer(page):
-        read(page[at: mark.start()])
+    marks = list(_MARKUP.finditer(page))
+    ends, silent_to = _silent_ends(marks), -1
+    for i, mark in enumerate(marks):
+        if i > silent_to:
+            read(page[at: mark.start()])
         at = mark.end()
+        silent_to = max(silent_to, ends.get(i, -1))
         tag = (mark.group(3) or "").lower()
-        if not tag:
+        if not tag or i <= silent_to or tag in _SILENT:
             continue
         if tag not in _INLINE:
             flush()

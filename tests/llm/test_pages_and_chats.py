@@ -33,6 +33,12 @@ def test_blocks_of_broken_markup():
     assert extraction.blocks(None) == extraction.blocks("") == extraction.blocks("<style>x") == []
 
 
+def test_silent_elements_without_an_end_tag_keep_the_rest_of_the_page():
+    for start in ('<svg class="icon"/>', "<button>", "<select>", "<iframe src='x'>"):
+        assert [b.text for b in extraction.blocks(f"<p>a {start}</p><p>b</p><button>no <i>no</i></button><p>c</p>")] == ["a", "b", "c"]
+    assert [b.text for b in extraction.blocks("<p>a<svg><svg/><path/>no</svg> b<p>c<textarea>no<p>no")] == ["a b", "c"]
+
+
 def test_main_text_of_a_table(spark, labeller):
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><article><h1>News of today</h1>"
             "<p>First  long &lt;paragraph&gt; of the story, with words.</p></article><footer>All rights reserved.</footer></body></html>")
