@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm import decontamination, extraction, mixing, near_duplicates, private_data, quality, sharding, toxicity, url_filter
+from rosterline.llm import decontamination, extraction, mixing, near_duplicates, private_data, quality, sharding, simhash, token_alignment, toxicity, url_filter
 
 #: Sources and languages are drawn towards equal shares, topics kept as they are.
 MIX_TARGETS = {"source": 0.5, "lang": 0.7, "topic": 1.0}
@@ -85,3 +87,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "text", "lang", (F.octet_length(text) + sharding.ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = sharding.assign_shards(docs, SHARDS, columns=["doc_id", "size", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its group of documents with close ones."""
+    return simhash.simhash_groups(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document; TOKENIZER_DIR names their folder by default."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        _table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
