@@ -15,7 +15,7 @@ evaluation, fails the task with an error naming the rule.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -177,13 +177,13 @@ def restrict(registry: dict[str, RuleMethod], names) -> dict[str, RuleMethod]:
     return {n: m for n, m in registry.items() if n in set(names)}
 
 
-def bundle_of(methods: set[str], registry: dict[str, RuleMethod] | None = None) -> str:
-    """The single bundle that all ``methods`` read; mixing bundles is an error."""
+def methods_by_bundle(methods: Iterable[str], registry: dict[str, RuleMethod] | None = None) -> dict[str, list[str]]:
+    """The bundles that ``methods`` read, each with its methods."""
     reg = REGISTRY if registry is None else registry
-    bundles = {reg[m].bundle for m in methods if m in reg}
-    if len(bundles) > 1:
-        raise ValueError(f"rules of one run read different bundles: {sorted(bundles)}")
-    return bundles.pop() if bundles else INDEX
+    found: dict[str, list[str]] = {}
+    for name in sorted(methods):
+        found.setdefault(reg[name].bundle, []).append(name)
+    return found
 
 
 def _problem(reg: dict[str, RuleMethod]) -> Column:
@@ -216,26 +216,40 @@ class RuleCheck:
     methods: frozenset[str]
 
 
-def check_rules(rules: DataFrame, registry: dict[str, RuleMethod] | None = None) -> RuleCheck:
-    """Raise before any work when a selected rule cannot be evaluated; else summarise the rules.
-
-    One aggregate job returns the number of rules, their distinct method
-    names and at most five offending rules; nothing else reaches the driver.
-    """
-    reg = REGISTRY if registry is None else registry
+def _summary(reg: dict[str, RuleMethod]) -> list[Column]:
     problem = _problem(reg)
     offending = F.when(problem.isNotNull(), F.struct(F.col("subsegmentation_id").alias("id"), problem.alias("problem")))
-    row = rules.agg(
-        F.count(F.lit(1)).alias("rules"),
-        F.collect_set("subsegmentation_function").alias("methods"),
-        F.slice(F.array_sort(F.collect_list(offending)), 1, 5).alias("problems"),
-    ).first()
+    return [F.count(F.lit(1)).alias("rules"), F.collect_set("subsegmentation_function").alias("methods"),
+            F.slice(F.array_sort(F.collect_list(offending)), 1, 5).alias("problems")]
+
+
+def _checked(row) -> RuleCheck:
     if row.problems:
         detail = "; ".join(f"rule {p.id}: {p.problem}" for p in row.problems)
         raise UnusableRules(f"cannot evaluate rules: {detail}")
     return RuleCheck(int(row.rules), frozenset(row.methods))
 
 
+def check_rules(rules: DataFrame, registry: dict[str, RuleMethod] | None = None) -> RuleCheck:
+    """Raise before any work when a selected rule cannot be evaluated; else summarise the rules.
+
+    One aggregate job returns the number of rules, their distinct method
+    names and at most five offending rules; nothing else reaches the driver.
+    """
+    return _checked(rules.agg(*_summary(REGISTRY if registry is None else registry)).first())
+
+
+def check_categories(rules: DataFrame, registry: dict[str, RuleMethod] | None = None) -> dict[str, RuleCheck | UnusableRules]:
+    """The outcome of :func:`check_rules` for each ``category`` of the rules, errors returned instead of raised."""
+    found: dict[str, RuleCheck | UnusableRules] = {}
+    for row in rules.groupBy("category").agg(*_summary(REGISTRY if registry is None else registry)).collect():
+        try:
+            found[row.category] = _checked(row)
+        except UnusableRules as problem:
+            found[row.category] = problem
+    return found
+
+
 def evaluate(bundle_df: DataFrame, bundle: str, registry: dict[str, RuleMethod] | None = None) -> Column:
     """One boolean column evaluating each row's rule by its method name.
 

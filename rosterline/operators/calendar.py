@@ -10,6 +10,8 @@ broadcasts by AQE from the measured size; nothing here assumes it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,19 @@ def open_units(structure: DataFrame, country: int, level: int, as_of,
     )
 
 
+def units_open_at(structure: DataFrame, country: int, level: int, instants: Sequence) -> DataFrame:
+    """Unit cycles of ``country`` at ``level`` open at any of ``instants``, with those instants as ``open_at``.
+
+    The instants are compared with each calendar row in place, so no join
+    of instants with cycles takes place.
+    """
+    at = F.filter(F.array(*[ts_lit(t) for t in instants]), lambda t: t.between(F.col("start_date"), F.col("end_date")))
+    units = distinct_units(structure).where((F.col("country") == country) & (F.col("structure_level") == level))
+    return unit_parent_link(structure, units).select(
+        "country", "company", "business_model", "structure_level", "structure_code", "operational_cycle", at.alias("open_at"),
+    ).where(F.size("open_at") > 0).distinct()
+
+
 def open_cycles(structure: DataFrame, country: int, level: int, as_of,
                 linked: DataFrame | None = None) -> DataFrame:
     """Distinct (tenant, operational_cycle) pairs open at ``as_of``: a calendar-sized set."""

@@ -62,7 +62,7 @@ def base_with_state(candidates: DataFrame, current: DataFrame) -> DataFrame:
     return joined.select(*cand.columns, "current")
 
 
-def changes(results: DataFrame, run_ts, engine: str, collapse: bool = True) -> DataFrame:
+def changes(results: DataFrame, run_ts, engine: str | None, collapse: bool = True) -> DataFrame:
     """Membership events where a rule's result differs from the stored state.
 
     ``results`` has the tenant, ``person_id``, ``subsegmentation_uid``,
@@ -71,12 +71,13 @@ def changes(results: DataFrame, run_ts, engine: str, collapse: bool = True) -> D
     person and rule are first reduced to one (true if any row is true), so a
     run emits at most one event per person and rule; without it every
     evaluated row can emit its own event.  Rule ids of 0 or below never emit.
+    Without an ``engine`` the results name it in a column of that name.
     """
-    rows = results
+    rows = results if engine is None else results.withColumn("engine", F.lit(engine))
     if collapse:
-        rows = results.groupBy(
+        rows = rows.groupBy(
             "country", "company", "business_model", "person_id", "subsegmentation_uid",
-            "subsegmentation_id", "previous_status",
+            "subsegmentation_id", "previous_status", "engine",
         ).agg(F.bool_or("result").alias("result"))
     emitted = rows.where(
         (F.col("subsegmentation_id") > 0)
@@ -87,10 +88,26 @@ def changes(results: DataFrame, run_ts, engine: str, collapse: bool = True) -> D
         F.col("result").alias("status"),
         new_uuid().alias("row_uid"),
         ts_lit(run_ts).alias("created_at"),
-        F.upper(F.lit(engine)).alias("created_by"),
+        F.upper("engine").alias("created_by"),
     )
 
 
+def history_of_results(results: DataFrame, engine: str) -> DataFrame:
+    """The events of successive runs over rule results that are known for every run.
+
+    ``results`` has the tenant, ``person_id``, ``subsegmentation_id``, ``result`` and
+    ``run_at``, with a row only where a rule was evaluated.  After a run a
+    person's state is the run's result, so a run has an event where its
+    result differs from that of the last run that evaluated the rule for the
+    person.  At first nobody is a member.
+    """
+    rule = ["country", "company", "business_model", "person_id", "subsegmentation_id"]
+    by_run = results.where("subsegmentation_id > 0").groupBy(*rule, "run_at").agg(F.bool_or("result").alias("status"))
+    before = F.lag("status", 1, False).over(Window.partitionBy(*rule).orderBy("run_at"))
+    return by_run.withColumn("before", before).where("status <> before").select(
+        *rule, "status", new_uuid().alias("row_uid"), F.col("run_at").alias("created_at"), F.upper(F.lit(engine)).alias("created_by"))
+
+
 def unevaluated_members(base: DataFrame, index: DataFrame, cycles: DataFrame) -> DataFrame:
     """Current members a performance-index run cannot evaluate, and so never exits.
 

@@ -72,6 +72,18 @@ def person_mapping(brm_person: DataFrame) -> DataFrame:
     return brm_person.select("brm_person_uid", "person_uid").repartition("brm_person_uid").distinct()
 
 
+def _placed_people(relations: DataFrame, brm_person: DataFrame, country: int, level: int) -> DataFrame:
+    """Newest eligible relations at a hierarchy level, with the person each belongs to."""
+    needed = relations.select(
+        "country", "company", "business_model", "brm_person_uid", "structure_level",
+        "structure_code", "person_code", "business_status_code", "role", "function", "created_at",
+    )
+    latest = eligible_newest(_consultant_relations(needed, country).distinct(), country).where(
+        F.col("structure_level") == level
+    )
+    return latest.join(person_mapping(brm_person), "brm_person_uid", "inner")
+
+
 def current_roster(relations: DataFrame, brm_person: DataFrame, structure: DataFrame,
                    country: int, as_of, countries=None, linked: DataFrame | None = None) -> DataFrame:
     """People whose newest eligible relation is in a unit with an open cycle.
@@ -82,26 +94,20 @@ def current_roster(relations: DataFrame, brm_person: DataFrame, structure: DataF
     ``linked`` optionally supplies the calendar already joined to parents.
     """
     level = C.roster_level(country, countries)
-    needed = relations.select(
-        "country", "company", "business_model", "brm_person_uid", "structure_level",
-        "structure_code", "person_code", "business_status_code", "role", "function", "created_at",
-    )
-    latest = eligible_newest(_consultant_relations(needed, country).distinct(), country).where(
-        F.col("structure_level") == level
-    )
-    mapped = latest.join(person_mapping(brm_person), "brm_person_uid", "inner")
-    units = broadcast_if_small(
-        calendar.open_units(structure, country, level, as_of, linked).select(
-            "country", "company", "business_model", "structure_level", "structure_code",
-            "operational_cycle",
-        )
-    )
-    return mapped.join(
-        units, ["country", "company", "business_model", "structure_level", "structure_code"], "inner"
-    ).select(
-        "country", "company", "business_model", "structure_level", "structure_code",
-        "person_code", F.col("person_uid").alias("person_id"), "operational_cycle",
-    ).distinct()
+    return roster_of_units(relations, brm_person, calendar.open_units(structure, country, level, as_of, linked), country, countries)
+
+
+def roster_of_units(relations: DataFrame, brm_person: DataFrame, units: DataFrame, country: int, countries=None) -> DataFrame:
+    """People whose newest eligible relation is in one of ``units``, with the cycle of each unit row.
+
+    ``units`` has the tenant, level, code and operational_cycle, such as the
+    unit cycles open at several instants.
+    """
+    key = ["country", "company", "business_model", "structure_level", "structure_code"]
+    level = C.roster_level(country, countries)
+    return _placed_people(relations, brm_person, country, level).join(
+        broadcast_if_small(units.select(*key, "operational_cycle")), key
+    ).select(*key, "person_code", F.col("person_uid").alias("person_id"), "operational_cycle").distinct()
 
 
 def relations_of_unit_members(relations: DataFrame, country: int, company: int,

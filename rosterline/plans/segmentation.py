@@ -23,6 +23,7 @@ import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from pyspark.sql.utils import AnalysisException
 from rosterline.functions import rules as R
 from rosterline.functions.clock import DEFAULT_AS_OF, to_utc
 from rosterline.functions import countries as C
+from rosterline.functions.sizing import broadcast_if_small
 from rosterline.operators import bundles, calendar, catalog, features, membership, roster
 from rosterline.plans import queries as Q
 from rosterline.sources import schemas, sinks
@@ -142,35 +144,50 @@ def build_base(spark: SparkSession, source: TableSource, current: DataFrame, rul
     return membership.base_with_state(cand, current)
 
 
-def changes_from_base(spark: SparkSession, source: TableSource, base: DataFrame, bundle: str,
-                      registry: dict, *, country: int, as_of, run_ts, engine: str, collapse: bool,
-                      n: int, tenant_scoped: bool = False,
-                      linked: DataFrame | None = None, countries: dict | None = None) -> DataFrame:
-    """Attach the bundle, evaluate the rules and keep the results that change membership."""
-    bundled = build_bundle(spark, source, base, bundle, country, as_of, n, tenant_scoped, linked, countries)
-    results = bundled.select(
-        "country", "company", "business_model", "person_id", "subsegmentation_uid",
-        "subsegmentation_id", F.col("current.status").alias("previous_status"),
-        R.evaluate(bundled, bundle, registry).alias("result"),
-    )
-    return membership.changes(results, run_ts, engine, collapse=collapse)
+def evaluate_rules(spark: SparkSession, source: TableSource, base: DataFrame, methods: Iterable[str],
+                   registry: dict, *, country: int, as_of, n: int, tenant_scoped: bool = False,
+                   linked: DataFrame | None = None, countries: dict | None = None) -> DataFrame:
+    """One result per evaluated row of the base, whichever bundles the rules read.
 
-
-def evaluate_changes(spark: SparkSession, source: TableSource, current: DataFrame, rules: DataFrame,
-                     *, country: int, as_of, run_ts, engine: str, collapse: bool,
-                     n: int, truncate_index: bool = True, tenant_scoped: bool = False) -> DataFrame:
-    """The lazy plan of steps 2-6: membership events of one run.
-
-    ``current`` is the stored state: the newest history row per key.
+    Each candidate goes to the bundle that its rule's method reads.  A
+    bundle is built only if a method needs it, and from its own candidates alone.
+    """
+    parts = []
+    by_bundle = R.methods_by_bundle(methods, registry) or {R.INDEX: []}
+    for bundle, names in by_bundle.items():
+        mine = base if len(by_bundle) == 1 else base.where(F.col("subsegmentation_function").isin(names))
+        bundled = build_bundle(spark, source, mine, bundle, country, as_of, n, tenant_scoped, linked, countries)
+        parts.append(bundled.select(
+            "country", "company", "business_model", "person_id", "subsegmentation_uid",
+            "subsegmentation_id", F.col("current.status").alias("previous_status"),
+            R.evaluate(bundled, bundle, registry).alias("result"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _stage_changes(spark: SparkSession, source: TableSource, store: MembershipStore, rules: DataFrame, checked: R.RuleCheck,
+                   registry: dict, engine: str | None, run_ts, collapse: bool, *, country: int, as_of, n: int,
+                   tenant_scoped: bool = False, countries: dict | None = None) -> DataFrame:
+    """Write the events of one run to the shared folder and return them.
+
+    Without an ``engine`` label the rules carry their own in a column.
     """
-    reg = R.registry(truncate_index)
-    checked = R.check_rules(rules, reg)
-    bundle = R.bundle_of(set(checked.methods), reg)
-    base = build_base(spark, source, current, rules, country=country, as_of=as_of,
-                      rule_count=checked.rules)
-    return changes_from_base(spark, source, base, bundle, reg, country=country, as_of=as_of,
-                             run_ts=run_ts, engine=engine, collapse=collapse, n=n,
-                             tenant_scoped=tenant_scoped)
+    staged_path = f"{checkpoint_root(spark)}/segmentation-runs/{uuid.uuid4().hex}"
+    # The calendar joined to parents is a small dimension read by several branches of the run.
+    linked = calendar.unit_parent_link(source.load(spark, "commercial_structure")).cache()
+    # The base feeds the bundles' feature branches and the final joins; keep it for the run.
+    base = build_base(spark, source, store.current(spark), rules, country=country, as_of=as_of, linked=linked,
+                      rule_count=checked.rules, countries=countries).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = evaluate_rules(spark, source, base, checked.methods, registry, country=country, as_of=as_of, n=n,
+                                 tenant_scoped=tenant_scoped, linked=linked, countries=countries)
+        if engine is None:
+            results = results.join(broadcast_if_small(rules.select("subsegmentation_uid", "engine").distinct()), "subsegmentation_uid")
+        membership.changes(results, run_ts, engine, collapse=collapse).write.mode("overwrite").parquet(staged_path)
+    finally:
+        linked.unpersist()
+        base.unpersist()
+    return spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(staged_path)
 
 
 def run_segmentation(spark: SparkSession, source: TableSource, store: MembershipStore, *,
@@ -199,60 +216,77 @@ def run_segmentation(spark: SparkSession, source: TableSource, store: Membership
     replaces the built-in country constants.  ``run_log`` is a path, a table
     name or a ``TableSpec`` the run record is appended to.
     """
-    staging_root = checkpoint_root(spark)
     ts = to_utc(run_ts)
     label = engine if engine is not None else default_engine_label(category or "RULE")
     look_back = n if n is not None else Q.LAST_CYCLES.get(category or "", Q.DEFAULT_LAST_CYCLES)
+    reg = registry if registry is not None else R.registry(truncate_index)
+    if methods is not None:
+        reg = R.restrict(reg, methods)
     rules = select_rules(spark, source, country, category, multiple, period, rule_id).cache()
-    # The calendar joined to parents is a small dimension read by several branches of the run.
-    linked = calendar.unit_parent_link(source.load(spark, "commercial_structure")).cache()
-    base = None
     try:
-        reg = registry if registry is not None else R.registry(truncate_index)
-        if methods is not None:
-            reg = R.restrict(reg, methods)
-        checked = R.check_rules(rules, reg)
-        bundle = R.bundle_of(set(checked.methods), reg)
-        # The base feeds the bundle's feature branches and the final join; keep it for the run.
-        base = build_base(spark, source, store.current(spark), rules, country=country, as_of=as_of,
-                          linked=linked, rule_count=checked.rules, countries=countries).persist(StorageLevel.MEMORY_AND_DISK)
-        events = changes_from_base(spark, source, base, bundle, reg, country=country, as_of=as_of,
-                                   run_ts=ts, engine=label, collapse=collapse, n=look_back,
-                                   tenant_scoped=tenant_scoped, linked=linked, countries=countries)
-        staged_path = f"{staging_root}/segmentation-runs/{uuid.uuid4().hex}"
-        events.write.mode("overwrite").parquet(staged_path)
+        staged = _stage_changes(spark, source, store, rules, R.check_rules(rules, reg), reg, label, ts, collapse, country=country,
+                                as_of=as_of, n=look_back, tenant_scoped=tenant_scoped, countries=countries)
     finally:
         rules.unpersist()
-        linked.unpersist()
-        if base is not None:
-            base.unpersist()
-    staged = spark.read.schema(schemas.PERSON_SUBSEGMENTATION).parquet(staged_path)
     store.append(staged)
     if run_log:
         sinks.write(Q.engine_run_log(spark, "", category or "", project, ts, source), run_log, "append")
     return staged
 
 
+def run_categories(spark: SparkSession, source: TableSource, store: MembershipStore, categories: Iterable[str], *,
+                   country: int = Q.DEFAULT_COUNTRY, multiple: bool = False, period: int = 0, as_of=DEFAULT_AS_OF,
+                   run_ts=None, n: int = Q.DEFAULT_LAST_CYCLES, registry: dict | None = None, run_log=None,
+                   skip_faulty: bool = False, countries: dict[int, C.Country] | None = None) -> DataFrame:
+    """Run the rules of several categories of a country in one plan and return the appended events.
+
+    The roster, the stored history and each table of facts are read once for all of
+    them.  A rule's method decides what the rule reads, not its category, so
+    index, order and receivables rules can run together.  ``registry`` adds or replaces
+    methods.  A rule that cannot be evaluated fails the run before anything
+    is written; with ``skip_faulty`` it is logged and only its own category is left out.
+    One run record is appended for each finished category.
+    """
+    ts, reg = to_utc(run_ts), R.REGISTRY if registry is None else registry
+    wanted = sorted(set(categories))
+    selected = [select_rules(spark, source, country, name, multiple, period, None).withColumn("category", F.lit(name)) for name in wanted]
+    if not selected:
+        return spark.createDataFrame([], schemas.PERSON_SUBSEGMENTATION)
+    rules = reduce(DataFrame.unionByName, selected).withColumn("engine", F.concat(F.lit(default_engine_label("")), "category")).cache()
+    try:
+        checks = R.check_categories(rules, reg)
+        faulty = {name: problem for name, problem in checks.items() if isinstance(problem, R.UnusableRules)}
+        for name, problem in sorted(faulty.items()):
+            if not skip_faulty:
+                raise problem
+            LOG.error("country %s, category %s: %s", country, name, problem)
+        good = [check for name, check in checks.items() if name not in faulty]
+        checked = R.RuleCheck(sum(check.rules for check in good), frozenset().union(*(check.methods for check in good)))
+        staged = _stage_changes(spark, source, store, rules.where(~F.col("category").isin([*faulty])), checked, reg, None, ts, True,
+                                country=country, as_of=as_of, n=n, countries=countries)
+    finally:
+        rules.unpersist()
+    store.append(staged)
+    finished = [Q.engine_run_log(spark, "", name, run_ts=ts, source=source) for name in wanted if name not in faulty]
+    if run_log and finished:
+        sinks.write(reduce(DataFrame.unionByName, finished), run_log, "append")
+    return staged
+
+
 def run_index_categories(spark: SparkSession, source: TableSource, store: MembershipStore, *,
                          countries: dict[int, C.Country] | None = None,
                          categories: Iterable[str] = INDEX_CATEGORIES, as_of=DEFAULT_AS_OF,
                          run_ts=None, run_log=None) -> DataFrame:
     """The nightly job: run every index category of every country and return the appended events.
 
-    A category with a rule that cannot be evaluated appends nothing for that
-    country; the rule is logged and the other runs go on.  After a stop, run
-    it again: it appends only what is still missing.
+    A country's categories share one plan.  A category with a rule that
+    cannot be evaluated appends nothing for that country; the rule is logged
+    and the others go on.  After a stop, run it again: it appends only what is
+    still missing.
     """
     table = C.DEFAULT_COUNTRIES if countries is None else countries
-    ts, categories = to_utc(run_ts), sorted(set(categories))
-    appended = spark.createDataFrame([], schemas.PERSON_SUBSEGMENTATION)
-    for country in sorted(table):
-        for category in categories:
-            try:
-                events = run_segmentation(spark, source, store, country=country, category=category, as_of=as_of,
-                                          run_ts=ts, run_log=run_log, methods={Q.PERFORMANCE_INDEX_METHOD}, countries=table)
-            except R.UnusableRules as exc:
-                LOG.error("country %s, category %s: %s", country, category, exc)
-                continue
-            appended = appended.unionByName(events)
-    return appended
+    ts, names = to_utc(run_ts), list(categories)
+    index_rules = R.restrict(R.REGISTRY, [Q.PERFORMANCE_INDEX_METHOD])
+    runs = [run_categories(spark, source, store, names, country=country, as_of=as_of, run_ts=ts, registry=index_rules,
+                           run_log=run_log, skip_faulty=True, countries=table) for country in sorted(table)]
+    return reduce(DataFrame.unionByName, runs, spark.createDataFrame([], schemas.PERSON_SUBSEGMENTATION))

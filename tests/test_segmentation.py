@@ -146,10 +146,64 @@ def test_performance_index_truncates_toward_zero(spark):
     assert got == [True, False, True, False, True]
 
 
-def test_methods_compile_only_into_their_bundle():
-    assert R.bundle_of({"validateOrderCount", "validateReseller"}) == R.ORDERS
-    with pytest.raises(ValueError):
-        R.bundle_of({"validateOrderCount", "validatePerformanceIndex"})
+def test_methods_are_routed_to_the_bundle_they_read():
+    names = {"validateOrderCount", "validateReseller", "validatePerformanceIndex"}
+    assert R.methods_by_bundle(names) == {R.ORDERS: ["validateOrderCount", "validateReseller"], R.INDEX: ["validatePerformanceIndex"]}
+
+
+def _expected_mixed_changes(spark, folder) -> set:
+    """Entries and exits of three categories, from the bundles that list every order and title."""
+    reached = lambda found: F.size(found) >= F.coalesce("index_value", F.lit(1.0))
+    recent = F.array_distinct(F.transform(F.filter("orders", lambda o: F.exists("cycles", lambda c: c["last_cycles"] == o["order_cycle"])),
+                                          lambda o: o["order_uid"]))
+    overdue = F.filter("titles", lambda t: ~t["paid"] & (t["due_date"] < F.lit("2026-05-22 12:00:00").cast("timestamp")))
+    targets = spark.read.parquet(f"{folder}/subsegmentation.parquet").select("subsegmentation_uid", "index_value")
+    parts = [Q.performance_index_results(spark, folder).select("person_id", "subsegmentation_uid", "subsegmentation_id", "previous_status", "result")]
+    for bundle, found in ((Q.order_bundle(spark, folder, category="ORDERS"), recent), (Q.title_bundle(spark, folder, category="TITLE"), overdue)):
+        parts.append(bundle.join(targets, "subsegmentation_uid").select(
+            "person_id", "subsegmentation_uid", "subsegmentation_id", F.col("current.status").alias("previous_status"), reached(found).alias("result")))
+    state: dict = {}
+    for row in parts[0].unionByName(parts[1]).unionByName(parts[2]).collect():
+        key = (row.person_id, row.subsegmentation_id)
+        state[key] = (state.get(key, (False,))[0] or row.result, bool(row.previous_status))
+    return {(*key, result) for key, (result, before) in state.items() if result != before and key[1] > 0}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rules_of_several_categories_run_together(spark, scratch_dir, scale):
+    folder = data_dir(scale)
+    store, log = _store(folder, scratch_dir), os.path.join(scratch_dir, "log")
+    run = lambda ts: S.run_categories(spark, TableSource(folder), store, ["ACTIVES", "ORDERS", "TITLE"], run_ts=ts, run_log=log)
+    first = run(RUN_1).collect()
+    assert {(r.person_id, r.subsegmentation_id, r.status) for r in first} == _expected_mixed_changes(spark, folder)
+    assert {r.created_by for r in first} == {"SEGMENT-ENGINE-ACTIVES", "SEGMENT-ENGINE-ORDERS", "SEGMENT-ENGINE-TITLE"}
+    assert run(RUN_2).count() == 0
+    assert spark.read.parquet(log).count() == 6
+
+
+def test_a_faulty_rule_stops_all_categories_before_any_write(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    store = _store(folder, scratch_dir)
+    known = R.restrict(R.REGISTRY, ["validatePerformanceIndex", "validateOrderCount"])
+    with pytest.raises(R.UnusableRules, match=r"rule \d+: unknown rule method validateOpenTitles"):
+        S.run_categories(spark, TableSource(folder), store, ["ACTIVES", "TITLE"], run_ts=RUN_1, registry=known)
+    assert not os.path.exists(store.append_path)
+
+
+def test_one_category_may_mix_bundles(spark, scratch_dir):
+    """Made up for the test: one rule of ACTIVES counts orders instead of reading an index."""
+    folder = data_dir("sf0.001")
+    for name in os.listdir(folder):
+        os.symlink(f"{folder}/{name}", f"{scratch_dir}/{name}") if name != "subsegmentation.parquet" else None
+    changed = Q.rules_by_category(spark, folder).agg(F.min("subsegmentation_id")).first()[0]
+    method = F.when(F.col("subsegmentation_id") == changed, "validateOrderCount").otherwise(F.col("subsegmentation_function"))
+    spark.read.parquet(f"{folder}/subsegmentation.parquet").withColumn("subsegmentation_function", method).write.parquet(
+        f"{scratch_dir}/subsegmentation.parquet")
+    store = _store(scratch_dir, os.path.join(scratch_dir, "out"))
+    events = S.run_segmentation(spark, TableSource(scratch_dir), store, run_ts=RUN_1)
+    untouched = lambda df: _keys(df.where(F.col("subsegmentation_id") != changed))
+    assert untouched(events) == untouched(Q.membership_changes_deduped(spark, folder))
+    assert S.run_segmentation(spark, TableSource(scratch_dir), store, run_ts=RUN_2).count() == 0
 
 
 def test_store_sees_events_whatever_their_order(spark, scratch_dir):
