@@ -39,11 +39,6 @@ def new_uuid() -> Column:
     return F.expr("uuid()")
 
 
-def format_clock(col: Column) -> Column:
-    """Format a timestamp as ``yyyy-MM-dd HH:mm:ss``, as the load logs print it."""
-    return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
-
-
 def utc_date(col: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

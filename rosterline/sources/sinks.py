@@ -9,6 +9,10 @@ such as a wide-column store without changing the jobs.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from rosterline.sources.tables import TableSpec
@@ -30,3 +34,19 @@ def write(df: DataFrame, target: str | TableSpec, mode: str = "append") -> None:
         df.write.mode(mode).parquet(target)
     else:
         df.write.mode(mode).saveAsTable(target)
+
+
+@contextmanager
+def staged(df: DataFrame, beside: str) -> Iterator[DataFrame]:
+    """Compute ``df`` into a new folder beside the one given, and lend the stored rows.
+
+    Nothing of a table need be replaced before its new rows exist.  The new
+    folder is removed afterwards; if the block fails it stays, so that the
+    rows can still be recovered.
+    """
+    spark = df.sparkSession
+    path = f"{beside.rstrip('/')}_staged_{uuid.uuid4().hex}"
+    df.write.orc(path)
+    yield spark.read.schema(df.schema).orc(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterline.plans import loads
 from rosterline.plans import queries as Q
+from rosterline.sources.statements import parse_load
 from rosterline.sources.tables import read_table, register_views
 
 from conftest import data_dir
@@ -113,26 +114,54 @@ def test_stored_load_needs_exactly_one_control_row(spark, scratch_dir, rows):
     assert audit.status == "NOK" and audit.origin_count is None and audit.destination_count is None
 
 
-def test_statement_recognition():
-    s = loads.parse_stored_statement("INSERT OVERWRITE TABLE a.b PARTITION (c = 1) SELECT 1", "m", "t")
-    assert (s.table, s.partition, s.query) == ("a.b", {"c": "1"}, "SELECT 1")
-    s = loads.parse_stored_statement("insert overwrite a.b select 2", "m", "t")
-    assert (s.table, s.partition, s.query) == ("a.b", {}, "select 2")
-    s = loads.parse_stored_statement("with x as (select 1) select * from x", "m", "t")
-    assert s.table == "m.t"
-    s = loads.parse_stored_statement("-- nightly\n/* a */ insert overwrite table a.b partition (c) select 1, 2", "m", "t")
-    assert (s.table, s.partition) == ("a.b", {"c": ""})
-    for command in ("delete from x", "insert into m.t select 1", "with x as (select 1) insert overwrite m.t select * from x"):
-        assert loads.parse_stored_statement(command, "m", "t") is None
-    assert loads.parse_stored_statement("select 'insert into x'", "m", "t") is not None
-
-
-def test_other_statements_run_once_without_a_source_count(spark, scratch_dir):
-    spark.sql(f"create database if not exists other_mart location '{scratch_dir}/other_mart'")
-    spark.sql("create table other_mart.t (a int) using parquet")
-    control = spark.createDataFrame([("t", "with x as (select 1 as a) insert into other_mart.t select a from x")], "table_name string, load_sql string")
-    row = loads.stored_sql_load(spark, control, "t", "other_mart", scratch_dir).first()
-    assert (row.status, row.origin_count, row.destination_count, row.counts_match) == ("OK", None, 1, None)
+@pytest.mark.parametrize("sql,table,partition,replaces,has_query", [
+    ("INSERT OVERWRITE TABLE a.b PARTITION (c = 1, `d`) SELECT 1, 2", "a.b", {"c": "1", "d": None}, True, True),
+    ("-- insert into x\n/* a */ with x as (select 1) insert into a.b select * from x", "a.b", {}, False, True),
+    ("insert overwrite a.b with x as (select 1) select * from x", "a.b", {}, True, True),
+    ("with x as (select 'insert into y') select * from x", "m.t", {}, True, True),
+    ("create table a.c as select 1 as n", "a.c", {}, False, False),
+    ("delete from x", None, {}, False, False),
+    ("from x insert into a select 1 insert into b select 2", None, {}, False, False),
+])
+def test_statement_recognition(spark, sql, table, partition, replaces, has_query):
+    found = parse_load(spark, sql, "m.t")
+    assert (found.table, found.partition, found.replaces, found.has_query) == (table, partition, replaces, has_query)
+
+
+def _load(spark, scratch_dir, sql, mart, table="t"):
+    control = spark.createDataFrame([(table, sql)], "table_name string, load_sql string")
+    return loads.stored_sql_load(spark, control, table, mart, scratch_dir).first()
+
+
+def test_inserts_and_new_tables_are_counted_where_they_write(spark, scratch_dir):
+    mart = _name("other")
+    counts = lambda row: (row.status, row.origin_count, row.destination_count, row.counts_match)
+    into = f"with x as (select 1 as a) insert into {mart}.u select a from x"
+    assert counts(_load(spark, scratch_dir, into, mart)) == ("OK", 1, 1, True)
+    assert counts(_load(spark, scratch_dir, into, mart)) == ("OK", 1, 2, False)
+    assert counts(_load(spark, scratch_dir, f"create table {mart}.v using orc as select id from range(4)", mart)) == ("OK", None, 4, None)
+
+
+def test_a_failed_load_leaves_the_old_rows(spark, scratch_dir):
+    """The query fails only while it runs, after it was resolved."""
+    mart, table, path = _name("safe"), _name("kept"), os.path.join(scratch_dir, "kept")
+    fails = "select id, if(id = 2, raise_error('stop'), 1) as n from range(3)"
+    loads.sql_to_orc_load(spark, "select id from range(5)", table, path)
+    with pytest.raises(Exception, match="stop"):
+        loads.sql_to_orc_load(spark, fails, table, path)
+    assert spark.table(table).count() == spark.read.orc(path).count() == 5
+    _load(spark, scratch_dir, f"insert overwrite {mart}.t partition (n = 1) select id from range(6)", mart)
+    for sql in (f"insert overwrite {mart}.t partition (n) {fails}", f"insert overwrite {mart}.t partition (n = 1) select id from {mart}.t"):
+        with pytest.raises(Exception):
+            _load(spark, scratch_dir, sql, mart)
+        assert spark.table(f"{mart}.t").where("n = 1").count() == 6
+
+
+def test_partition_values_keep_their_columns(spark, scratch_dir):
+    mart = _name("mixed")
+    for a in (1, 2):
+        _load(spark, scratch_dir, f"insert overwrite table {mart}.t partition (a = {a}, b) select id, id + 5 as b from range(2)", mart)
+    assert sorted(map(tuple, spark.table(f"{mart}.t").select("a", "b", "id").collect())) == [(a, b, b - 5) for a in (1, 2) for b in (5, 6)]
 
 
 def test_partitions_from_a_column_and_from_the_table_itself(spark, scratch_dir):
@@ -145,6 +174,8 @@ def test_partitions_from_a_column_and_from_the_table_itself(spark, scratch_dir):
     assert sorted(spark.table("part_mart.p").groupBy("c").count().collect()) == [(0, 5), (1, 3)]
     with pytest.raises(ValueError):
         load("insert overwrite table part_mart.p partition (c = 1) select id from part_mart.p")
+    load("insert overwrite table part_mart.p partition (c = 1) select id from range(0)")
+    assert spark.table("part_mart.p").groupBy("c").count().collect() == [(0, 5)]
 
 
 def test_load_control_validation_flags_duplicates(spark):
@@ -196,3 +227,38 @@ def test_blank_stored_statements_are_invalid(spark):
     out = {r.table_name: (r.control_rows, r.valid, r.load_sql)
            for r in loads.validate_load_control(control).collect()}
     assert out == {"blank": (1, False, "   \t "), "ok": (1, True, "select 1"), "twice": (2, False, None)}
+
+
+def test_a_mart_is_built_in_order_of_priority_and_dependency(spark, scratch_dir):
+    """Made-up loads: a chain, a loop, a failing parent, a repeated name, one without a statement and one that names itself."""
+    mart, log = _name("build"), os.path.join(scratch_dir, "log")
+    rows = [(1, "late_child", f"insert into {mart}.late_child select n + 1 as n from {mart}.parent", mart, "parent"),
+            (5, "parent", f"/* first */ with x as (select 7 as n) insert overwrite {mart}.parent select n from x", mart, "elsewhere"),
+            (2, "loop_a", "select 1 as n", mart, "loop_b"), (2, "loop_b", "select 1 as n", mart, "loop_a"),
+            (1, "failing", "select raise_error('stop') as n", mart, None), (3, "orphan", "select 1 as n", mart, "failing"),
+            (3, "grandchild", "select 1 as n", mart, "orphan"), (4, "own", "select 2 as n", mart, "own"),
+            (2, "twice", "select 1 as n", mart, None), (1, "twice", "select 2 as n", mart, "own"), (2, "blank", " \n", mart, None),
+            (0, "foreign", "select 1 as n", "other_mart_than_this", None)]
+    report = loads.build_data_mart(spark, _control(spark, rows), mart, scratch_dir, log).collect()
+    assert {r.table_name: (r.priority, r.dependent_table, r.status, r.destination_count) for r in report} == {
+        "late_child": (1, "parent", "OK", 1), "parent": (5, "elsewhere", "OK", 1), "loop_a": (2, "loop_b", "SKIPPED", None),
+        "loop_b": (2, "loop_a", "SKIPPED", None), "failing": (1, None, "NOK", None), "orphan": (3, "failing", "SKIPPED", None),
+        "grandchild": (3, "orphan", "SKIPPED", None), "own": (4, "own", "OK", 1), "twice": (1, None, "NOK", None), "blank": (2, None, "NOK", None)}
+    assert {r.table_name: r.sql_text for r in report} == {name: None if name == "twice" else sql for _, name, sql, of, _ in rows if of == mart}
+    assert spark.table(f"{mart}.late_child").first().n == 8
+    assert not spark.catalog.tableExists(f"{mart}.failing")
+    logged = spark.read.parquet(log).orderBy("started_at", "finished_at").collect()
+    assert sorted(r.table_name for r in logged) == sorted(r.table_name for r in report)
+    assert {r.table_name for r in logged[:2]} == {"twice", "blank"}
+
+
+def test_the_mart_of_the_control_table(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    register_views(spark, folder)
+    mart = _name("dw")
+    control = read_table(spark, folder, "datamart_parameters").withColumn("load_sql", F.regexp_replace("load_sql", r"(?i)\bdw_mart\.", f"{mart}."))
+    report = {r.table_name: r for r in loads.build_data_mart(spark, control.withColumn("data_mart", F.lit(mart)), mart, scratch_dir).collect()}
+    status = {name: row.status for name, row in report.items()}
+    assert {name for name, found in status.items() if found != "OK"} == {"dm_orders_by_cycle", "dm_index_cycle", "dm_missing_source", "dm_titles_self"}
+    assert status["dm_index_cycle"] == "SKIPPED"
+    assert all(row.destination_count == spark.table(f"{mart}.{name}").count() for name, row in report.items() if row.status == "OK")
