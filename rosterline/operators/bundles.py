@@ -166,12 +166,13 @@ def candidate_orders(base: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct orders of the base's people, matched on company, country code, model and person.
 
     A semi join: each order appears once however many rules its person has.
-    Text is compared exactly and a null business model never matches.
+    Text is compared exactly and a null business model never matches.  The
+    matches are dealt anew by order, since one house account can hold a tenth of all.
     """
     keys = _order_key_of_base(base)
     return orders.select(*ORDER_COLUMNS).join(
         keys, ["company_id", "country_code", "business_model_id", "person_id"], "left_semi"
-    ).select(*ORDER_COLUMNS).distinct()
+    ).select(*ORDER_COLUMNS).repartition("order_uid").distinct()
 
 
 def order_bundle(base: DataFrame, profiles: DataFrame, orders: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rosterline.functions import countries as C
 from rosterline.functions import rules as R
 from rosterline.functions.clock import DEFAULT_AS_OF, new_uuid, ts_lit, utc_date
-from rosterline.operators import bundles, calendar, catalog, measures, membership, propensity, roster
+from rosterline.operators import bundles, calendar, catalog, mart, measures, membership, propensity, roster
 from rosterline.sources.schemas import TABLES as _KNOWN_TABLES
 from rosterline.sources.tables import TableSource
 
@@ -121,7 +121,10 @@ def roster_size_by_unit(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS
 def roster_rollup_by_ancestor(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, source=None):
     """Distinct roster people in or below every unit, per cycle."""
     r = current_roster(spark, folder, country, as_of, source)
-    return roster.roster_rollup_by_ancestor(r, unit_ancestry(spark, folder, source))
+    structure = _t(spark, folder, "commercial_structure", source)
+    cycles = calendar.open_cycles(structure, country, C.roster_level(country), as_of)
+    open_now = structure.join(cycles, cycles.columns, "left_semi")
+    return roster.roster_rollup_by_ancestor(r, calendar.unit_ancestry(open_now))
 
 
 def roster_unit_moves(spark, folder, country=DEFAULT_COUNTRY, before="2026-04-12 12:00:00",
@@ -466,6 +469,34 @@ def cohort_order_retention(spark, folder, country=DEFAULT_COUNTRY, source=None,
     return measures.cohort_order_retention(orders, cohorts, cycles)
 
 
+def consultant_mart(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF, n=DEFAULT_LAST_CYCLES,
+                    source=None, countries=None):
+    """Each roster person's units, start, order activity, receivables and segments in one row."""
+    t = _loader(spark, folder, source)
+    recent = calendar.recent_unit_cycles(t("commercial_structure"), country, C.roster_level(country, countries), n, as_of)
+    return mart.consultant_mart(
+        current_roster(spark, folder, country, as_of, source, countries), first_cycle_by_person(spark, folder, country, source),
+        recent, t("sales_consultant_order"), t("debit_titles"), segment_members_current(spark, folder, source),
+        country, C.country_code(country, countries), as_of)
+
+
+def unit_sales_report(spark, folder, country=DEFAULT_COUNTRY, source=None, countries=None):
+    """Orders and sellers per unit and cycle at every level, by where the seller was when ordering."""
+    t = _loader(spark, folder, source)
+    relations = t("business_relation").where((F.col("country") == country) & (F.col("role") == roster.ROLE_CONSULTANT)
+                                             & (F.col("function") == roster.FUNCTION_CONSULTANT))
+    orders = t("sales_consultant_order").where(F.col("country_code") == C.country_code(country, countries))
+    ancestry = calendar.unit_ancestry(t("commercial_structure").where(F.col("country") == country))
+    return measures.unit_sales_report(orders, relations, t("brm_person"), ancestry, country)
+
+
+def segment_entry_effect(spark, folder, country=DEFAULT_COUNTRY, days=40, as_of=DEFAULT_AS_OF, source=None, countries=None):
+    """Per segment, what people ordered in the days before and after they entered it."""
+    orders = _t(spark, folder, "sales_consultant_order", source).where(F.col("country_code") == C.country_code(country, countries))
+    spells = membership.membership_spells(_t(spark, folder, "person_subsegmentation", source).where(F.col("country") == country))
+    return measures.segment_entry_effect(spells, orders, days, as_of)
+
+
 def table_row_count(spark, folder, table="sales_consultant_order", source=None):
     """Row count of a table of ``folder``, of a view or catalog table by name, or of a SQL query."""
     if table in _KNOWN_TABLES:

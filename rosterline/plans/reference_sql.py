@@ -436,6 +436,57 @@ unit_cycles AS (
          list(struct_pack(last_cycles := last_cycles, rank_id := rank_id)) AS cycles
   FROM recent GROUP BY ALL)"""
 
+CONSULTANT_MART_SQL = _with(LINKED_UNITS_CTE, roster_cte("roster", AS_OF), FIRST_CYCLES_CTE, RECENT_CYCLES_CTE, CURRENT_CTE) + f"""
+, people AS (
+  SELECT r.country, r.company, r.business_model, r.person_id, list_sort(list(DISTINCT r.structure_code)) AS units, min(f.first_cycle) AS first_cycle
+  FROM roster r LEFT JOIN first_cycles f ON f.person_code = r.person_code GROUP BY ALL),
+bought AS (SELECT DISTINCT company_id, business_model_id, person_id, order_uid, order_cycle, order_date
+           FROM sales_consultant_order WHERE country_code = 'PE' AND order_date <= {AS_OF}),
+open AS (SELECT company_id, business_model_id, person_id, count(*) AS n, count(*) FILTER (due_date < {AS_OF}) AS overdue
+         FROM debit_titles WHERE country_code = 'PE' AND NOT paid GROUP BY ALL)
+SELECT p.country, p.company, p.business_model, p.person_id, p.units, p.first_cycle,
+  (SELECT count(DISTINCT order_uid) FROM bought o WHERE o.company_id = p.company AND o.business_model_id = p.business_model AND o.person_id = p.person_id) AS orders,
+  (SELECT count(DISTINCT order_uid) FROM bought o WHERE o.company_id = p.company AND o.business_model_id = p.business_model AND o.person_id = p.person_id
+     AND o.order_cycle IN (SELECT c.last_cycles FROM recent c WHERE c.company = p.company AND c.business_model = p.business_model
+                           AND list_contains(p.units, c.structure_code))) AS recent_orders,
+  (SELECT max(order_date) FROM bought o WHERE o.company_id = p.company AND o.business_model_id = p.business_model AND o.person_id = p.person_id) AS last_order_date,
+  coalesce(t.n, 0) AS open_titles, coalesce(t.overdue, 0) AS overdue_titles,
+  coalesce((SELECT list_sort(list(DISTINCT c.subsegmentation_id)) FROM cur c
+            WHERE c.status AND c.country = p.country AND c.company = p.company AND c.person_id = p.person_id), []) AS segments
+FROM people p LEFT JOIN open t ON t.company_id = p.company AND t.business_model_id = p.business_model AND t.person_id = p.person_id"""
+
+UNIT_SALES_REPORT_SQL = _with(LINKED_UNITS_CTE, ANCESTRY_CTE) + """
+, bought AS (SELECT DISTINCT company_id, business_model_id, person_id, order_uid, order_cycle, order_date
+             FROM sales_consultant_order WHERE country_code = 'PE'),
+placed AS (SELECT r.company, r.business_model, p.person_uid, r.structure_level, r.structure_code, r.created_at
+           FROM business_relation r JOIN brm_person p ON p.brm_person_uid = r.brm_person_uid
+           WHERE r.country = 4 AND r.role = 1 AND r."function" = 1 AND r.created_at IS NOT NULL),
+ranked AS (SELECT o.*, p.structure_level, p.structure_code, rank() OVER (PARTITION BY o.order_uid ORDER BY p.created_at DESC) AS n
+           FROM bought o LEFT JOIN placed p ON p.company = o.company_id AND p.business_model = o.business_model_id
+             AND p.person_uid = o.person_id AND p.created_at <= o.order_date),
+own AS (SELECT DISTINCT company_id, business_model_id, person_id, order_uid, order_cycle,
+               coalesce(structure_level, 0) AS l, coalesce(structure_code, 0) AS c FROM ranked WHERE n = 1),
+every_unit AS (
+  SELECT * FROM own
+  UNION
+  SELECT o.company_id, o.business_model_id, o.person_id, o.order_uid, o.order_cycle, w.ancestor_level, w.ancestor_code
+  FROM own o JOIN walk w ON w.country = 4 AND w.company = o.company_id AND w.business_model = o.business_model_id
+    AND w.operational_cycle = o.order_cycle AND w.structure_level = o.l AND w.structure_code = o.c)
+SELECT 4 AS country, company_id AS company, business_model_id AS business_model, l AS structure_level, c AS structure_code,
+       order_cycle, count(*) AS orders, count(DISTINCT person_id) AS sellers
+FROM every_unit GROUP BY ALL"""
+
+SEGMENT_ENTRY_EFFECT_SQL = f"""
+WITH spells AS ({MEMBERSHIP_SPELLS_SQL}),
+bought AS (SELECT DISTINCT company_id, person_id, order_uid, order_date FROM sales_consultant_order WHERE country_code = 'PE'),
+known AS (SELECT row_number() OVER () AS spell, * FROM spells
+          WHERE country = 4 AND entered_at - INTERVAL 960 HOUR >= (SELECT min(order_date) FROM bought) AND entered_at + INTERVAL 960 HOUR <= {AS_OF})
+SELECT k.country, k.company, k.subsegmentation_id, count(DISTINCT k.spell) AS entries, count(DISTINCT k.person_id) AS people,
+       count(*) FILTER (o.order_date < k.entered_at) AS orders_before, count(*) FILTER (o.order_date >= k.entered_at) AS orders_after
+FROM known k LEFT JOIN bought o ON o.company_id = k.company AND o.person_id = k.person_id
+  AND o.order_date >= k.entered_at - INTERVAL 960 HOUR AND o.order_date < k.entered_at + INTERVAL 960 HOUR
+GROUP BY ALL"""
+
 PROFILE_CTE = """
 prof AS (
   SELECT person_id AS p_person_id, struct_pack(
@@ -594,6 +645,9 @@ REFERENCE_SQL: dict[str, str] = {
     "departed_members": DEPARTED_MEMBERS_SQL,
     "segment_transition_matrix": SEGMENT_TRANSITION_MATRIX_SQL,
     "cohort_order_retention": COHORT_ORDER_RETENTION_SQL,
+    "consultant_mart": CONSULTANT_MART_SQL,
+    "unit_sales_report": UNIT_SALES_REPORT_SQL,
+    "segment_entry_effect": SEGMENT_ENTRY_EFFECT_SQL,
     "hierarchy_start_cycle": HIERARCHY_START_CYCLE_SQL,
     "unevaluated_members": UNEVALUATED_MEMBERS_SQL,
     "roster_without_profile": ROSTER_WITHOUT_PROFILE_SQL,

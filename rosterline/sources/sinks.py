@@ -50,3 +50,9 @@ def staged(df: DataFrame, beside: str) -> Iterator[DataFrame]:
     yield spark.read.schema(df.schema).orc(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def replace(df: DataFrame, target: str | TableSpec, scratch: str) -> None:
+    """Replace what ``target`` holds with ``df``, once all of its rows are stored under ``scratch``."""
+    with staged(df, f"{scratch.rstrip('/')}/replacement") as rows:
+        write(rows, target, "overwrite")
