@@ -27,8 +27,9 @@ WIDTH = PATH_SLOTS + WORD_SLOTS + MEASURES
 HIDDEN = 12
 #: Pages that the labeller is trained on, and passes over them.
 TRAINING_PAGES, EPOCHS = 720, 10
-#: Pages read by the labeller at once.
-PAGES_AT_ONCE = 256
+#: Pages cut into blocks at once, blocks described by full vectors at once, and blocks (each page counted
+#: as long as the longest) labelled at once.
+PAGES_AT_ONCE, BLOCKS_AT_ONCE, PADDED_BLOCKS = 1024, 2048, 16_384
 
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -136,7 +137,7 @@ def _slot(name: str) -> int:
     return (value ^ value >> 15) % PATH_SLOTS
 
 
-@lru_cache(maxsize=20_000)
+@lru_cache(maxsize=2_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     vector = np.zeros(PATH_SLOTS)
     for name in path:
@@ -169,11 +170,16 @@ class BlockLabeller:
     cells: list[np.ndarray]
     out: np.ndarray
 
-    def scores(self, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def weigh(self, found: list[Block]) -> np.ndarray:
+        """What the blocks feed to the gates of both directions, side by side; wide vectors are made for few blocks at once."""
+        weights = np.concatenate([cell[:WIDTH] for cell in self.cells], axis=1)
+        return np.concatenate([_vectors(found[at: at + BLOCKS_AT_ONCE]) @ weights for at in range(0, len(found), BLOCKS_AT_ONCE)])
+
+    def scores(self, fed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Chance of article text by page and block; pages are padded to equal length and come longest first."""
-        states = [_run(cell, x, lengths)[0] for cell, x in zip(self.cells, (inputs, _turned(inputs, lengths)), strict=True)]
-        both = np.concatenate([states[0], _turned(states[1], lengths)], axis=2)
-        return _squash(both @ self.out[:-1] + self.out[-1])
+        ahead, behind = np.split(fed, 2, axis=2)
+        states = _run(self.cells[0], ahead, lengths), _turned(_run(self.cells[1], _turned(behind, lengths), lengths), lengths)
+        return _squash(np.concatenate(states, axis=2) @ self.out[:-1] + self.out[-1])
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -187,15 +193,14 @@ def _turned(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.take_along_axis(values, place[:, :, None], axis=1)
 
 
-def _run(cell: np.ndarray, inputs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one direction, and what training needs of every step.
+def _run(cell: np.ndarray, fed: np.ndarray, lengths: np.ndarray, kept: list | None = None) -> np.ndarray:
+    """States of one direction; training passes a list that gets what it needs of every step.
 
-    The gates are input, forget, output and candidate; pages that have ended are
-    skipped, as they lie at the end of the arrays.
+    The gates are input, forget, output and candidate, and ``fed`` is what the inputs
+    bring to them.  Pages that have ended are skipped, as they lie at the end of the arrays.
     """
-    pages, steps, _ = inputs.shape
-    fed = inputs @ cell[:WIDTH]
-    state, memory, states, kept = np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN)), np.zeros((pages, steps, HIDDEN)), []
+    pages, steps, _ = fed.shape
+    state, memory, states = np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN)), np.zeros((pages, steps, HIDDEN))
     for k in range(steps):
         n = int(np.searchsorted(-lengths, -k, side="left"))
         gates = fed[:n, k] + state[:n] @ cell[WIDTH:]
@@ -206,8 +211,9 @@ def _run(cell: np.ndarray, inputs: np.ndarray, lengths: np.ndarray) -> tuple[np.
         shown = np.tanh(memory[:n])
         state[:n] = give * shown
         states[:n, k] = state[:n]
-        kept.append((n, take, hold, give, fresh, shown, before))
-    return states, kept
+        if kept is not None:
+            kept.append((n, take, hold, give, fresh, shown, before))
+    return states
 
 
 def _slopes(cell: np.ndarray, inputs: np.ndarray, kept: list, errors: np.ndarray) -> np.ndarray:
@@ -300,7 +306,9 @@ def train_labeller(pages: int = TRAINING_PAGES, epochs: int = EPOCHS, seed: int
             table, lengths = _padded(sorted((examples[i] for i in part), key=len, reverse=True))
             inputs, truth = table[..., :-1], table[..., -1]
             turned = _turned(inputs, lengths)
-            (ahead, kept), (behind, kept_behind) = _run(model.cells[0], inputs, lengths), _run(model.cells[1], turned, lengths)
+            kept, kept_behind = [], []
+            ahead = _run(model.cells[0], inputs @ model.cells[0][:WIDTH], lengths, kept)
+            behind = _run(model.cells[1], turned @ model.cells[1][:WIDTH], lengths, kept_behind)
             both = np.concatenate([ahead, _turned(behind, lengths)], axis=2)
             here = np.arange(table.shape[1]) < lengths[:, None]
             error = (_squash(both @ model.out[:-1] + model.out[-1]) - truth) * here / here.sum()
@@ -321,21 +329,23 @@ def main_texts(pages: list[str | None], model: BlockLabeller) -> list[str]:
     cut = [blocks(page) for page in pages]
     order = sorted(range(len(pages)), key=lambda i: -len(cut[i]))
     out = [""] * len(pages)
-    for at in range(0, len(order), PAGES_AT_ONCE):
-        part = [i for i in order[at: at + PAGES_AT_ONCE] if cut[i]]
-        if part:
-            vectors = np.split(_vectors([b for i in part for b in cut[i]]), np.cumsum([len(cut[i]) for i in part])[:-1])
-            scores = model.scores(*_padded(vectors))
-            for i, row in zip(part, scores, strict=True):
-                out[i] = " ".join(b.text for b, s in zip(cut[i], row, strict=False) if s >= 0.5)
+    order = order[: sum(map(bool, cut))]
+    while order:
+        # As many pages as fill the padded table, one at least; the first is the longest.
+        part = order[: max(PADDED_BLOCKS // len(cut[order[0]]), 1)]
+        order = order[len(part):]
+        fed = np.split(model.weigh([b for i in part for b in cut[i]]), np.cumsum([len(cut[i]) for i in part])[:-1])
+        scores = model.scores(*_padded(fed))
+        for i, row in zip(part, scores, strict=True):
+            out[i] = " ".join(b.text for b, s in zip(cut[i], row, strict=False) if s >= 0.5)
     return out
 
 
 def _extract(model: BlockLabeller) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 4 * PAGES_AT_ONCE):
-                part = batch.slice(at, 4 * PAGES_AT_ONCE)
+            for at in range(0, len(batch), PAGES_AT_ONCE):
+                part = batch.slice(at, PAGES_AT_ONCE)
                 texts = pa.array(main_texts(part.column("html").to_pylist(), model), type=pa.string())
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), texts], names=["page_id", "url", "text"])
 

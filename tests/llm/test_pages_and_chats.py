@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +84,16 @@ def test_rules_decide_before_the_model(spark):
                          ("notexample.org", "/es/", "org/", "allow"), ("x.com", "/de/", "com/de/", "block")]
     assert [f[:3] for f in found[4:]] == [("", "", None)] * 2 + [("casino-site500-win.net", "/p/500", None), ("site501.net", "/p/50://1", None)]
     assert found[6][3] == "block" and found[7][3] == "allow"
+
+
+def test_a_page_of_very_many_blocks_needs_little_memory(labeller):
+    """A made-up list of 20,000 entries among ordinary pages; widening all of them to its length would take gigabytes."""
+    draw = random.Random(8)
+    pages = [extraction.training_page(draw)[0] for _ in range(200)]
+    long = "<html><body><ul>" + "".join(f"<li>Entry {n} of a list.</li>" for n in range(20_000)) + "</ul></body></html>"
+    alone = extraction.main_texts(pages, labeller)
+    tracemalloc.start()
+    together = extraction.main_texts([*pages, long], labeller)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert together[:-1] == alone and peak < 150e6
