@@ -112,13 +112,17 @@ def _grow_trees(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     """
     own = ["doc_id", "n_shingles", *_SKETCH]
     tokens = members.select("doc_id", "tokens")
-    nodes = members.select(*own, F.explode(F.transform(
+    nodes = members.select("doc_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda tree: F.xxhash64(tree, F.element_at("tokens", tree + 1)))).alias("node"))
     pairs, stars, small_node = [], [], SMALL_NODE
     while True:
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        nodes = stored(nodes.join(sizes, "node"))
+        nodes = nodes.join(sizes, "node")
+        if small_node == SMALL_NODE:
+            # At first most documents meet no other in a node, so only ids travel; sketches follow for the rest.
+            nodes = nodes.join(members.select(*own), "doc_id")
+        nodes = stored(nodes)
         small, large = nodes.where(F.col("size") <= small_node), nodes.where(F.col("size") > small_node).drop("size")
         left, right = small.alias("l"), small.alias("r")
         near = (_agreeing(lambda s: F.col(f"l.{s}"), lambda s: F.col(f"r.{s}")) >= MIN_AGREEING) & _similar_size("l.n_shingles", "r.n_shingles", percent)
@@ -152,6 +156,18 @@ def _child(node: Column, branch: Column) -> Column:
     return F.xxhash64(node, token, F.element_at("tokens", token + 1))
 
 
+def _packed(found: np.ndarray) -> bytes:
+    """A sorted set in six bytes for each hash; the upper 48 bits tell the shingles of two documents apart."""
+    return (found >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(packed: bytes | pa.Buffer) -> np.ndarray:
+    packed = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
+    found = np.zeros((len(packed), 8), dtype=np.uint8)
+    found[:, :6] = packed
+    return found.view("<u8").ravel()
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """Full shingle sets (sorted, as bytes) of the wanted documents, and perhaps of a few more.
 
@@ -175,7 +191,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
             for chunk in chunks(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[chunk.first: chunk.first + len(chunk)].cast(pa.int64()),
-                     pa.array([s.tobytes() for s in shingle_sets(chunk.lowered(), shingle)], type=pa.binary())],
+                     pa.array([_packed(s) for s in shingle_sets(chunk.lowered(), shingle)], type=pa.binary())],
                     names=["doc_id", "shingles"])
 
     return docs.select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id long, shingles binary")
@@ -189,7 +205,7 @@ def _linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [_linked(np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64), percent)
+            keep = [_linked(_unpacked(x.as_buffer()), _unpacked(y.as_buffer()), percent)
                     for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
 
@@ -197,19 +213,28 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _links_in_block(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Compare the open documents of a block with its members from other components."""
+    """Compare the open documents of a block with its members from other components.
+
+    A document gets one link to each component that it is linked with; the
+    members of a component are connected already.
+    """
     def run(block: pd.DataFrame) -> pd.DataFrame:
         members, links = block[~block["open"]], []
         if len(members):
-            sets = [np.frombuffer(s, dtype=np.uint64) for s in members["shingles"]]
+            sets = [_unpacked(s) for s in members["shingles"]]
             sizes = np.array([len(s) for s in sets])
-            joined, starts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            joined = np.concatenate(sets)
+            order = np.argsort(joined, kind="stable")
+            joined, holder = joined[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            ids, components = members["doc_id"].to_numpy(), members["component"].to_numpy()
             for row in block[block["open"]].itertuples():
-                own = np.frombuffer(row.shingles, dtype=np.uint64)
-                place = np.minimum(np.searchsorted(own, joined), len(own) - 1)
-                shared = np.add.reduceat((own[place] == joined).astype(np.int64), starts)
-                near = (100 * shared >= percent * (sizes + len(own) - shared)) & (members["component"] != row.component).to_numpy()
-                links += [(row.doc_id, other) for other in members["doc_id"][near]]
+                own = _unpacked(row.shingles)
+                begin = np.searchsorted(joined, own, side="left")
+                found = np.searchsorted(joined, own, side="right") - begin
+                places = np.repeat(begin - np.cumsum(found) + found, found) + np.arange(found.sum())
+                shared = np.bincount(holder[places], minlength=len(sets))
+                near = np.flatnonzero((100 * shared >= percent * (sizes + len(own) - shared)) & (components != row.component))
+                links += [(row.doc_id, ids[near[first]]) for first in np.unique(components[near], return_index=True)[1]]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return run
