@@ -119,7 +119,7 @@ def _grow_trees(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     while True:
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         nodes = nodes.join(sizes, "node")
-        if small_node == SMALL_NODE:
+        if "n_shingles" not in nodes.columns:
             # At first most documents meet no other in a node, so only ids travel; sketches follow for the rest.
             nodes = nodes.join(members.select(*own), "doc_id")
         nodes = stored(nodes)
