@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 TURN, END = "<|turn|>", "<|end|>\n"
 LEARNED_ROLE = "assistant"
@@ -28,8 +29,9 @@ _ESCAPES = (("\\", "\\e", r"\\"), ("<", "\\l", r"<(?=\||/?s>|<?/?SYS>)"), ("[",
 class Layout:
     """Field paths of a record layout, and where its turns are.
 
-    Either ``turns`` is the path of a list whose elements have a role and a text
-    field, or ``fields`` pairs roles with the paths of single texts.
+    ``turns`` is the path of a list whose elements have a role and a text field,
+    ``fields`` pairs roles with the paths of single texts.  In a layout with both, a
+    single text comes before the list unless the list repeats it.
     """
 
     name: str
@@ -39,7 +41,8 @@ class Layout:
     fields: tuple[tuple[str, str], ...] = ()
 
     def paths(self) -> list[str]:
-        return sorted([f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"] if self.turns else [p for _, p in self.fields])
+        listed = [f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"] if self.turns else []
+        return sorted(listed + [p for _, p in self.fields])
 
 
 LAYOUTS = (
@@ -47,9 +50,14 @@ LAYOUTS = (
     Layout("conversations", turns="conversations", role="from", text="value"),
     Layout("prompt", fields=(("user", "prompt"), ("assistant", "response"))),
     Layout("prompt with system", fields=(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
+    Layout("system and messages", turns="messages", role="role", text="content", fields=(("system", "system"),)),
+    Layout("system and conversations", turns="conversations", role="from", text="value", fields=(("system", "system"),)),
+    Layout("prompt and messages", turns="messages", role="role", text="content", fields=(("user", "prompt"),)),
     Layout("instruction", fields=(("user", "instruction"), ("assistant", "output"))),
     Layout("instruction with input", fields=(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
 )
+#: Longer JSON texts must be readable: the parser refuses very long strings, which must not pass for an empty chat.
+LENIENT_CHARS = 10_000_000
 #: Other names of the canonical roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -68,21 +76,30 @@ def _turn(role: Column, text: Column) -> Column:
 
 def _mapped(record: Column, layout: Layout) -> Column:
     """Canonical turns of a record of the given layout."""
+    single = [_turn(F.lit(role), F.try_variant_get(record, f"$.{path}", "string")) for role, path in layout.fields]
     if not layout.turns:
-        return F.array(*[_turn(F.lit(role), F.try_variant_get(record, f"$.{path}", "string")) for role, path in layout.fields])
+        return F.array(*single)
     listed = F.try_variant_get(record, f"$.{layout.turns}", f"array<struct<`{layout.role}`: string, `{layout.text}`: string>>")
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-    return F.transform(listed, lambda t: _turn(F.coalesce(F.try_element_at(names, F.coalesce(t[layout.role], F.lit(""))), t[layout.role]), t[layout.text]))
+    turns = F.transform(listed, lambda t: _turn(F.coalesce(F.try_element_at(names, F.coalesce(t[layout.role], F.lit(""))), t[layout.role]), t[layout.text]))
+    if not single:
+        return turns
+    return F.concat(F.filter(F.array(*single), lambda t: ~F.array_contains(turns, t)), turns)
 
 
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Add fingerprint, layout and turns (array of role and text) to records with a JSON column named record.
+    """Add fingerprint, layout and turns (array of role and text) to records with a column named record.
+
+    A record is a variant or a JSON text.  Texts inside a variant may be of any length
+    that a variant holds; JSON over LENIENT_CHARS that cannot be read is an error.
 
     The fingerprint is the hash of the record's field paths; fields that no layout
     names do not count.  Records of an unknown layout, broken JSON and nulls get a
     null layout and no turns.  Null roles and texts become empty.
     """
-    record = F.try_parse_json("record")
+    record = F.col("record")
+    if not isinstance(records.schema["record"].dataType, VariantType):
+        record = F.when(F.length(record) > LENIENT_CHARS, F.parse_json(record)).otherwise(F.try_parse_json(record))
     prints = records.withColumn("_parsed", record).withColumn("fingerprint", F.xxhash64(F.array_join(field_paths(F.col("_parsed"), layouts), "\n")))
     known = [(F.col("fingerprint") == F.xxhash64(F.lit("\n".join(x.paths()))), x) for x in layouts]
     choose = lambda value, rest: reduce(lambda chosen, one: F.when(one[0], value(one[1])).otherwise(chosen), reversed(known), rest)

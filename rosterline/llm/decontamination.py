@@ -76,13 +76,13 @@ class ItemFinder:
             return []
         text, found = _folded(text), []
         done: dict[int, int] = {}
-        hits = sorted((end + 1 - size - offset, n) for end, (size, owners) in self._pieces.iter(text) for n, offset in owners)
-        for start, n in hits:
+        hits = sorted((end + 1 - size, offset, n) for end, (size, owners) in self._pieces.iter(text) for n, offset in owners)
+        for place, offset, n in hits:
             item_id, item, edits = self._items[n]
-            if start - edits < done.get(n, -len(text) - len(item)):
+            if place < done.get(n, 0):
                 continue
-            low = max(start - edits, 0)
-            window = text[low: start + len(item) + edits]
+            low = max(place - offset - edits, done.get(n, 0))
+            window = text[low: place - offset + len(item) + edits]
             distance, end = best_match(item, window)
             if distance <= edits:
                 back = best_match(item[::-1], window[:end][::-1])[1]

@@ -6,8 +6,8 @@ quantile that gives either side its share of the bytes.  Quantiles come from
 histograms that Spark sums over all documents and that are refined around the
 cut, so a level costs a few passes over a narrow table and the driver sees only
 bin sums.  Documents that are equal in every dimension are ordered by a hash of
-their text, then of their id: equal texts stay together unless a shard's size
-would suffer.
+their text, then of their id.  A cut falls between two texts, so equal ones stay
+together, unless that would make the sizes of shards too uneven.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ PART_BITS = 21
 PASSES = (11, 10, 11, 10, 11, 10)
 #: A cut may miss its share by this part of a shard's bytes.
 TOLERANCE = 0.002
+#: It may miss it by this part where that keeps equal texts together.
+TEXT_TOLERANCE = 0.1
 #: Parts of a shard that are numbered side by side.
 SLOT_PARTS = 64
 ROW_BYTES = 16
@@ -105,7 +107,8 @@ def _find_cuts(rows: DataFrame, nodes: list[_Node]) -> None:
             ends = np.concatenate([part["bin"].to_numpy(), [part["bin"].iloc[-1] + 1]])
             best = int(np.abs(edges - node.target).argmin())
             per_shard = node.target / (node.shards // 2)
-            if abs(edges[best] - node.target) <= TOLERANCE * per_shard or left == 0:
+            allowed = TEXT_TOLERANCE if left == PART_BITS else TOLERANCE
+            if abs(edges[best] - node.target) <= allowed * per_shard or left == 0:
                 node.cut = node.low + (int(ends[best]) << left)
             else:
                 inside = min(max(int(np.searchsorted(edges, node.target, side="right")) - 1, 0), len(part) - 1)

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from rosterline.llm import decontamination, mixing, near_duplicates, private_data, quality, sharding, toxicity
 from rosterline.llm.components import connected_components
 from rosterline.llm.textscan import chunks, shingle_sets
@@ -165,6 +167,18 @@ def test_leaks_are_found_with_edits_and_at_their_place(spark, docs):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_adjacent_copies_of_an_item_are_all_found():
+    draw = random.Random(9)
+    item = prose(draw, 20)
+    changed = item[1:40] + item[41:]
+    finder = decontamination.ItemFinder([(1, item)])
+    for copies in ([item, item, item], [item, changed, item], [changed, changed]):
+        text = " ".join(copies)
+        found = finder.find(text)
+        assert len(found) == len(copies)
+        assert all(a[2] <= b[1] for a, b in zip(found[:-1], found[1:], strict=True))
+
+
 def test_personal_data_plain_and_disguised():
     # addresses and numbers are made up for the test; the card number is a well-known example
     text = "a.b@c-d.org, 10.0.0.255 or 10.0.0.256; 4111 1111 1111 1111. +49 30 1234567; x at mail dot com; y＠mail.com; plus four nine three zero one two three four five"
@@ -219,13 +233,36 @@ def test_mixture_meets_its_targets():
     table = rng.randint(1, 100, (4, 3, 2)).astype(float)
     table[1, 2] = 0
     targets = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.25, 0.25]), np.array([0.5, 0.5])]
-    fitted = mixing.rake(table, targets)
+    codes = [axis.ravel() for axis in np.indices(table.shape)]
+    factors = mixing.rake(table.ravel(), codes, targets)
+    rate = factors[0][:, None, None] * factors[1][None, :, None] * factors[2][None, None, :]
+    fitted = table / table.sum() * rate
     for axis, target in enumerate(targets):
         assert fitted.sum(axis=tuple(a for a in range(3) if a != axis)) == pytest.approx(target, abs=1e-6)
-    chance = mixing.inclusion(table, fitted, 0.5)
+    full = lambda scale: scale * rate >= 1
+    scale = mixing.sampling_scale(0.5 * table.sum(), lambda s: (table[full(s)].sum(), (table * rate)[~full(s)].sum()))
+    chance = np.minimum(scale * rate, 1)
     assert (chance * table).sum() == pytest.approx(0.5 * table.sum()) and chance.max() <= 1
 
 
+def test_thousands_of_equal_sources_are_sampled_alike(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "concat('host', id % 10000) as source", "'a b c' as text")
+    mixed = mixing.mix_to_targets(rows, {"source": F.col("source")}, {"source": 0.5})
+    low, high = mixed.agg(F.min("mix.probability"), F.max("mix.probability")).first()
+    assert low == pytest.approx(0.5) and high == pytest.approx(0.5)
+
+
+def test_fit_in_tables_equals_the_fit_in_memory(docs, monkeypatch):
+    dimensions, targets = {"source": F.col("source"), "lang": F.col("lang")}, {"source": {"s0": 0.5, "s1": 0.3, "s2": 0.2}, "lang": 0.5}
+
+    def chances() -> list[float]:
+        return [r[0] for r in mixing.mix_to_targets(docs, dimensions, targets).orderBy("doc_id").select("mix.probability").collect()]
+
+    in_memory = chances()
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 3)
+    assert chances() == pytest.approx(in_memory, abs=1e-3)
+
+
 def test_mixing_keeps_every_row_and_column(docs):
     mixed = mixing.mix_to_targets(docs, {"source": toxicity.F.col("source"), "lang": toxicity.F.col("lang")}, {"source": {"s0": 0.7, "s1": 0.3}, "lang": 0.5})
     rows = mixed.collect()
@@ -249,6 +286,16 @@ def test_shards_are_even_and_slots_gapless(docs, texts):
     assert len({r.shard for r in rows if r.text == texts[9] and r.lang == "en"}) == 1
 
 
+def test_equal_texts_share_a_shard(spark):
+    draw = random.Random(5)
+    texts = [prose(draw, 40) for _ in range(1_500)]
+    rows = [(i, texts[i] if i < 1_500 else texts[i % 60], "en") for i in range(1_800)]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 12)
+    assert placed.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    sizes = [r[0] for r in placed.groupBy("shard").agg(F.sum(F.length("text") + 16)).select(F.col("sum((length(text) + 16))")).collect()]
+    assert len(sizes) == 12 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_operators_take_empty_tables(docs):
     empty = docs.limit(0)
     assert near_duplicates.near_duplicate_groups(empty).count() == 0

@@ -60,6 +60,11 @@ def test_chats_of_all_layouts_round_trip(spark):
         for record, turns in (
                 ({"id": 5, "messages": [{"role": r, "content": t} for r, t in listed]}, listed),
                 ({"conversations": [{"from": "human", "value": text}, {"from": "gpt", "value": text}]}, [("user", text), ("assistant", text)]),
+                ({"system": "s", "conversations": [{"from": "human", "value": text}, {"from": "gpt", "value": text}]},
+                 [("system", "s"), ("user", text), ("assistant", text)]),
+                ({"system": "s", "messages": [{"role": "assistant", "content": text}]}, [("system", "s"), ("assistant", text)]),
+                ({"prompt": text, "messages": [{"role": "user", "content": text}, {"role": "assistant", "content": "z"}]}, [("user", text), ("assistant", "z")]),
+                ({"prompt": "p", "messages": [{"role": "assistant", "content": text}]}, [("user", "p"), ("assistant", text)]),
                 ({"prompt": text, "response": text, "meta": {"a": [1]}}, [("user", text), ("assistant", text)]),
                 ({"instruction": text, "input": "i", "output": text}, [("user", text), ("user", "i"), ("assistant", text)])):
             records.append((len(records), json.dumps(record)))
@@ -73,6 +78,15 @@ def test_chats_of_all_layouts_round_trip(spark):
     assert not any(sign in r.formatted for r in found for sign in ("</s>", "[INST]", "<<SYS>>"))
 
 
+def test_very_long_texts_are_formatted_or_refused_but_never_lost(spark):
+    long = spark.range(1).select(F.lit(1).alias("conv_id"), F.repeat(F.lit("abcdefg"), 3_000_000).alias("text"))
+    record = F.struct(F.lit("q").alias("prompt"), F.col("text").alias("response"))
+    found = chat.chat_digests(long.select("conv_id", F.to_variant_object(record).alias("record"))).first()
+    assert (found.n_turns, found.loss_chars) == (2, 21_000_000)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        chat.chat_digests(long.select("conv_id", F.to_json(record).alias("record"))).collect()
+
+
 def test_rules_decide_before_the_model(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("block", "com", "/de/")]
     urls = ["http://A.Example.org/es/1?x", "http://example.org/en", "https://notexample.org/es/", "http://x.com/de/#y", "x.com/de/", None, "http://casino-site500-win.net/p/500", "http://site501.net/p/50://1"]
