@@ -15,9 +15,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest document of every group of near-duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the smallest document of every group of near-duplicates.
+
+    Of rows that share both doc_id and text one stays.  Rows without a doc_id cannot be told apart and all stay.
+    """
+    named = docs.where("doc_id is not null")
+    repeated = stored(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        once = named.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        named = stored(named.join(repeated, "doc_id", "left_anti").unionByName(once))
+    kept = near_duplicates.near_duplicate_groups(named).where("kept").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
