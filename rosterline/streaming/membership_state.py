@@ -67,20 +67,29 @@ def start_membership_state_stream(spark: SparkSession, history_dir: str, state_d
     return writer.start()
 
 
+def _not_written_yet(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing is there; any other fault must not pass for an empty state."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
     root = state_dir.rstrip("/")
     try:
         schema = T.StructType(list(schemas.PERSON_SUBSEGMENTATION.fields)
                               + [T.StructField("batch", T.LongType())])
         return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _not_written_yet(error):
+            raise
         return None
 
 
 def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
     try:
-        row = spark.read.parquet(f"{state_dir.rstrip('/')}/_snapshots").agg(F.max("upto_batch")).first()
-    except AnalysisException:
+        row = spark.read.schema("upto_batch long").parquet(f"{state_dir.rstrip('/')}/_snapshots").agg(F.max("upto_batch")).first()
+    except AnalysisException as error:
+        if not _not_written_yet(error):
+            raise
         return None
     return None if row[0] is None else int(row[0])
 
@@ -141,8 +150,10 @@ def _commits(state_dir: str) -> str:
 
 def _latest_commit(spark: SparkSession, state_dir: str):
     try:
-        commits = spark.read.parquet(_commits(state_dir))
-    except AnalysisException:
+        commits = spark.read.schema("version long, watermark timestamp").parquet(_commits(state_dir))
+    except AnalysisException as error:
+        if not _not_written_yet(error):
+            raise
         return None
     return commits.orderBy(F.col("version").desc()).select("version", "watermark").first()
 

@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterline.operators import membership
@@ -76,6 +77,17 @@ def test_batch_merge_is_order_independent_and_idempotent(spark, scratch_dir):
     assert membership_state.current_version(spark, state) == 4
 
 
+def test_unreadable_commit_log_does_not_pass_for_an_empty_state(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "state")
+    assert membership_state.current_version(spark, state) == 0
+    os.makedirs(os.path.join(state, "_commits"))
+    assert membership_state.current_version(spark, state) == 0
+    with open(os.path.join(state, "_commits", "part-0.parquet"), "w") as broken:
+        broken.write("not a table")
+    with pytest.raises(Exception, match="part-0"):
+        membership_state.current_version(spark, state)
+
+
 def test_stream_state_equals_newest_rows_and_resumes(spark, scratch_dir):
     hist = _history(spark, data_dir("sf0.01"))
     src = os.path.join(scratch_dir, "history")
