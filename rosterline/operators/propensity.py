@@ -8,18 +8,20 @@ one row per (tenant, person, cycle):
 * ``index_1`` .. ``index_6``: the person's performance indexes in the cycle;
 * label: the person placed an order in the following cycle.
 
-The panel is built without a person x cycle grid: every activity row is
-fanned out to the (at most four) panel cycles it informs, and one pivoted
-aggregation assembles the rows.  Cycles are ordered by their position in the
-country's calendar, so the step from the last cycle of a year to the first
-of the next is one step.  Training uses only cycles whose following cycle
-has fully ended; scoring uses the roster's open cycle.
+The panel is built without a person x cycle grid: each person's order counts
+and indexes move to one partition, where every order count is fanned out to
+the (at most four) panel cycles it informs and one aggregation assembles the
+rows.  Cycles are ordered by their position in the country's calendar, so the
+step from the last cycle of a year to the first of the next is one step.
+Training uses only cycles whose following cycle has fully ended; scoring uses
+the roster's open cycle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +34,8 @@ TENANT = ["country", "company", "business_model"]
 INDEX_CODES = (1, 2, 3, 4, 5, 6)
 FEATURES = ["orders_0", "orders_1", "orders_2"] + [f"index_{c}" for c in INDEX_CODES]
 PANEL_KEY = TENANT + ["person_id", "seq"]
+# Panel columns that count orders, and how many cycles after those orders their row lies.
+ORDER_SHIFTS = {"orders_0": 0, "orders_1": 1, "orders_2": 2, "next_orders": -1}
 
 
 def cycle_sequence(structure: DataFrame, country: int) -> DataFrame:
@@ -62,9 +66,13 @@ def people(relations: DataFrame, brm_person: DataFrame, country: int) -> DataFra
 
 
 def activity_panel(orders: DataFrame, index: DataFrame, persons: DataFrame, cycles: DataFrame,
-                   country: int, country_code: str) -> DataFrame:
-    """One row per (tenant, person, seq) with order-lag features, indexes and next-cycle orders."""
-    seqs = broadcast_if_small(cycles.select("operational_cycle", "seq"))
+                   country: int, country_code: str, first_seq: int = 1) -> DataFrame:
+    """One row per (tenant, person, seq) with order-lag features, indexes and next-cycle orders.
+
+    Only rows from ``first_seq`` on are built, from the cycles that inform them.
+    """
+    seqs = broadcast_if_small(
+        cycles.where(F.col("seq") >= first_seq - 2).select("operational_cycle", "seq"))
     per_cycle = (
         orders.where(F.col("country_code") == country_code)
         .join(seqs.withColumnRenamed("operational_cycle", "order_cycle"), "order_cycle")
@@ -74,32 +82,30 @@ def activity_panel(orders: DataFrame, index: DataFrame, persons: DataFrame, cycl
         )
         .agg(F.countDistinct("order_uid").cast("double").alias("value"))
     )
-    shifts = F.explode(F.array(
-        F.struct(F.lit(0).alias("shift"), F.lit("orders_0").alias("feature")),
-        F.struct(F.lit(1).alias("shift"), F.lit("orders_1").alias("feature")),
-        F.struct(F.lit(2).alias("shift"), F.lit("orders_2").alias("feature")),
-        F.struct(F.lit(-1).alias("shift"), F.lit("next_orders").alias("feature")),
-    )).alias("s")
-    order_parts = per_cycle.select(*TENANT, "person_id", "seq", "value", shifts).select(
-        *TENANT, "person_id", (F.col("seq") + F.col("s.shift")).alias("seq"),
-        F.col("s.feature").alias("feature"), "value",
-    )
+    order_parts = per_cycle.select(
+        *TENANT, "person_id", "seq", F.lit(None).cast("int").alias("index_code"), "value")
     index_parts = (
         index.where((F.col("country") == country) & F.col("index_code").isin(*INDEX_CODES))
+        .join(seqs.where(F.col("seq") >= first_seq), "operational_cycle")
         .join(persons.withColumnRenamed("person_code", "consultant_code"), TENANT + ["consultant_code"])
-        .join(seqs, "operational_cycle")
-        .select(
-            *TENANT, "person_id", "seq",
-            F.concat(F.lit("index_"), F.col("index_code").cast("string")).alias("feature"),
-            F.col("index_value").alias("value"),
-        )
+        .select(*TENANT, "person_id", "seq", "index_code", F.col("index_value").alias("value"))
     )
     last = cycles.agg(F.max("seq")).first()[0] or 0
-    parts = order_parts.unionByName(index_parts).where(F.col("seq").between(1, last))
-    panel = (
-        parts.groupBy(*PANEL_KEY)
-        .pivot("feature", FEATURES + ["next_orders"])
-        .agg(F.avg("value"))
+    # A person has one count per cycle here, and the indexes delivered.  They move once, before
+    # the fan-out, and the aggregation by cycle needs no further shuffle.
+    is_orders = F.col("index_code").isNull()
+    shifts = F.when(is_orders, F.array(*map(F.lit, ORDER_SHIFTS.values()))).otherwise(F.array(F.lit(0)))
+    parts = (
+        order_parts.unionByName(index_parts)
+        .repartition(*TENANT, "person_id")
+        .select("*", F.explode(shifts).alias("shift"))
+        .withColumn("seq", F.col("seq") + F.col("shift"))
+        .where(F.col("seq").between(first_seq, last))
+    )
+    panel = parts.groupBy(*PANEL_KEY).agg(
+        *(F.avg(F.when(is_orders & (F.col("shift") == shift), F.col("value"))).alias(name)
+          for name, shift in ORDER_SHIFTS.items()),
+        *(F.avg(F.when(F.col("index_code") == c, F.col("value"))).alias(f"index_{c}") for c in INDEX_CODES),
     )
     # A row exists only where the person had activity in the cycle or the two before it.
     active = F.lit(False)
@@ -126,12 +132,19 @@ class PropensityModel:
 
 def fit_model(panel: DataFrame, max_seq: int, max_iter: int = 25,
               reg_param: float = 0.01) -> PropensityModel:
-    """Fit the logistic model (distributed L-BFGS) on panel rows up to ``max_seq``."""
+    """Fit the logistic model (distributed L-BFGS) on panel rows up to ``max_seq``.
+
+    MLlib plans its input anew for the fit and for the training summary, so the
+    rows are kept until it is done; otherwise each time would build the panel again.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=reg_param)
-    train = assembler.transform(panel.where(F.col("seq") <= max_seq))
-    fitted = lr.fit(train)
+    rows = panel.where(F.col("seq") <= max_seq).select(*FEATURES, "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = lr.fit(assembler.transform(rows))
+    finally:
+        rows.unpersist()
     return PropensityModel(tuple(float(w) for w in fitted.coefficients), float(fitted.intercept))
 
 
@@ -141,17 +154,25 @@ def last_closed_seq(cycles: DataFrame, as_of) -> int:
     return int(row[0] or 0)
 
 
+def first_open_seq(cycles: DataFrame, as_of) -> int:
+    """The position of the earliest cycle that has not ended at ``as_of`` (one row to the driver)."""
+    row = cycles.where(F.col("cycle_end") >= ts_lit(as_of)).agg(F.min("seq")).first()
+    return int(row[0] or 1)
+
+
 def next_cycle_order_propensity(roster: DataFrame, panel: DataFrame, cycles: DataFrame,
-                                as_of) -> DataFrame:
+                                as_of, open_panel: DataFrame | None = None) -> DataFrame:
     """Score each roster row for ordering in the cycle after its open one.
 
     Training rows are those whose following cycle has ended by ``as_of``.
+    ``open_panel`` may hold the panel rows of the open cycles alone, so that
+    scoring does not build the whole panel again.
     """
     closed = last_closed_seq(cycles, as_of)
     model = fit_model(panel, closed - 1)
     seqs = broadcast_if_small(cycles.select("operational_cycle", "seq"))
     current = roster.join(seqs, "operational_cycle").join(
-        panel.drop("label"), PANEL_KEY, "left"
+        (panel if open_panel is None else open_panel).drop("label"), PANEL_KEY, "left"
     ).fillna(0.0, subset=FEATURES)
     return current.select(
         *TENANT, "person_id", "person_code", "structure_level", "structure_code", "operational_cycle",

@@ -404,13 +404,13 @@ def engine_run_log(spark, folder, category=DEFAULT_CATEGORY, project="segmentati
     )
 
 
-def order_activity_panel(spark, folder, country=DEFAULT_COUNTRY, source=None):
-    """Person x cycle activity panel behind the order-propensity model."""
+def order_activity_panel(spark, folder, country=DEFAULT_COUNTRY, source=None, first_seq=1):
+    """Person x cycle activity panel behind the order-propensity model, from cycle ``first_seq`` on."""
     t = _loader(spark, folder, source)
     cycles = propensity.cycle_sequence(t("commercial_structure"), country)
     persons = propensity.people(t("business_relation"), t("brm_person"), country)
     return propensity.activity_panel(t("sales_consultant_order"), t("consultant_index"), persons,
-                                     cycles, country, C.country_code(country))
+                                     cycles, country, C.country_code(country), first_seq)
 
 
 def next_cycle_order_propensity(spark, folder, country=DEFAULT_COUNTRY, as_of=DEFAULT_AS_OF,
@@ -418,8 +418,10 @@ def next_cycle_order_propensity(spark, folder, country=DEFAULT_COUNTRY, as_of=DE
     """Chance that each current roster person orders in the cycle after the open one."""
     cycles = propensity.cycle_sequence(_t(spark, folder, "commercial_structure", source), country)
     panel = order_activity_panel(spark, folder, country, source)
+    open_panel = order_activity_panel(spark, folder, country, source,
+                                      propensity.first_open_seq(cycles, as_of))
     return propensity.next_cycle_order_propensity(
-        current_roster(spark, folder, country, as_of, source), panel, cycles, as_of)
+        current_roster(spark, folder, country, as_of, source), panel, cycles, as_of, open_panel)
 
 
 # --- measures -------------------------------------------------------------------------------

@@ -59,3 +59,25 @@ def test_model_ranks_held_out_cycle(spark):
     held = panel.where(F.col("seq") == 10).withColumn("probability", model.score())
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability").evaluate(held)
     assert auc > 0.9
+
+
+def test_panel_from_a_cycle_on_equals_those_rows_of_the_whole_panel(spark):
+    structure, relations, mapping, orders, index = _tables(spark, people=20, cycles=8)
+    cycles, persons = P.cycle_sequence(structure, 4), P.people(relations, mapping, 4)
+    whole = P.activity_panel(orders, index, persons, cycles, 4, "PE").collect()
+    late = P.activity_panel(orders, index, persons, cycles, 4, "PE", first_seq=6).collect()
+    assert sorted(late) == sorted(r for r in whole if r.seq >= 6)
+    assert any(r.orders_2 and r.index_1 for r in late)
+
+
+def test_fit_builds_each_panel_row_once(spark):
+    structure, relations, mapping, orders, index = _tables(spark, people=30, cycles=8)
+    panel = P.activity_panel(orders, index, P.people(relations, mapping, 4), P.cycle_sequence(structure, 4), 4, "PE")
+    built = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        built.add(1)
+        return value
+
+    P.fit_model(panel.withColumn("orders_0", F.udf(count, "double")("orders_0")), max_seq=6)
+    assert built.value == panel.where(F.col("seq") <= 6).count()
